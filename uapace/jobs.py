@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from uapace.operators import calendar, export, kpis, plan, split, weekly
+from uapace.operators import calendar, curve, export, kpis, plan, split, weekly
 from uapace.plans.inputs import inputs_for
 
 
@@ -247,3 +247,83 @@ def period_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
 def cohort_roi(spark: SparkSession, input_dir: str) -> DataFrame:
     """Cumulative ROI and paying rate of each weekly cohort."""
     return weekly.cohort_roi(split.weekly_rows(inputs_for(spark, input_dir).current))
+
+
+# ---------------------------------------------------------------- forecast and month curve
+def forecast_all_series(spark: SparkSession, input_dir: str) -> DataFrame:
+    """All three forecasts of every forecast-mode account, fitted once."""
+    return inputs_for(spark, input_dir).forecasts
+
+
+def forecast_spend(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily spend forecast to month end (seasonal decomposition and random walk)."""
+    return curve.one_series(inputs_for(spark, input_dir).forecasts, "spend")
+
+
+def forecast_organic_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily organic revenue forecast to month end (seasonal decomposition and ARMA)."""
+    return curve.one_series(inputs_for(spark, input_dir).forecasts, "or_price")
+
+
+def forecast_paid_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily paid revenue forecast to month end (seasonal decomposition, seasonal ARMA)."""
+    return curve.one_series(inputs_for(spark, input_dir).forecasts, "ad_price")
+
+
+def clamp_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Model output beside its value with negatives replaced by 0."""
+    return curve.clamp_forecast(inputs_for(spark, input_dir).forecast_raw)
+
+
+def splice_history_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    """This month's actual history followed by the forecast, per series."""
+    return inputs_for(spark, input_dir).spliced
+
+
+def align_series(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Spend, paid and organic revenue of the spliced month side by side."""
+    return curve.align_series(inputs_for(spark, input_dir).spliced)
+
+
+def actuals_curve(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Month curve from actuals for accounts without forecast training rows."""
+    return inputs_for(spark, input_dir).actuals_curve
+
+
+def total_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The month curve with total daily revenue."""
+    return inputs_for(spark, input_dir).month_curve
+
+
+def cumulative_curve(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The month curve with running totals of spend and revenue."""
+    return inputs_for(spark, input_dir).cumulative
+
+
+def plan_pacing(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How far along its projected month each account is."""
+    return inputs_for(spark, input_dir).pacing
+
+
+def pacing_actuals_mode(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Exact pacing of actuals-mode accounts from their actual month curve."""
+    i = inputs_for(spark, input_dir)
+    actual = curve.cumulative_curve(curve.total_revenue(i.actuals_curve))
+    return curve.plan_pacing(actual, i.actuals_mode_calendar)
+
+
+def revenue_vs_target(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Gross revenue of this month and last month against the revenue target."""
+    return inputs_for(spark, input_dir).revenue_vs_target
+
+
+def month_summary_daily(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The daily report's month summary row."""
+    i = inputs_for(spark, input_dir)
+    return curve.month_summary_daily(i.calendar, i.revenue_rows, i.revenue_targets, i.pacing)
+
+
+def month_summary_two_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The weekly and monthly reports' two-month summary."""
+    i = inputs_for(spark, input_dir)
+    return curve.month_summary_two_month(i.revenue_vs_target, i.pacing)

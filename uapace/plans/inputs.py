@@ -13,8 +13,9 @@ import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from uapace.operators import calendar, export, kpis, plan, split
+from uapace.operators import calendar, curve, export, kpis, plan, split
 from uapace.session import materialize
 from uapace.sources import read_table
 
@@ -106,6 +107,50 @@ class ReportInputs:
     def spine(self) -> DataFrame:
         return split.series_date_spine(self.training, self.as_of)
 
+    # the month curve
+    @cached_property
+    def forecast_raw(self) -> DataFrame:
+        """Model output, fitted once and materialised for every later consumer."""
+        return materialize(curve.fit_forecasts(self.spine, self.calendar))
+
+    @cached_property
+    def forecasts(self) -> DataFrame:
+        return curve.all_series(self.forecast_raw)
+
+    @cached_property
+    def spliced(self) -> DataFrame:
+        return curve.splice_history_forecast(self.training, self.calendar, self.forecasts)
+
+    @cached_property
+    def actuals_curve(self) -> DataFrame:
+        return curve.actuals_curve(self.current, self.as_of, self.mode)
+
+    @cached_property
+    def month_curve(self) -> DataFrame:
+        forecast_mode = curve.total_revenue(curve.align_series(self.spliced))
+        return forecast_mode.unionByName(curve.total_revenue(self.actuals_curve))
+
+    @cached_property
+    def cumulative(self) -> DataFrame:
+        return materialize(curve.cumulative_curve(self.month_curve))
+
+    @cached_property
+    def pacing(self) -> DataFrame:
+        return curve.plan_pacing(self.cumulative, self.calendar)
+
+    @cached_property
+    def revenue_rows(self) -> DataFrame:
+        return split.month_revenue_rows(self.current)
+
+    @cached_property
+    def revenue_vs_target(self) -> DataFrame:
+        return curve.revenue_vs_target(self.revenue_rows, self.as_of, self.revenue_targets)
+
+    @cached_property
+    def actuals_mode_calendar(self) -> DataFrame:
+        actuals_mode = self.mode.filter(~F.col("forecast_mode"))
+        return self.calendar.join(actuals_mode, "account_id", "left_semi")
+
 
 _LOCK = threading.Lock()
 _SHARED: dict[tuple[str, str], ReportInputs] = {}
