@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from uapace.operators import calendar, curve, export, kpis, plan, split, weekly
 from uapace.plans.inputs import inputs_for
+from uapace.streaming import current as stream
 
 
 # ---------------------------------------------------------------- export versions
@@ -327,3 +328,22 @@ def month_summary_two_month(spark: SparkSession, input_dir: str) -> DataFrame:
     """The weekly and monthly reports' two-month summary."""
     i = inputs_for(spark, input_dir)
     return curve.month_summary_two_month(i.revenue_vs_target, i.pacing)
+
+
+# ---------------------------------------------------------------- streamed current export
+def export_stream_current(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The current export as the stream keeps it, once every delivered row has arrived."""
+    i = inputs_for(spark, input_dir)
+    return stream.current_rows(stream.change_log(spark, i.stream_store))
+
+
+def stream_daily_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily totals per account kept by the stream."""
+    i = inputs_for(spark, input_dir)
+    return stream.daily_totals(stream.change_log(spark, i.stream_store))
+
+
+def stream_mtd_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Month-to-date totals per account kept by the stream."""
+    i = inputs_for(spark, input_dir)
+    return stream.mtd_totals(stream.change_log(spark, i.stream_store))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uapace.operators import calendar, curve, export, kpis, plan, split
-from uapace.session import materialize
+from uapace.session import materialize, work_dir
 from uapace.sources import read_table
 
 
@@ -146,6 +146,17 @@ class ReportInputs:
     def revenue_vs_target(self) -> DataFrame:
         return curve.revenue_vs_target(self.revenue_rows, self.as_of, self.revenue_targets)
 
+    # the streamed current export
+    @cached_property
+    def stream_store(self) -> str:
+        """Folder of a stream run that has consumed every export file available now."""
+        from uapace.streaming import current as stream
+
+        store = work_dir(self.spark, "export_stream")
+        source = stream.read_export_stream(self.spark, f"{self.input_dir.rstrip('/')}/ua_export*.parquet")
+        stream.run_until_caught_up(self.spark, source, self.accounts, store)
+        return store
+
     @cached_property
     def actuals_mode_calendar(self) -> DataFrame:
         actuals_mode = self.mode.filter(~F.col("forecast_mode"))

@@ -1,0 +1,131 @@
+"""Per-bucket state of the export stream: the newest version of every row key in a bucket.
+
+Row keys are spread over a fixed number of buckets by a hash of their cell (account,
+category and ``dates``), so every version of a key meets in the same bucket while the number
+of state groups, and with it the per-group overhead of the Python state function, stays
+under control. Choose the bucket count so that a bucket holds some ten thousand current rows.
+
+Runs inside Spark's ``applyInPandasWithState`` tasks and imports only the standard library,
+pandas and NumPy, so it can be shipped to Python workers by value.
+"""
+
+from __future__ import annotations
+
+import decimal
+import json
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+from uapace.sources.schemas import EXPORT_SCHEMA
+
+CELL_KEY = ["account_id", "category", "dates"]
+ROW_KEY = CELL_KEY + ["channel_type", "channel_name", "region"]
+CURRENT_COLUMNS = [f.name for f in EXPORT_SCHEMA.fields] + ["day"]
+INTEGER_COLUMNS = [f.name for f in EXPORT_SCHEMA.fields if f.dataType.typeName() == "long"]
+DECIMAL_COLUMNS = [f.name for f in EXPORT_SCHEMA.fields if f.dataType.typeName() == "decimal"]
+STATE_SCHEMA = "rows string"
+_SEP = "|"
+
+
+def _tagged(v) -> str:
+    """NULL as ``N``; a value as its length and text, so joined texts cannot collide."""
+    if v is None or v is pd.NA or v != v:
+        return "N"
+    text = str(v)
+    return f"S{len(text)}:{text}"
+
+
+def _text(column: pd.Series) -> pd.Series:
+    """A column as canonical text, equal for equal values whatever pandas dtype carries them."""
+    if column.name in INTEGER_COLUMNS:
+        return pd.array(column, dtype="Int64").astype(str)
+    if column.name == "exported_at":
+        return pd.Series(pd.to_datetime(column).astype("int64"), index=column.index).astype(str)
+    return column.map(_tagged)
+
+
+def _identity(rows: pd.DataFrame, columns: list[str]) -> pd.Series:
+    out = None
+    for c in columns:
+        t = _text(rows[c]).astype(str)
+        out = t if out is None else out + _SEP + t
+    return pd.Series(out, index=rows.index)
+
+
+def newest_distinct(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows of the newest ``exported_at`` of each row key, exact repeats removed."""
+    if rows.empty:
+        return rows
+    sub = _identity(rows, ROW_KEY)
+    newest = rows["exported_at"].groupby(sub).transform("max")
+    kept = rows[rows["exported_at"] == newest]
+    ident = _identity(kept, CURRENT_COLUMNS)
+    return kept[~ident.duplicated().to_numpy()]
+
+
+def freeze(rows: pd.DataFrame) -> str:
+    """Rows as JSON text: decimals as text, timestamps as nanoseconds, dates as text."""
+    data = {}
+    for c in CURRENT_COLUMNS:
+        col = rows[c]
+        if c in INTEGER_COLUMNS:
+            data[c] = [None if pd.isna(v) else int(v) for v in col]
+        elif c in DECIMAL_COLUMNS:
+            data[c] = [None if v is None or v is pd.NA or v != v else str(v) for v in col]
+        elif c == "exported_at":
+            data[c] = [int(v) for v in pd.to_datetime(col).astype("int64")]
+        elif c == "day":
+            data[c] = [None if v is None or v is pd.NaT or v != v else str(v) for v in col]
+        else:
+            data[c] = [None if v is None or v is pd.NA or v != v else v for v in col]
+    return json.dumps(data)
+
+
+def thaw(text: str) -> pd.DataFrame:
+    """Inverse of :func:`freeze`, with the dtypes Spark hands to pandas."""
+    import datetime as dt
+
+    data = json.loads(text)
+    out = {}
+    for c in CURRENT_COLUMNS:
+        values = data[c]
+        if c in INTEGER_COLUMNS:
+            out[c] = pd.array(values, dtype="Int64").astype("float64")
+        elif c in DECIMAL_COLUMNS:
+            out[c] = pd.Series([None if v is None else decimal.Decimal(v) for v in values], dtype=object)
+        elif c == "exported_at":
+            out[c] = pd.to_datetime(pd.Series(values, dtype="int64"))
+        elif c == "day":
+            out[c] = pd.Series([None if v is None else dt.date.fromisoformat(v) for v in values], dtype=object)
+        else:
+            out[c] = pd.Series(values, dtype=object)
+    return pd.DataFrame(out)[CURRENT_COLUMNS]
+
+
+def newest_version(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Fold one bucket's arrivals into the newest version of each row key; emit signed changes.
+
+    Rows older than a key's stored version are ignored, rows of the stored version add only
+    rows not yet held, and a newer version replaces the stored rows of its key. Arrivals are
+    folded chunk by chunk, so many repeated copies never sit in memory at once.
+    """
+    held = None
+    for chunk in batches:
+        chunk = chunk[CURRENT_COLUMNS]
+        held = newest_distinct(chunk if held is None else pd.concat([held, chunk], ignore_index=True))
+    if held is None or held.empty:
+        return
+    old = thaw(state.get[0]) if state.exists else held.iloc[0:0]
+    merged = newest_distinct(pd.concat([old, held], ignore_index=True))
+    old_ids = set(_identity(old, CURRENT_COLUMNS))
+    new_ids = _identity(merged, CURRENT_COLUMNS)
+    added = merged[~new_ids.isin(old_ids).to_numpy()]
+    removed = old[~_identity(old, CURRENT_COLUMNS).isin(set(new_ids)).to_numpy()]
+    if added.empty and removed.empty:
+        return
+    state.update((freeze(merged),))
+    changes = pd.concat([added.assign(sign=1), removed.assign(sign=-1)], ignore_index=True)
+    changes["sign"] = changes["sign"].astype(np.int32)
+    yield changes[CURRENT_COLUMNS + ["sign"]]
