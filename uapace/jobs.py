@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from uapace.operators import calendar, curve, export, kpis, plan, split, weekly
 from uapace.plans.inputs import inputs_for
+from uapace.session import work_dir
+from uapace.sinks.export_store import ExportStore
 from uapace.streaming import current as stream
 
 
@@ -34,6 +36,19 @@ def export_current(spark: SparkSession, input_dir: str) -> DataFrame:
     return inputs_for(spark, input_dir).current
 
 
+def export_incremental_merge(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Apply every delivered batch in arrival order to a persistent current export.
+
+    The store lives in a fresh folder under the shared checkpoint folder; its table after
+    all batches equals the current export of all batches.
+    """
+    i = inputs_for(spark, input_dir)
+    store = ExportStore(spark, work_dir(spark, "export_store"))
+    store.apply(i.batches, i.export, i.accounts)
+    store.compact()
+    return store.table()
+
+
 def export_restatements(spark: SparkSession, input_dir: str) -> DataFrame:
     """Row keys restated by later batches, with the change between oldest and newest."""
     return export.restatements(inputs_for(spark, input_dir).valid)
