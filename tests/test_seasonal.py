@@ -97,3 +97,19 @@ def test_stl_separates_season_from_trend():
     middle = slice(seasonal.PERIOD, n - seasonal.PERIOD)
     assert np.max(np.abs(s[middle] - season[middle])) < 0.5
     assert np.max(np.abs(tr[middle] - trend[middle])) < 0.5
+
+
+def test_partition_stream_fits_each_series_once_across_batches():
+    frames = [
+        _group(np.full(100, float(v)), series=s).assign(account_id=a)
+        for a, v in [(1, 3.0), (2, 5.0)]
+        for s in ["ad_price", "or_price", "spend"]
+    ]
+    whole = pd.concat(frames, ignore_index=True)
+    # split at awkward places so series straddle batch boundaries
+    batches = [whole.iloc[:150], whole.iloc[150:151], whole.iloc[151:420], whole.iloc[420:]]
+    out = pd.concat(list(seasonal.fit_partition(iter(batches))), ignore_index=True)
+    assert len(out) == 6 * 19
+    assert out.groupby(["account_id", "series"]).size().eq(19).all()
+    means = out.groupby("account_id")["raw_value"].mean()
+    assert means.loc[1] == pytest.approx(3.0) and means.loc[2] == pytest.approx(5.0)

@@ -1,8 +1,8 @@
 """Seasonal decomposition and ARMA forecasts of one short daily series.
 
-This module runs inside Spark's grouped ``applyInPandas`` task, one call per account and
-series, and therefore imports nothing but NumPy and pandas (it is shipped to the Python
-workers by value).
+This module runs inside Spark's ``mapInPandas`` tasks, which stream through partitions of
+daily histories, and therefore imports nothing but NumPy and pandas (it is shipped to the
+Python workers by value).
 
 * STL follows Cleveland, Cleveland, McRae and Terpenning, "STL: A Seasonal-Trend
   Decomposition Procedure Based on Loess" (1990): inner loop only (no robustness weights),
@@ -17,6 +17,9 @@ workers by value).
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 
@@ -43,34 +46,52 @@ def _next_odd(x: float) -> int:
     return n if n % 2 == 1 else n + 1
 
 
-def _loess(y: np.ndarray, at: np.ndarray, span: int) -> np.ndarray:
-    """Degree-1 loess of ``y`` (observed at 0..n-1) evaluated at positions ``at``."""
-    n = y.size
-    x = np.arange(n, dtype=float)
-    dist = np.abs(at[:, None] - x[None, :])
-    if span < n:
-        h = np.partition(dist, span - 1, axis=1)[:, span - 1]
+def _hat(x: np.ndarray, at: np.ndarray, span: int, valid: np.ndarray) -> np.ndarray:
+    """Hat weights of degree-1 loess: ``fitted = H @ y`` for data observed at ``x``.
+
+    Works on a batch: ``valid`` is (B, M) marking real observations among ``x`` (M,); the
+    result is (B, E, M) for evaluation positions ``at`` (E,). The neighbourhood is the
+    ``span`` nearest valid points, widened as in Cleveland et al. when ``span`` exceeds them.
+    """
+    dist = np.abs(at[None, :, None] - x[None, None, :]) + np.where(valid, 0.0, np.inf)[:, None, :]
+    n_valid = valid.sum(axis=1)
+    finite = np.where(np.isfinite(dist), dist, -np.inf)
+    widest = finite.max(axis=2) + (np.maximum(span - n_valid, 0) // 2)[:, None]
+    if span < x.size:
+        nearest = np.partition(dist, span - 1, axis=2)[:, :, span - 1]
+        h = np.where((span < n_valid)[:, None], nearest, widest)
     else:
-        h = dist.max(axis=1) + (span - n) // 2
-    h = np.maximum(h, 1e-12)
-    r = dist / h[:, None]
-    w = np.where(r < 1.0, (1.0 - r**3) ** 3, 0.0)
-    w = np.where(r <= 0.001, 1.0, np.where(r > 0.999, 0.0, w))
-    s0 = w.sum(axis=1)
-    s1 = w @ x
-    s2 = w @ (x * x)
-    t0 = w @ y
-    t1 = w @ (x * y)
+        h = widest
+    r = np.minimum(dist / np.maximum(h, 1e-12)[:, :, None], 1.0)
+    c = 1.0 - r * r * r
+    w = c * c * c
+    w[r <= 0.001] = 1.0
+    w[r > 0.999] = 0.0
+    s0 = w.sum(axis=2)
     s0 = np.where(s0 > 0, s0, np.nan)
-    mean_x = s1 / s0
-    var_x = s2 / s0 - mean_x**2
-    rng = x[-1] - x[0] if n > 1 else 1.0
-    slope = np.where(
-        np.sqrt(np.maximum(var_x, 0.0)) > 0.001 * rng,
-        (t1 / s0 - mean_x * t0 / s0) / np.where(var_x > 0, var_x, 1.0),
-        0.0,
-    )
-    return t0 / s0 + slope * (at - mean_x)
+    mean_x = (w * x).sum(axis=2) / s0
+    var_x = (w * x * x).sum(axis=2) / s0 - mean_x**2
+    spread = np.maximum(n_valid - 1, 1).astype(float)[:, None]
+    use_slope = np.sqrt(np.maximum(var_x, 0.0)) > 0.001 * spread
+    b = np.where(use_slope, (at[None, :] - mean_x) / np.where(var_x > 0, var_x, 1.0), 0.0)
+    return (w / s0[:, :, None]) * (1.0 + b[:, :, None] * (x[None, None, :] - mean_x[:, :, None]))
+
+
+@functools.lru_cache(maxsize=32)
+def _smoother(n: int, span: int) -> np.ndarray:
+    """(n, n) loess smoother of a full series evaluated at its own positions."""
+    x = np.arange(n, dtype=float)
+    return _hat(x, x, span, np.ones((1, n), dtype=bool))[0]
+
+
+@functools.lru_cache(maxsize=32)
+def _phase_smoother(n: int, period: int, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Smoothers of all cycle-subseries of a length-n series, and their validity mask."""
+    rows = -(-n // period)
+    valid = (np.arange(rows * period) < n).reshape(rows, period).T
+    x = np.arange(rows, dtype=float)
+    at = np.arange(-1, rows + 1, dtype=float)
+    return _hat(x, at, span, valid), valid
 
 
 def _moving_average(v: np.ndarray, width: int) -> np.ndarray:
@@ -83,20 +104,20 @@ def stl(y: np.ndarray, period: int, seasonal: int) -> tuple[np.ndarray, np.ndarr
     n = y.size
     low_pass = _next_odd(period + 1) if period % 2 == 1 else _next_odd(period)
     trend_span = _next_odd(1.5 * period / (1.0 - 1.5 / seasonal))
+    phases, valid = _phase_smoother(n, period, seasonal)
+    low_smoother = _smoother(n, low_pass)
+    trend_smoother = _smoother(n, trend_span)
+    rows = valid.shape[1]
     trend = np.zeros(n)
     season = np.zeros(n)
     for _ in range(INNER_PASSES):
-        detrended = y - trend
-        cycle = np.empty(n + 2 * period)
-        for k in range(period):
-            sub = detrended[k::period]
-            m = sub.size
-            at = np.arange(-1, m + 1, dtype=float)
-            cycle[k::period][: m + 2] = _loess(sub, at, seasonal)
+        padded = np.concatenate([y - trend, np.zeros(rows * period - n)])
+        sub = np.where(valid, padded.reshape(rows, period).T, 0.0)
+        smoothed = np.einsum("kem,km->ke", phases, sub)
+        cycle = smoothed.T.ravel()[: n + 2 * period]
         low = _moving_average(_moving_average(_moving_average(cycle, period), period), 3)
-        low = _loess(low, np.arange(n, dtype=float), low_pass)
-        season = cycle[period : period + n] - low
-        trend = _loess(y - season, np.arange(n, dtype=float), trend_span)
+        season = cycle[period : period + n] - low_smoother @ low
+        trend = trend_smoother @ (y - season)
     return season, trend
 
 
@@ -199,3 +220,29 @@ def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
             "model": model,
         }
     )
+
+
+def fit_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Forecast every series of a partition sorted by (account, series, day).
+
+    Batches arrive in order; each complete series is fitted as soon as the next one starts,
+    and the last, possibly unfinished, series is carried into the next batch. Memory holds
+    one batch plus one series, however many series the partition has.
+    """
+    carry = None
+    for batch in batches:
+        if carry is not None:
+            batch = pd.concat([carry, batch], ignore_index=True)
+        if batch.empty:
+            continue
+        key = batch["account_id"].astype(str) + "|" + batch["series"].astype(str)
+        last = key.iloc[-1]
+        done = batch[key != last]
+        carry = batch[key == last]
+        if not done.empty:
+            yield pd.concat(
+                [fit_group(g) for _, g in done.groupby(["account_id", "series"], sort=False)],
+                ignore_index=True,
+            )
+    if carry is not None and not carry.empty:
+        yield fit_group(carry)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from uapace.operators import calendar, curve, export, kpis, plan, split, weekly
+from uapace.operators import calendar, curve, digest, export, kpis, plan, split, weekly
 from uapace.plans.inputs import inputs_for
 from uapace.session import work_dir
 from uapace.sinks.export_store import ExportStore
@@ -362,3 +362,28 @@ def stream_mtd_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Month-to-date totals per account kept by the stream."""
     i = inputs_for(spark, input_dir)
     return stream.mtd_totals(stream.change_log(spark, i.stream_store))
+
+
+# ---------------------------------------------------------------- digest
+def _kpi_row(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = inputs_for(spark, input_dir)
+    return digest.kpi_row(
+        i.calendar,
+        i.pacing,
+        i.revenue_vs_target,
+        i.mtd_totals,
+        kpis.mtd_roi(i.mtd_totals),
+        kpis.attainment(i.as_of, i.mtd_totals, i.target_totals),
+        kpis.yesterday_kpis(i.summary, i.as_of),
+        kpis.volume_mix(i.summary, i.as_of),
+    )
+
+
+def format_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The digest's KPIs as display strings, one row per account."""
+    return digest.format_kpis(_kpi_row(spark, input_dir))
+
+
+def daily_digest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One summary text per account."""
+    return digest.daily_digest(digest.format_kpis(_kpi_row(spark, input_dir)))

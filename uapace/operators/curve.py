@@ -1,7 +1,8 @@
 """The month curve: actuals to date, then the forecast to month end, with running totals.
 
-Forecast-mode accounts fit one model per account and series in a grouped pandas job; each
-group is one short daily series, so the work spreads over all accounts whatever their size.
+Forecast-mode accounts fit one model per account and series in a pandas job streaming
+through partitions of daily histories; each series is short, so the work spreads over all
+accounts whatever their size.
 Actuals-mode accounts take their curve from the export's ``spending`` rows without a model.
 """
 
@@ -31,18 +32,24 @@ CURVE_COLUMNS = [
 ]
 
 
-def fit_forecasts(spine: DataFrame, calendar: DataFrame) -> DataFrame:
+def fit_forecasts(spine: DataFrame, calendar: DataFrame, partitions: int | None = None) -> DataFrame:
     """Raw model output for every forecast day of every account and series.
 
-    One pandas group per (account, series): the gap-free history up to ``as_of`` plus the
-    account's month end. Groups hold one row per day, so their size is bounded by the
-    history length, not by the account's number of export rows.
+    The gap-free histories (one row per day, so a series is bounded by its history length,
+    not by the account's number of export rows) are hash-partitioned by account and series
+    and sorted by day; a pandas function then streams through each partition and fits one
+    model per series, with no per-series call overhead and memory bounded by one Arrow batch
+    plus one series.
     """
     history = spine.join(calendar.select("account_id", "as_of", "month_end"), "account_id").select(
         "account_id", "series", "dates", "value", "as_of", "month_end"
     )
-    return history.groupBy("account_id", "series").applyInPandas(
-        seasonal.fit_group, schema=FORECAST_SCHEMA
+    keys = ["account_id", "series"]
+    spread = (
+        history.repartition(partitions, *keys) if partitions else history.repartition(*keys)
+    )
+    return spread.sortWithinPartitions(*keys, "dates").mapInPandas(
+        seasonal.fit_partition, schema=FORECAST_SCHEMA
     )
 
 
