@@ -127,32 +127,45 @@ def restatements(valid: DataFrame) -> DataFrame:
 
     Exact repeats count once. Per key: the number of distinct versions, the oldest and newest
     ``exported_at``, and newest-minus-oldest sums of spend, volume and revenue.
+
+    Plan: versions per key are counted on compact (key, version) rows with map-side partial
+    aggregation; only the rows of keys with two or more versions, usually a small share, go
+    through the wide distinct and the per-version sums.
     """
-    per_version = (
-        valid.dropDuplicates()
-        .groupBy(*ROW_KEY, "exported_at")
+    restated = (
+        valid.select(*ROW_KEY, "exported_at")
+        .distinct()
+        .groupBy(*ROW_KEY)
         .agg(
-            F.coalesce(F.sum("spending"), F.lit(0)).alias("spending"),
-            F.coalesce(F.sum("num_dev"), F.lit(0)).alias("num_dev"),
-            F.coalesce(F.sum("price"), F.lit(0)).alias("price"),
+            F.count(F.lit(1)).alias("n_versions"),
+            F.min("exported_at").alias("first_exported_at"),
+            F.max("exported_at").alias("last_exported_at"),
+        )
+        .filter(F.col("n_versions") >= 2)
+        .select(
+            *[F.col(k).alias(f"_k_{k}") for k in ROW_KEY],
+            "n_versions",
+            "first_exported_at",
+            "last_exported_at",
         )
     )
-    sums = F.struct("spending", "num_dev", "price")
-    per_key = per_version.groupBy(*ROW_KEY).agg(
-        F.count(F.lit(1)).alias("n_versions"),
-        F.min("exported_at").alias("first_exported_at"),
-        F.max("exported_at").alias("last_exported_at"),
-        F.min_by(sums, F.col("exported_at")).alias("_first"),
-        F.max_by(sums, F.col("exported_at")).alias("_last"),
-    )
-    return per_key.filter(F.col("n_versions") >= 2).select(
-        *ROW_KEY,
-        "n_versions",
-        "first_exported_at",
-        "last_exported_at",
-        (F.col("_last.spending") - F.col("_first.spending"))
-        .cast("decimal(28,2)")
-        .alias("spending_change"),
-        (F.col("_last.num_dev") - F.col("_first.num_dev")).alias("num_dev_change"),
-        (F.col("_last.price") - F.col("_first.price")).cast("decimal(28,2)").alias("price_change"),
+    on_key = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in ROW_KEY]
+    rows = valid.join(restated.select(*[f"_k_{k}" for k in ROW_KEY]), on_key, "left_semi")
+    is_first = F.col("exported_at") == F.col("first_exported_at")
+    is_last = F.col("exported_at") == F.col("last_exported_at")
+
+    def change(m: str) -> F.Column:
+        newest = F.coalesce(F.sum(F.when(is_last, F.col(m))), F.lit(0))
+        oldest = F.coalesce(F.sum(F.when(is_first, F.col(m))), F.lit(0))
+        return newest - oldest
+
+    return (
+        rows.dropDuplicates()
+        .join(restated, on_key, "inner")
+        .groupBy(*ROW_KEY, "n_versions", "first_exported_at", "last_exported_at")
+        .agg(
+            change("spending").cast("decimal(28,2)").alias("spending_change"),
+            change("num_dev").alias("num_dev_change"),
+            change("price").cast("decimal(28,2)").alias("price_change"),
+        )
     )

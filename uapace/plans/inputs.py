@@ -51,11 +51,11 @@ class ReportInputs:
 
     @cached_property
     def current(self) -> DataFrame:
-        return materialize(export.current(self.valid))
+        return materialize(export.current(self.valid), "current_export", ["category"])
 
     @cached_property
     def as_of(self) -> DataFrame:
-        return materialize(calendar.as_of_date(self.current))
+        return materialize(calendar.as_of_date(self.current), "as_of")
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -71,7 +71,7 @@ class ReportInputs:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return materialize(kpis.day_summary(self.facts))
+        return materialize(kpis.day_summary(self.facts), "day_summary")
 
     @cached_property
     def mtd_totals(self) -> DataFrame:
@@ -111,7 +111,7 @@ class ReportInputs:
     @cached_property
     def forecast_raw(self) -> DataFrame:
         """Model output, fitted once and materialised for every later consumer."""
-        return materialize(curve.fit_forecasts(self.spine, self.calendar))
+        return materialize(curve.fit_forecasts(self.spine, self.calendar), "forecast")
 
     @cached_property
     def forecasts(self) -> DataFrame:
@@ -132,7 +132,7 @@ class ReportInputs:
 
     @cached_property
     def cumulative(self) -> DataFrame:
-        return materialize(curve.cumulative_curve(self.month_curve))
+        return materialize(curve.cumulative_curve(self.month_curve), "month_curve")
 
     @cached_property
     def pacing(self) -> DataFrame:

@@ -1,0 +1,107 @@
+"""The daily, weekly and monthly reports as named sets of lazy DataFrames.
+
+Each report covers every account of the input folder at once. Tables carry ``account_id``;
+:func:`report_period` gives each account's filing label, which the sink uses as partition.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from uapace.operators import calendar, curve, digest, kpis, plan, split, weekly
+from uapace.plans.inputs import inputs_for
+
+
+def report_period(spark: SparkSession, input_dir: str, kind: str) -> DataFrame:
+    """Filing label per account: ``yyyyMMdd`` (daily), the week ``yyyyMMdd-yyyyMMdd``
+    (weekly), or ``yyyyMM`` marked ``partial`` in forecast mode and ``complete`` otherwise
+    (monthly). Labels follow the data's report day, never the wall clock.
+    """
+    i = inputs_for(spark, input_dir)
+    if kind == "daily":
+        return i.as_of.select("account_id", F.date_format("as_of", "yyyyMMdd").alias("period"))
+    if kind == "weekly":
+        week0 = calendar.trailing_weeks(i.as_of).filter(F.col("week_index") == 0)
+        return week0.select(
+            "account_id",
+            F.concat_ws(
+                "-", F.date_format("week_start", "yyyyMMdd"), F.date_format("week_end", "yyyyMMdd")
+            ).alias("period"),
+        )
+    if kind == "monthly":
+        return i.as_of.join(i.mode, "account_id").select(
+            "account_id",
+            F.concat(
+                F.date_format(F.coalesce("period_as_of", "as_of"), "yyyyMM"),
+                F.when(F.col("forecast_mode"), F.lit("-partial")).otherwise(F.lit("-complete")),
+            ).alias("period"),
+        )
+    raise ValueError(f"unknown report kind: {kind!r}")
+
+
+def _this_month_plan(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The report month's channel plan with its weekly paid revenue target per row."""
+    rows = inputs_for(spark, input_dir).this_month_plan
+    return rows.withColumn(
+        "week_ad_price", F.col("spend_daily").cast("double") * 7 * F.col("week_ROI")
+    ).drop("week_ROI")
+
+
+def daily_report(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """Month summary, daily facts, weekly cohorts, month curve, plan against actuals, digest."""
+    i = inputs_for(spark, input_dir)
+    return {
+        "month_summary": curve.month_summary_daily(
+            i.calendar, i.revenue_rows, i.revenue_targets, i.pacing
+        ),
+        "daily_facts": i.facts,
+        "weekly_rows": split.weekly_rows(i.current, with_revenue=False),
+        "month_curve": i.cumulative,
+        "plan_vs_actual": kpis.target_vs_actual(i.this_month_plan, i.channel_region_actuals),
+        "digest": digest.daily_digest(
+            digest.format_kpis(
+                digest.kpi_row(
+                    i.calendar,
+                    i.pacing,
+                    i.revenue_vs_target,
+                    i.mtd_totals,
+                    kpis.mtd_roi(i.mtd_totals),
+                    kpis.attainment(i.as_of, i.mtd_totals, i.target_totals),
+                    kpis.yesterday_kpis(i.summary, i.as_of),
+                    kpis.volume_mix(i.summary, i.as_of),
+                )
+            )
+        ),
+    }
+
+
+def weekly_report(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """Two-month summary, period views, month curve, plan, weekly targets and cohorts."""
+    i = inputs_for(spark, input_dir)
+    return {
+        "month_summary": curve.month_summary_two_month(i.revenue_vs_target, i.pacing),
+        "same_period_rows": split.same_period_rows(i.current),
+        "period_daily_rows": split.period_daily_rows(i.current),
+        "month_curve": i.cumulative,
+        "plan": _this_month_plan(spark, input_dir),
+        "weekly_targets": weekly.weekly_targets(
+            calendar.trailing_weeks(i.as_of), i.as_of, plan.weekly_plan_totals(i.channels)
+        ),
+        "weekly_rows": split.weekly_rows(i.current),
+    }
+
+
+def monthly_report(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """Two-month summary, period views, month curve and plan."""
+    i = inputs_for(spark, input_dir)
+    return {
+        "month_summary": curve.month_summary_two_month(i.revenue_vs_target, i.pacing),
+        "same_period_rows": split.same_period_rows(i.current),
+        "period_daily_rows": split.period_daily_rows(i.current),
+        "month_curve": i.cumulative,
+        "plan": _this_month_plan(spark, input_dir),
+    }
+
+
+REPORTS = {"daily": daily_report, "weekly": weekly_report, "monthly": monthly_report}

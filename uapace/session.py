@@ -59,14 +59,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/uapace/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "table", partition_by: list[str] | None = None) -> DataFrame:
     """Compute ``df`` once for several consumers and cut its lineage.
 
-    With a shared checkpoint folder the rows are written there (reliable checkpoint, which
-    survives the loss of executors); without one they are persisted to memory and disk and
-    recomputed from lineage if an executor is lost.
+    With a shared checkpoint folder the rows are written there as a Parquet table and read
+    back: computed once (an eager ``checkpoint`` would compute the plan twice), safe against
+    lost executors, and later readers get column pruning, filter pushdown and, with
+    ``partition_by``, partition pruning. Without a shared folder the rows are persisted to
+    memory and disk and recomputed from lineage if an executor is lost.
     """
     spark = df.sparkSession
-    if checkpoint_root(spark) is not None:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    if checkpoint_root(spark) is None:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = work_dir(spark, f"tables/{name}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

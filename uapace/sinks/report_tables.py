@@ -1,0 +1,39 @@
+"""Publish report tables: one dataset per table, partitioned by report period.
+
+A rerun replaces only the periods it writes (dynamic partition overwrite), so publishing the
+same day twice leaves one copy and other days untouched.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from uapace.plans.reports import REPORTS, report_period
+
+
+def write_report_tables(
+    tables: dict[str, DataFrame],
+    periods: DataFrame,
+    out_dir: str,
+    file_format: str = "parquet",
+) -> list[str]:
+    """Write each table under ``out_dir/<name>``, partitioned by its accounts' ``period``."""
+    written = []
+    for name, table in tables.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        (
+            table.join(periods, "account_id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("period")
+            .format(file_format)
+            .save(path)
+        )
+        written.append(path)
+    return written
+
+
+def publish(spark: SparkSession, input_dir: str, kind: str, out_dir: str) -> list[str]:
+    """Build report ``kind`` (daily, weekly or monthly) for every account and publish it."""
+    tables = REPORTS[kind](spark, input_dir)
+    return write_report_tables(tables, report_period(spark, input_dir, kind), out_dir)
