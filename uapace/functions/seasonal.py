@@ -17,7 +17,6 @@ Python workers by value).
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,21 +76,30 @@ def _hat(x: np.ndarray, at: np.ndarray, span: int, valid: np.ndarray) -> np.ndar
     return (w / s0[:, :, None]) * (1.0 + b[:, :, None] * (x[None, None, :] - mean_x[:, :, None]))
 
 
-@functools.lru_cache(maxsize=32)
+# Smoothers depend only on series length and window, so each task computes each once.
+# A plain dict (not functools.lru_cache) keeps the module picklable by value.
+_SMOOTHERS: dict = {}
+
+
 def _smoother(n: int, span: int) -> np.ndarray:
     """(n, n) loess smoother of a full series evaluated at its own positions."""
-    x = np.arange(n, dtype=float)
-    return _hat(x, x, span, np.ones((1, n), dtype=bool))[0]
+    key = ("full", n, span)
+    if key not in _SMOOTHERS:
+        x = np.arange(n, dtype=float)
+        _SMOOTHERS[key] = _hat(x, x, span, np.ones((1, n), dtype=bool))[0]
+    return _SMOOTHERS[key]
 
 
-@functools.lru_cache(maxsize=32)
 def _phase_smoother(n: int, period: int, span: int) -> tuple[np.ndarray, np.ndarray]:
     """Smoothers of all cycle-subseries of a length-n series, and their validity mask."""
-    rows = -(-n // period)
-    valid = (np.arange(rows * period) < n).reshape(rows, period).T
-    x = np.arange(rows, dtype=float)
-    at = np.arange(-1, rows + 1, dtype=float)
-    return _hat(x, at, span, valid), valid
+    key = ("phase", n, period, span)
+    if key not in _SMOOTHERS:
+        rows = -(-n // period)
+        valid = (np.arange(rows * period) < n).reshape(rows, period).T
+        x = np.arange(rows, dtype=float)
+        at = np.arange(-1, rows + 1, dtype=float)
+        _SMOOTHERS[key] = (_hat(x, at, span, valid), valid)
+    return _SMOOTHERS[key]
 
 
 def _moving_average(v: np.ndarray, width: int) -> np.ndarray:

@@ -286,6 +286,12 @@ def forecast_paid_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
     return curve.one_series(inputs_for(spark, input_dir).forecasts, "ad_price")
 
 
+def forecast_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Held-out accuracy of the month-end models over the last seven days of history."""
+    i = inputs_for(spark, input_dir)
+    return curve.forecast_backtest(i.spine, i.calendar)
+
+
 def clamp_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Model output beside its value with negatives replaced by 0."""
     return curve.clamp_forecast(inputs_for(spark, input_dir).forecast_raw)

@@ -53,6 +53,33 @@ def fit_forecasts(spine: DataFrame, calendar: DataFrame, partitions: int | None
     )
 
 
+def forecast_backtest(spine: DataFrame, calendar: DataFrame, holdout_days: int = 7) -> DataFrame:
+    """Held-out accuracy of the month-end models per account and series.
+
+    Each series is cut ``holdout_days`` before its account's ``as_of``, fitted on what is
+    left exactly as the month-end forecast is, and its clamped forecast of the held-out days
+    is compared with the actual (gap-free) values: mean absolute error, weighted absolute
+    percentage error (total absolute error over total actual) and mean error (bias).
+    """
+    cut = calendar.select(
+        "account_id",
+        F.date_sub("as_of", holdout_days).alias("as_of"),
+        F.col("as_of").alias("month_end"),
+    )
+    history = spine.join(cut.select("account_id", F.col("as_of").alias("_cut")), "account_id")
+    history = history.filter(F.col("dates") <= F.col("_cut")).drop("_cut")
+    predicted = all_series(fit_forecasts(history, cut))
+    actual = spine.select("account_id", "series", "dates", F.col("value").alias("actual"))
+    scored = predicted.join(actual, ["account_id", "series", "dates"])
+    error = F.col("value") - F.col("actual")
+    return scored.groupBy("account_id", "series", "model").agg(
+        F.count(F.lit(1)).cast("int").alias("n_days"),
+        F.avg(F.abs(error)).alias("mae"),
+        ratio(F.sum(F.abs(error)), F.sum(F.abs("actual"))).alias("wape"),
+        F.avg(error).alias("bias"),
+    )
+
+
 def clamp_forecast(raw: DataFrame) -> DataFrame:
     """Model output beside its clamped value: negatives become 0, NULL and NaN become NULL."""
     return raw.select(

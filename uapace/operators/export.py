@@ -111,15 +111,22 @@ def current(valid: DataFrame) -> DataFrame:
     the key survive; distinct rows of that version are all kept. The result does not depend
     on row or batch order, and applying a batch twice changes nothing.
 
-    Plan: the latest version per key is a partial (map-side) aggregation, so a key with very
-    many copies is reduced before its shuffle; the semi join on (key, version) lets adaptive
-    execution split a skewed key range; the final distinct again pre-aggregates map-side.
+    Plan: the distinct runs first, with map-side partial aggregation, so a key with very many
+    copies is reduced before any shuffle, and both later consumers read its one (reused)
+    shuffle, so rows are validated once. The latest version per key is a compact aggregation;
+    the semi join on (key, version) hashes that side (one row per key) instead of sorting
+    both, and adaptive execution splits a skewed key range on the probe side.
     """
-    latest = valid.groupBy(*ROW_KEY).agg(F.max("exported_at").alias("_latest"))
-    latest = latest.select(*[F.col(k).alias(f"_k_{k}") for k in ROW_KEY], "_latest")
+    # a row without exported_at can never be a key's newest version; filtering it here also
+    # keeps both consumers of the distinct identical, so its shuffle is reused
+    distinct = valid.filter(F.col("exported_at").isNotNull()).dropDuplicates()
+    latest = distinct.groupBy(*ROW_KEY).agg(F.max("exported_at").alias("_latest"))
+    latest = latest.select(*[F.col(k).alias(f"_k_{k}") for k in ROW_KEY], "_latest").hint(
+        "shuffle_hash"
+    )
     condition = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in ROW_KEY]
     condition.append(F.col("exported_at") == F.col("_latest"))
-    return valid.join(latest, on=condition, how="left_semi").dropDuplicates()
+    return distinct.join(latest, on=condition, how="left_semi")
 
 
 def restatements(valid: DataFrame) -> DataFrame:

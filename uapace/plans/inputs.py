@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uapace.operators import calendar, curve, export, kpis, plan, split
-from uapace.session import materialize, work_dir
+from uapace.session import materialize, spread, work_dir
 from uapace.sources import read_table
 
 
@@ -30,7 +30,7 @@ class ReportInputs:
     # raw scans, each with its declared schema
     @cached_property
     def export(self) -> DataFrame:
-        return read_table(self.spark, self.input_dir, "ua_export")
+        return spread(read_table(self.spark, self.input_dir, "ua_export"))
 
     @cached_property
     def accounts(self) -> DataFrame:

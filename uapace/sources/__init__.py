@@ -6,6 +6,7 @@ from uapace.sources.schemas import (
     EXPORT_SCHEMA,
     PLAN_SCHEMA,
 )
+from uapace.sources.plan_sheets import normalize_plan_sheet, read_plan_sheet
 from uapace.sources.tables import read_export_files, read_table
 
 __all__ = [
@@ -13,6 +14,8 @@ __all__ = [
     "BATCHES_SCHEMA",
     "EXPORT_SCHEMA",
     "PLAN_SCHEMA",
+    "normalize_plan_sheet",
     "read_export_files",
+    "read_plan_sheet",
     "read_table",
 ]
