@@ -26,43 +26,30 @@ CURRENT_COLUMNS = [f.name for f in EXPORT_SCHEMA.fields] + ["day"]
 INTEGER_COLUMNS = [f.name for f in EXPORT_SCHEMA.fields if f.dataType.typeName() == "long"]
 DECIMAL_COLUMNS = [f.name for f in EXPORT_SCHEMA.fields if f.dataType.typeName() == "decimal"]
 STATE_SCHEMA = "rows string"
-_SEP = "|"
 
 
-def _tagged(v) -> str:
-    """NULL as ``N``; a value as its length and text, so joined texts cannot collide."""
-    if v is None or v is pd.NA or v != v:
-        return "N"
-    text = str(v)
-    return f"S{len(text)}:{text}"
+def _comparable(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows with integer columns in one nullable dtype, so equal values compare equal.
 
-
-def _text(column: pd.Series) -> pd.Series:
-    """A column as canonical text, equal for equal values whatever pandas dtype carries them."""
-    if column.name in INTEGER_COLUMNS:
-        return pd.array(column, dtype="Int64").astype(str)
-    if column.name == "exported_at":
-        return pd.Series(pd.to_datetime(column).astype("int64"), index=column.index).astype(str)
-    return column.map(_tagged)
-
-
-def _identity(rows: pd.DataFrame, columns: list[str]) -> pd.Series:
-    out = None
-    for c in columns:
-        t = _text(rows[c]).astype(str)
-        out = t if out is None else out + _SEP + t
-    return pd.Series(out, index=rows.index)
+    Integer columns arrive as int64, or as float64 when a chunk holds NULLs; state comes
+    back as float64. Decimals compare by value and NULL equals NULL in ``groupby`` with
+    ``dropna=False`` and in ``duplicated``.
+    """
+    out = rows[CURRENT_COLUMNS].copy()
+    for c in INTEGER_COLUMNS:
+        out[c] = pd.array(out[c], dtype="Int64")
+    return out
 
 
 def newest_distinct(rows: pd.DataFrame) -> pd.DataFrame:
-    """Rows of the newest ``exported_at`` of each row key, exact repeats removed."""
+    """Rows of the newest ``exported_at`` of each row key, exact repeats removed (first kept)."""
     if rows.empty:
         return rows
-    sub = _identity(rows, ROW_KEY)
-    newest = rows["exported_at"].groupby(sub).transform("max")
-    kept = rows[rows["exported_at"] == newest]
-    ident = _identity(kept, CURRENT_COLUMNS)
-    return kept[~ident.duplicated().to_numpy()]
+    same = _comparable(rows)
+    newest = same.groupby(ROW_KEY, dropna=False, sort=False)["exported_at"].transform("max")
+    keep = (same["exported_at"] == newest).to_numpy()
+    repeat = same[keep].duplicated(subset=CURRENT_COLUMNS).to_numpy()
+    return rows[keep][~repeat]
 
 
 def freeze(rows: pd.DataFrame) -> str:
@@ -118,11 +105,12 @@ def newest_version(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterat
     if held is None or held.empty:
         return
     old = thaw(state.get[0]) if state.exists else held.iloc[0:0]
-    merged = newest_distinct(pd.concat([old, held], ignore_index=True))
-    old_ids = set(_identity(old, CURRENT_COLUMNS))
-    new_ids = _identity(merged, CURRENT_COLUMNS)
-    added = merged[~new_ids.isin(old_ids).to_numpy()]
-    removed = old[~_identity(old, CURRENT_COLUMNS).isin(set(new_ids)).to_numpy()]
+    # stored rows first: a repeat of a stored row keeps the stored copy
+    both = pd.concat([old, held], ignore_index=True)
+    merged = newest_distinct(both)
+    from_old = merged.index < len(old)
+    added = merged[~from_old]
+    removed = old[~np.isin(np.arange(len(old)), merged.index[from_old])]
     if added.empty and removed.empty:
         return
     state.update((freeze(merged),))
