@@ -15,7 +15,7 @@ from tests.conftest import data_dir
 from tests.frames import assert_same_rows
 from uapace import jobs
 from uapace.operators import kpis
-from uapace.sinks.report_tables import publish
+from uapace.sinks.report_tables import publish, read_report_table
 from uapace.sources import read_table
 
 TABLES = ["ua_export", "ua_accounts", "month_plan", "export_batches"]
@@ -115,11 +115,12 @@ def test_republishing_a_day_keeps_one_copy(spark, tmp_path_factory):
     base = data_dir("sf0.001")
     out = str(tmp_path_factory.mktemp("reports"))
     publish(spark, base, "daily", out)
-    first = spark.read.parquet(os.path.join(out, "month_curve")).count()
+    first = read_report_table(spark, out, "month_curve").count()
     publish(spark, base, "daily", out)
-    again = spark.read.parquet(os.path.join(out, "month_curve"))
+    again = read_report_table(spark, out, "month_curve")
     assert again.count() == first
-    assert again.select("period").distinct().count() >= 1
+    assert again.select("run").distinct().count() == 1
+    assert spark.read.parquet(os.path.join(out, "month_curve")).count() == 2 * first
 
 
 def test_plan_sheet_headers_become_plan_columns(spark, tmp_path):

@@ -5,6 +5,9 @@
     python -m uapace monthly --input /data/ua --out /reports
     python -m uapace table attainment --input /data/ua --out /reports/attainment
 
+A single table goes to a new folder (an existing one is an error); reports are appended as
+a new run per period and read back with ``uapace.sinks.report_tables.read_report_table``.
+
 The input folder holds ``ua_export``, ``ua_accounts``, ``month_plan`` and ``export_batches``
 as Parquet. Use ``spark-submit`` with your cluster's settings; ``spark.checkpoint.dir`` must
 name a shared folder.
@@ -32,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
         job = getattr(jobs, args.name or "", None)
         if job is None:
             parser.error(f"unknown table {args.name!r}")
-        job(spark, args.input).write.mode("overwrite").parquet(args.out)
+        job(spark, args.input).write.mode("errorifexists").parquet(args.out)
         return
     for path in publish(spark, args.input, args.kind, args.out):
         print(path)

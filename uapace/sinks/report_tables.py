@@ -1,31 +1,44 @@
-"""Publish report tables: one dataset per table, partitioned by report period.
+"""Publish report tables: one dataset per table, partitioned by report period and run.
 
-A rerun replaces only the periods it writes (dynamic partition overwrite), so publishing the
-same day twice leaves one copy and other days untouched.
+Publishing never deletes: each run appends its rows under ``period=<label>/run=<stamp>``,
+and :func:`read_report_table` serves the newest run of every period, so republishing a day
+replaces what readers see for that day only and earlier runs stay as history.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from uapace.plans.reports import REPORTS, report_period
 
 
+def run_stamp() -> str:
+    """A label that sorts by publishing time and is unique per run."""
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{now}-{uuid.uuid4().hex[:8]}"
+
+
 def write_report_tables(
     tables: dict[str, DataFrame],
     periods: DataFrame,
     out_dir: str,
     file_format: str = "parquet",
+    run: str | None = None,
 ) -> list[str]:
-    """Write each table under ``out_dir/<name>``, partitioned by its accounts' ``period``."""
+    """Append each table under ``out_dir/<name>``, partitioned by ``period`` and ``run``."""
+    run = run or run_stamp()
     written = []
     for name, table in tables.items():
         path = f"{out_dir.rstrip('/')}/{name}"
         (
             table.join(periods, "account_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("period")
+            .withColumn("run", F.lit(run))
+            .write.mode("append")
+            .partitionBy("period", "run")
             .format(file_format)
             .save(path)
         )
@@ -33,6 +46,13 @@ def write_report_tables(
     return written
 
 
+def read_report_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The newest published run of every period of one report table."""
+    table = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
+    newest = table.groupBy("period").agg(F.max("run").alias("run"))
+    return table.join(newest, ["period", "run"], "left_semi")
+
+
 def publish(spark: SparkSession, input_dir: str, kind: str, out_dir: str) -> list[str]:
     """Build report ``kind`` (daily, weekly or monthly) for every account and publish it."""
     tables = REPORTS[kind](spark, input_dir)

@@ -8,9 +8,10 @@ Structured Streaming query keeps, for each row key, the newest version (latest
 A row of an older batch arriving after a newer one changes nothing; exact repeats count once;
 there is no late-data cut-off, so no watermark drops anything.
 
-The ``foreachBatch`` sink writes each micro-batch's changes under its batch id, replacing any
-earlier attempt of the same batch, so replays after a failure never double count. Progress
-and state live in the checkpoint folder, so a restarted query resumes where it stopped.
+The ``foreachBatch`` sink writes each attempt of a micro-batch to its own folder under the
+batch id and never deletes anything; readers take one completed attempt per batch (a replay
+after a failure produces the same changes), so replays never double count. Progress and
+state live in the checkpoint folder, so a restarted query resumes where it stopped.
 
 Everything downstream is a fold of the change log:
 
@@ -22,6 +23,8 @@ Invalid rows go to their own quarantine table through a second query on the same
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +86,7 @@ def start(
     changes_dir = f"{store}/changes"
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}")
+        batch.write.parquet(f"{changes_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     changes = (
@@ -114,8 +117,21 @@ def run_until_caught_up(
 
 
 def change_log(spark: SparkSession, store: str) -> DataFrame:
-    """The signed changes written so far."""
-    return spark.read.schema(CHANGE_SCHEMA + ", batch_id long").parquet(f"{store}/changes")
+    """The signed changes written so far: one completed attempt per micro-batch."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{store}/changes/batch_id=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    chosen: dict[str, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        attempt = status.getPath().getParent()
+        batch = attempt.getParent().getName()
+        path = attempt.toString()
+        if batch not in chosen or path < chosen[batch]:
+            chosen[batch] = path
+    schema = CHANGE_SCHEMA
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*sorted(chosen.values()))
 
 
 def current_rows(changes: DataFrame) -> DataFrame:
