@@ -49,6 +49,12 @@ def export_incremental_merge(spark: SparkSession, input_dir: str) -> DataFrame:
     return store.table()
 
 
+def export_batch_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per delivered batch: rows, quarantine reasons, restating rows and emptiness."""
+    i = inputs_for(spark, input_dir)
+    return export.batch_audit(i.batches, i.export, i.accounts)
+
+
 def export_restatements(spark: SparkSession, input_dir: str) -> DataFrame:
     """Row keys restated by later batches, with the change between oldest and newest."""
     return export.restatements(inputs_for(spark, input_dir).valid)
@@ -183,6 +189,12 @@ def channel_region_attainment(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def channel_pacing(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each planned channel and region against its plan's run rate for the elapsed days."""
+    i = inputs_for(spark, input_dir)
+    return kpis.channel_pacing(i.this_month_plan, i.channel_region_actuals, i.calendar)
+
+
 def unplanned_actuals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Month-to-date actuals of pairs the month's plan does not list."""
     i = inputs_for(spark, input_dir)

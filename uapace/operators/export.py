@@ -176,3 +176,46 @@ def restatements(valid: DataFrame) -> DataFrame:
             change("price").cast("decimal(28,2)").alias("price_change"),
         )
     )
+
+
+def batch_audit(batches: DataFrame, export_rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per delivered batch: rows received, valid rows, rows per quarantine reason, rows that
+    restate a key first delivered by an earlier-cut batch, and whether the batch was empty.
+
+    Every listed batch gets a row, empty ones included. Counting is a map-side partial
+    aggregation per batch; restatements compare each valid row with the earliest cut of its
+    key, found by a compact aggregation joined back on the key (NULL equal to NULL).
+    """
+    flagged = flag_rows(export_rows, accounts)
+    reason = F.col("reason")
+    counts = flagged.groupBy("export_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(reason.isNull(), 1)).alias("n_valid"),
+        *[
+            F.count(F.when(reason == r, 1)).alias(f"n_{r}")
+            for r in ["bad_category", "unknown_account", "bad_dates", "negative_measure"]
+        ],
+    )
+    valid = flagged.filter(reason.isNull())
+    first_cut = valid.groupBy(*ROW_KEY).agg(F.min("exported_at").alias("_first")).select(
+        *[F.col(k).alias(f"_k_{k}") for k in ROW_KEY], "_first"
+    )
+    restating = (
+        valid.join(first_cut, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in ROW_KEY])
+        .filter(F.col("exported_at") > F.col("_first"))
+        .groupBy("export_id")
+        .agg(F.count(F.lit(1)).alias("n_restating"))
+    )
+    audited = batches.select("export_id", "account_id", "exported_at", "received_at").join(
+        counts, "export_id", "left"
+    ).join(restating, "export_id", "left")
+    zero = ["n_rows", "n_valid", "n_bad_category", "n_unknown_account", "n_bad_dates",
+            "n_negative_measure", "n_restating"]
+    return audited.select(
+        "export_id",
+        "account_id",
+        "exported_at",
+        "received_at",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in zero],
+        (F.coalesce(F.col("n_rows"), F.lit(0)) == 0).alias("is_empty"),
+    )

@@ -296,3 +296,40 @@ def yesterday_kpis(summary: DataFrame, as_of: DataFrame) -> DataFrame:
         core_or.alias("num_dev_or_core"),
         (core - core_or).alias("num_dev_ad_core"),
     )
+
+
+def channel_pacing(month_rows: DataFrame, actuals: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each planned channel and region against its plan's run rate for the elapsed days.
+
+    Expected spend and volume are the plan's daily rates times the days elapsed; expected
+    revenue is the monthly revenue target times the elapsed share of the month (the plan
+    has no daily revenue rate). Pace = actual / expected, NULL when nothing is expected.
+    """
+    days = calendar.select(
+        "account_id", F.dayofmonth("as_of").alias("elapsed_days"), "total_days"
+    )
+    rows = (
+        month_rows.join(actuals, ["account_id", "channel_name", "region"], "left")
+        .join(days, "account_id")
+        .withColumn("expected_spend", F.col("spend_daily").cast("double") * F.col("elapsed_days"))
+        .withColumn("expected_ndev", F.col("ndev_daily") * F.col("elapsed_days"))
+        .withColumn(
+            "expected_price",
+            F.col("month_price").cast("double") * F.col("elapsed_days") / F.col("total_days"),
+        )
+    )
+    return rows.select(
+        "account_id",
+        "channel_name",
+        "region",
+        F.col("elapsed_days").cast("int").alias("elapsed_days"),
+        F.coalesce("spending", F.lit(0)).cast(MONEY_SUM).alias("spending"),
+        "expected_spend",
+        ratio(F.coalesce("spending", F.lit(0)), "expected_spend").alias("spend_pace"),
+        F.coalesce("num_dev", F.lit(0)).cast("long").alias("num_dev"),
+        "expected_ndev",
+        ratio(F.coalesce("num_dev", F.lit(0)), "expected_ndev").alias("ndev_pace"),
+        F.coalesce("price", F.lit(0)).cast(MONEY_SUM).alias("price"),
+        "expected_price",
+        ratio(F.coalesce("price", F.lit(0)), "expected_price").alias("price_pace"),
+    )

@@ -58,19 +58,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/uapace/{name}/{uuid.uuid4().hex}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has task slots.
-
-    A large input arrives as many files and is read in parallel as it is; a scan of one or
-    two files (or row groups) would run all row-level work on a few cores, so its rows are
-    redistributed round-robin first. Deciding needs planning only, not a job.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def materialize(df: DataFrame, name: str = "table", partition_by: list[str] | None = None) -> DataFrame:
     """Compute ``df`` once for several consumers and cut its lineage.
 
