@@ -128,6 +128,7 @@ def test_plan_sheet_headers_become_plan_columns(spark, tmp_path):
     from uapace.sources.plan_sheets import read_plan_sheet
 
     sheet = tmp_path / "plan.csv"
+    # a plan sheet made up for the test, with the planners' headers
     sheet.write_text(
         "渠道,地理区域,月预算,月导量,月充值金额,日均预算,日均导量,月ROI,周ROI,次留率,成本(CPI),预算占比,量级占比,充值占比\n"
         "NetA,中东T1,30000,15000,7500,1000,500,0.25,0.1,0.3,2,0.5,0.5,0.5\n"

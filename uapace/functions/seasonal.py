@@ -211,7 +211,8 @@ def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     if y.size >= MIN_CYCLES * PERIOD and np.all(np.isfinite(y)):
         try:
             values = forecast_values(y, horizon, model)
-        except (ValueError, FloatingPointError, np.linalg.LinAlgError):
+        except Exception:
+            # one series failing to fit must not fail the job: it falls back below
             values = None
         if values is not None and not np.all(np.isfinite(values)):
             values = None

@@ -75,11 +75,13 @@ class ReportInputs:
 
     @cached_property
     def mtd_totals(self) -> DataFrame:
-        return kpis.mtd_totals(self.facts, self.as_of)
+        return materialize(kpis.mtd_totals(self.facts, self.as_of), "mtd_totals")
 
     @cached_property
     def channel_region_actuals(self) -> DataFrame:
-        return kpis.channel_region_actuals(self.facts, self.as_of)
+        return materialize(
+            kpis.channel_region_actuals(self.facts, self.as_of), "channel_region_actuals"
+        )
 
     # the plan
     @cached_property
@@ -96,7 +98,7 @@ class ReportInputs:
 
     @cached_property
     def target_totals(self) -> DataFrame:
-        return plan.target_totals(self.this_month_plan)
+        return materialize(plan.target_totals(self.this_month_plan), "target_totals")
 
     # forecast inputs
     @cached_property
