@@ -27,8 +27,7 @@ def export_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def export_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
     """Export rows failing validation, with the first rule each breaks."""
-    i = inputs_for(spark, input_dir)
-    return export.quarantine(i.export, i.accounts)
+    return inputs_for(spark, input_dir).quarantined
 
 
 def export_current(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def export_incremental_merge(spark: SparkSession, input_dir: str) -> DataFrame:
 def export_batch_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per delivered batch: rows, quarantine reasons, restating rows and emptiness."""
     i = inputs_for(spark, input_dir)
-    return export.batch_audit(i.batches, i.export, i.accounts)
+    return export.batch_audit(i.batches, i.ingested)
 
 
 def export_restatements(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -104,6 +104,26 @@ def ingest(export: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def ingested_table(export: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every export row with ``day``, its ``reason`` and a ``valid`` flag: the one pass of
+    validation that the ingest and quarantine tables are both read from."""
+    return (
+        flag_rows(export, accounts)
+        .withColumn("day", day_column())
+        .withColumn("valid", F.col("reason").isNull())
+    )
+
+
+def valid_rows(ingested: DataFrame) -> DataFrame:
+    """The ingest table (valid rows with ``day``) out of :func:`ingested_table`."""
+    return ingested.filter(F.col("valid")).drop("reason", "valid")
+
+
+def quarantined_rows(ingested: DataFrame) -> DataFrame:
+    """The quarantine table (invalid rows with ``reason``) out of :func:`ingested_table`."""
+    return ingested.filter(~F.col("valid")).drop("day", "valid")
+
+
 def current(valid: DataFrame) -> DataFrame:
     """The newest version of every row key, exact repeats removed.
 
@@ -178,15 +198,15 @@ def restatements(valid: DataFrame) -> DataFrame:
     )
 
 
-def batch_audit(batches: DataFrame, export_rows: DataFrame, accounts: DataFrame) -> DataFrame:
+def batch_audit(batches: DataFrame, flagged: DataFrame) -> DataFrame:
     """Per delivered batch: rows received, valid rows, rows per quarantine reason, rows that
     restate a key first delivered by an earlier-cut batch, and whether the batch was empty.
 
-    Every listed batch gets a row, empty ones included. Counting is a map-side partial
+    ``flagged`` holds every export row with its ``reason`` (see :func:`flag_rows`). Every
+    listed batch gets a row, empty ones included. Counting is a map-side partial
     aggregation per batch; restatements compare each valid row with the earliest cut of its
     key, found by a compact aggregation joined back on the key (NULL equal to NULL).
     """
-    flagged = flag_rows(export_rows, accounts)
     reason = F.col("reason")
     counts = flagged.groupBy("export_id").agg(
         F.count(F.lit(1)).alias("n_rows"),

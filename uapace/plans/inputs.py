@@ -45,9 +45,19 @@ class ReportInputs:
         return read_table(self.spark, self.input_dir, "export_batches")
 
     # the versioned export
+    @cached_property
+    def ingested(self) -> DataFrame:
+        """Every export row validated once and written, partitioned by validity."""
+        rows = export.ingested_table(self.export, self.accounts)
+        return materialize(rows, "ingested_export", ["valid"])
+
     @cached_property
     def valid(self) -> DataFrame:
-        return export.ingest(self.export, self.accounts)
+        return export.valid_rows(self.ingested)
+
+    @cached_property
+    def quarantined(self) -> DataFrame:
+        return export.quarantined_rows(self.ingested)
 
     @cached_property
     def current(self) -> DataFrame:
