@@ -1,10 +1,10 @@
 """The inputs every report shares, built once per session and input folder.
 
-The current export feeds almost every table of the daily, weekly and monthly reports. It is
-built once (validation, newest version per key, repeats removed) and materialised in the
-shared checkpoint folder, so each report table starts from it instead of re-reading and
-re-versioning the raw batches. The forecast is materialised the same way, so several outputs
-reuse one fit.
+The export is validated once and written as the ingest table; the current export built from
+it feeds almost every table of the daily, weekly and monthly reports. Both are materialised
+in the shared checkpoint folder, so each report table starts from them instead of
+re-validating and re-versioning the raw batches. The forecast and the small per-account
+tables are materialised the same way, so several outputs reuse one computation.
 """
 
 from __future__ import annotations
