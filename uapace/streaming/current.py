@@ -2,8 +2,9 @@
 
 Export rows arrive as an unbounded stream, in any order and possibly days late. A stateful
 Structured Streaming query keeps, for each row key, the newest version (latest
-``exported_at``) with its distinct rows; keys are grouped into hash buckets of their cell
-(account, category, ``dates``) so that all versions of a key meet in one state group. Whenever a key's version changes it emits
+``exported_at``) with its distinct rows; keys are grouped into hash buckets of the full row
+key, so all versions of a key meet in one state group while a busy account-day spreads
+over many. Whenever a key's version changes it emits
 *signed changes*: the rows it replaces with ``sign = -1`` and the new rows with ``sign = +1``.
 A row of an older batch arriving after a newer one changes nothing; exact repeats count once;
 there is no late-data cut-off, so no watermark drops anything.
@@ -57,7 +58,7 @@ def read_export_stream(spark: SparkSession, location: str, max_files: int | None
 
 
 def _signed_changes(valid: DataFrame, buckets: int) -> DataFrame:
-    bucket = F.pmod(F.xxhash64(*versions.CELL_KEY), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64(*versions.ROW_KEY), F.lit(buckets))
     return valid.withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(
         versions.newest_version,
         outputStructType=CHANGE_SCHEMA,

@@ -1,9 +1,9 @@
 """Per-bucket state of the export stream: the newest version of every row key in a bucket.
 
-Row keys are spread over a fixed number of buckets by a hash of their cell (account,
-category and ``dates``), so every version of a key meets in the same bucket while the number
-of state groups, and with it the per-group overhead of the Python state function, stays
-under control. Choose the bucket count so that a bucket holds some ten thousand current rows.
+Row keys are spread over a fixed number of buckets by a hash of the whole row key, so every
+version of a key meets in the same bucket, a busy account-day spreads over many buckets, and
+the number of state groups, with it the per-group overhead of the Python state function,
+stays under control. Choose the bucket count so that a bucket holds some ten thousand current rows.
 
 Runs inside Spark's ``applyInPandasWithState`` tasks and imports only the standard library,
 pandas and NumPy, so it can be shipped to Python workers by value.
