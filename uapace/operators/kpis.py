@@ -92,10 +92,19 @@ def attainment(as_of: DataFrame, totals: DataFrame, targets: DataFrame) -> DataF
 
 
 def channel_region_actuals(facts: DataFrame, as_of: DataFrame) -> DataFrame:
-    """Month-to-date spend, volume, payers and revenue per channel and region."""
-    keyed = facts.filter(F.col("channel_name").isNotNull() & F.col("region").isNotNull())
+    """Month-to-date spend, volume, payers and revenue per channel and region.
+
+    Facts are first summed per account, day, channel and region (map-side partial
+    aggregation), so only those sums meet the per-account calendar.
+    """
+    keys = ["account_id", "dates", "channel_name", "region"]
+    per_day = (
+        facts.filter(F.col("channel_name").isNotNull() & F.col("region").isNotNull())
+        .groupBy(*keys)
+        .agg(*[F.sum(m).alias(m) for m in ["spending", "num_dev", "num_rech_dev", "price"]])
+    )
     return (
-        mtd_rows(keyed, as_of)
+        mtd_rows(per_day, as_of)
         .groupBy("account_id", "channel_name", "region")
         .agg(
             sum_or_zero("spending").cast(MONEY_SUM).alias("spending"),
