@@ -53,3 +53,33 @@ def test_restart_neither_loses_nor_double_counts(spark):
     quarantined = spark.read.parquet(f"{store}/quarantine")
     delivered = export.quarantine(first, accounts).count() + export.quarantine(second, accounts).count()
     assert quarantined.count() == delivered
+
+
+def test_compaction_keeps_the_fold_and_later_batches_add_to_it(spark):
+    base = data_dir("sf0.001")
+    rows = read_table(spark, base, "ua_export")
+    accounts = read_table(spark, base, "ua_accounts")
+    newest = rows.agg(F.max("exported_at")).first()[0]
+    first = rows.filter(F.col("exported_at") == newest)
+    second = rows.filter(F.col("exported_at") < newest)
+
+    inbox = work_dir(spark, "test_inbox")
+    store = work_dir(spark, "test_stream")
+    _deliver(first, inbox, "part-1")
+    stream.run_until_caught_up(spark, stream.read_export_stream(spark, f"{inbox}/*"), accounts, store)
+    before = stream.current_rows(stream.change_log(spark, store)).toPandas()
+    stream.compact(spark, store)
+    after = stream.current_rows(stream.change_log(spark, store)).toPandas()
+    assert_same_rows(after, before, label="compacted")
+
+    _deliver(second, inbox, "part-2")
+    stream.run_until_caught_up(spark, stream.read_export_stream(spark, f"{inbox}/*"), accounts, store)
+    expected = export.current(export.ingest(rows, accounts))
+    changes = stream.change_log(spark, store)
+    assert_same_rows(stream.current_rows(changes).toPandas(), expected.toPandas(), label="after compaction")
+    stream.compact(spark, store)
+    assert_same_rows(
+        stream.current_rows(stream.change_log(spark, store)).toPandas(),
+        expected.toPandas(),
+        label="compacted twice",
+    )

@@ -117,22 +117,80 @@ def run_until_caught_up(
         query.awaitTermination()
 
 
-def change_log(spark: SparkSession, store: str) -> DataFrame:
-    """The signed changes written so far: one completed attempt per micro-batch."""
+def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{store}/changes/batch_id=*/attempt=*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    chosen: dict[str, str] = {}
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _latest_compaction(spark: SparkSession, store: str) -> tuple[int, str] | None:
+    """(last batch id covered, snapshot path) of the newest compaction, if any."""
+    pattern, fs = _file_system(spark, f"{store}/compactions/*.json")
+    names = sorted(s.getPath().getName() for s in (fs.globStatus(pattern) or []))
+    if not names:
+        return None
+    record = spark.read.json(f"{store}/compactions/{names[-1]}").first()
+    return int(record["through_batch"]), record["snapshot"]
+
+
+def change_log(spark: SparkSession, store: str, upto: int | None = None) -> DataFrame:
+    """The signed changes so far: the newest compaction's snapshot (as ``+1`` rows) and one
+    completed attempt of every micro-batch after it (up to batch ``upto`` when given)."""
+    compaction = _latest_compaction(spark, store)
+    through = compaction[0] if compaction else -1
+    pattern, fs = _file_system(spark, f"{store}/changes/batch_id=*/attempt=*/_SUCCESS")
+    chosen: dict[int, str] = {}
     for status in fs.globStatus(pattern) or []:
         attempt = status.getPath().getParent()
-        batch = attempt.getParent().getName()
+        batch = int(attempt.getParent().getName().split("=", 1)[1])
         path = attempt.toString()
+        if batch <= through or (upto is not None and batch > upto):
+            continue
         if batch not in chosen or path < chosen[batch]:
             chosen[batch] = path
-    schema = CHANGE_SCHEMA
-    if not chosen:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*sorted(chosen.values()))
+    parts = []
+    if compaction:
+        snapshot = spark.read.schema(CHANGE_SCHEMA.rsplit(", sign", 1)[0]).parquet(compaction[1])
+        parts.append(snapshot.withColumn("sign", F.lit(1)))
+    if chosen:
+        parts.append(spark.read.schema(CHANGE_SCHEMA).parquet(*[chosen[b] for b in sorted(chosen)]))
+    if not parts:
+        return spark.createDataFrame([], CHANGE_SCHEMA)
+    log = parts[0]
+    for part in parts[1:]:
+        log = log.unionByName(part)
+    return log
+
+
+def compact(spark: SparkSession, store: str) -> None:
+    """Fold the change log into a snapshot of the current rows and record it atomically.
+
+    Later readers start from the snapshot and read only the micro-batches after it. Nothing
+    is deleted: older batches stay until their owner removes them.
+    """
+    pattern, fs = _file_system(spark, f"{store}/changes/batch_id=*/attempt=*/_SUCCESS")
+    batches = [
+        int(s.getPath().getParent().getParent().getName().split("=", 1)[1])
+        for s in (fs.globStatus(pattern) or [])
+    ]
+    if not batches:
+        return
+    through = max(batches)
+    snapshot = f"{store}/snapshots/{uuid.uuid4().hex}"
+    current_rows(change_log(spark, store, upto=through)).write.parquet(snapshot)
+    marker_dir = f"{store}/compactions"
+    temp = f"{marker_dir}/.{uuid.uuid4().hex}.tmp"
+    final = f"{marker_dir}/{through:012d}-{uuid.uuid4().hex[:8]}.json"
+    temp_path, fs = _file_system(spark, temp)
+    out = fs.create(temp_path, False)
+    try:
+        out.write(bytearray(f'{{"through_batch": {through}, "snapshot": "{snapshot}"}}'.encode()))
+    finally:
+        out.close()
+    final_path, _ = _file_system(spark, final)
+    if not fs.rename(temp_path, final_path):
+        fs.delete(temp_path, False)
+        raise RuntimeError(f"could not record compaction {final}")
 
 
 def current_rows(changes: DataFrame) -> DataFrame:
