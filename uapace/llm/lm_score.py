@@ -22,6 +22,7 @@ from uapace.llm.frequency_filter import BASE, BITS_A_KEY, MAX_STEPS, FrequencyFi
 from uapace.session import materialize
 
 GROUP_BYTES = 16 << 20  # text of the documents that are scored together
+TEXTS_AT_ONCE = 500
 PAIRS_A_RANGE = 4_000_000
 END = np.uint64(0x5E0F_D0C5_0000_0001)  # stands for the end of a document
 PRIOR = 0.1  # added to every word count, also to that of unseen words
@@ -179,15 +180,18 @@ def score_documents(
         whole = tokens + PRIOR * (sum(counted["_known"].to_pylist()) + 1)
         ends = totals[np.searchsorted(words, END)]
         out = []
-        for text in texts["_text"]:
-            hashes = word_hashes(text.as_py())
-            own = totals[np.searchsorted(words, hashes)]
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            held = [word_hashes(x.as_py()) for x in texts["_text"].slice(at, TEXTS_AT_ONCE)]
+            first = np.cumsum([0, *map(len, held[:-1])])
+            own = totals[np.searchsorted(words, np.concatenate(held))]
             base = (own + PRIOR) / whole
             before = np.concatenate([[ends], own[:-1]])
-            segment, keys = _split(_pairs(hashes), 1 << segment_bits)
+            before[first] = ends
+            segment, keys = _split(np.concatenate([_pairs(x) for x in held]), 1 << segment_bits)
             followed = np.minimum(counts(segment, keys), np.minimum(before, own)) / np.maximum(before, 1)
             mixed = np.log10(mix * followed + (1 - mix) * base)
-            out.append((len(own), int((own > 0).sum()), tokens, float(np.log10(base).sum()), float(mixed.sum())))
+            sums = [np.add.reduceat(x, first) for x in ((own > 0).astype(int), np.log10(base), mixed)]
+            out += zip(map(len, held), sums[0].tolist(), [tokens] * len(held), *(x.tolist() for x in sums[1:]), strict=True)
         names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
         types = [pa.int64()] * 3 + [pa.float64()] * 2
         columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)]
