@@ -31,13 +31,13 @@ def test_restart_neither_loses_nor_double_counts(spark):
     store = work_dir(spark, "test_stream")
     _deliver(first, inbox, "part-1")
     stream.run_until_caught_up(spark, stream.read_export_stream(spark, f"{inbox}/*"), accounts, store)
-    after_first = stream.current_rows(stream.change_log(spark, store))
+    after_first = stream.current_rows(stream.received_rows(spark, store))
     expected_first = export.current(export.ingest(first, accounts))
     assert_same_rows(after_first.toPandas(), expected_first.toPandas(), label="first delivery")
 
     _deliver(second, inbox, "part-2")
     stream.run_until_caught_up(spark, stream.read_export_stream(spark, f"{inbox}/*"), accounts, store)
-    changes = stream.change_log(spark, store)
+    changes = stream.received_rows(spark, store)
     expected = export.current(export.ingest(rows, accounts))
     assert_same_rows(stream.current_rows(changes).toPandas(), expected.toPandas(), label="resumed")
 
@@ -67,19 +67,19 @@ def test_compaction_keeps_the_fold_and_later_batches_add_to_it(spark):
     store = work_dir(spark, "test_stream")
     _deliver(first, inbox, "part-1")
     stream.run_until_caught_up(spark, stream.read_export_stream(spark, f"{inbox}/*"), accounts, store)
-    before = stream.current_rows(stream.change_log(spark, store)).toPandas()
+    before = stream.current_rows(stream.received_rows(spark, store)).toPandas()
     stream.compact(spark, store)
-    after = stream.current_rows(stream.change_log(spark, store)).toPandas()
+    after = stream.current_rows(stream.received_rows(spark, store)).toPandas()
     assert_same_rows(after, before, label="compacted")
 
     _deliver(second, inbox, "part-2")
     stream.run_until_caught_up(spark, stream.read_export_stream(spark, f"{inbox}/*"), accounts, store)
     expected = export.current(export.ingest(rows, accounts))
-    changes = stream.change_log(spark, store)
+    changes = stream.received_rows(spark, store)
     assert_same_rows(stream.current_rows(changes).toPandas(), expected.toPandas(), label="after compaction")
     stream.compact(spark, store)
     assert_same_rows(
-        stream.current_rows(stream.change_log(spark, store)).toPandas(),
+        stream.current_rows(stream.received_rows(spark, store)).toPandas(),
         expected.toPandas(),
         label="compacted twice",
     )

@@ -48,8 +48,8 @@ def thousands(c: Column | str, places: int = 1) -> Column:
     )
 
 
-def change(c: Column | str, places: int = 2) -> Column:
-    """A relative change as words: ``up 25.00%``, ``down 3.10%``, ``flat`` or ``n/a``."""
+def change(c: Column | str, places: int = 1) -> Column:
+    """A relative change as words: ``up 25.0%``, ``down 3.1%``, ``flat`` or ``n/a``."""
     value = _col(c)
     size = percent(F.abs(value), places)
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from uapace.operators import calendar, curve, digest, export, kpis, plan, split, weekly
 from uapace.plans.inputs import inputs_for
-from uapace.session import work_dir
+from uapace.session import lasting_dir
 from uapace.sinks.export_store import ExportStore
 from uapace.streaming import current as stream
 
@@ -38,13 +38,14 @@ def export_current(spark: SparkSession, input_dir: str) -> DataFrame:
 def export_incremental_merge(spark: SparkSession, input_dir: str) -> DataFrame:
     """Apply every delivered batch in arrival order to a persistent current export.
 
-    The store lives in a fresh folder under the shared checkpoint folder; its table after
-    all batches equals the current export of all batches.
+    The store has one lasting folder for each input folder, so a later run, also of another
+    application, applies only what has been delivered since. Its table equals the current
+    export of all batches.
     """
     i = inputs_for(spark, input_dir)
-    store = ExportStore(spark, work_dir(spark, "export_store"))
-    store.apply(i.batches, i.export, i.accounts)
-    store.compact()
+    store = ExportStore(spark, lasting_dir(spark, input_dir, "export_store"))
+    if store.apply(i.batches, i.export, i.accounts):
+        store.compact()
     return store.table()
 
 
@@ -366,41 +367,27 @@ def month_summary_two_month(spark: SparkSession, input_dir: str) -> DataFrame:
 def export_stream_current(spark: SparkSession, input_dir: str) -> DataFrame:
     """The current export as the stream keeps it, once every delivered row has arrived."""
     i = inputs_for(spark, input_dir)
-    return stream.current_rows(stream.change_log(spark, i.stream_store))
+    return stream.current_rows(stream.received_rows(spark, i.stream_store))
 
 
 def stream_daily_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Daily totals per account kept by the stream."""
     i = inputs_for(spark, input_dir)
-    return stream.daily_totals(stream.change_log(spark, i.stream_store))
+    return stream.daily_totals(stream.received_rows(spark, i.stream_store))
 
 
 def stream_mtd_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Month-to-date totals per account kept by the stream."""
     i = inputs_for(spark, input_dir)
-    return stream.mtd_totals(stream.change_log(spark, i.stream_store))
+    return stream.mtd_totals(stream.received_rows(spark, i.stream_store))
 
 
 # ---------------------------------------------------------------- digest
-def _kpi_row(spark: SparkSession, input_dir: str) -> DataFrame:
-    i = inputs_for(spark, input_dir)
-    return digest.kpi_row(
-        i.calendar,
-        i.pacing,
-        i.revenue_vs_target,
-        i.mtd_totals,
-        kpis.mtd_roi(i.mtd_totals),
-        kpis.attainment(i.as_of, i.mtd_totals, i.target_totals),
-        kpis.yesterday_kpis(i.summary, i.as_of),
-        kpis.volume_mix(i.summary, i.as_of),
-    )
-
-
 def format_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
     """The digest's KPIs as display strings, one row per account."""
-    return digest.format_kpis(_kpi_row(spark, input_dir))
+    return digest.format_kpis(inputs_for(spark, input_dir).kpi_row)
 
 
 def daily_digest(spark: SparkSession, input_dir: str) -> DataFrame:
     """One summary text per account."""
-    return digest.daily_digest(digest.format_kpis(_kpi_row(spark, input_dir)))
+    return digest.daily_digest(digest.format_kpis(inputs_for(spark, input_dir).kpi_row))

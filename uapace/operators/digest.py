@@ -6,6 +6,8 @@ column expressions, one row per account, without collecting anything.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ def kpi_row(
     attainment: DataFrame,
     yesterday: DataFrame,
     mix: DataFrame,
+    accounts: DataFrame,
 ) -> DataFrame:
     """Every number the digest shows, one row per account with an as_of."""
     month = (
@@ -40,76 +43,52 @@ def kpi_row(
         .join(attainment.drop("as_of"), "account_id", "left")
         .join(yesterday.drop("as_of", "num_dev_core"), "account_id", "left")
         .join(mix.drop("num_dev_all", "num_dev_or", "num_dev_bu"), "account_id", "left")
+        .join(accounts.select("account_id", "currency"), "account_id", "left")
     )
 
 
+PERCENTAGES = [
+    "time_progress", "plan_ROI_complete", "plan_price_complete", "plan_spend_complete",
+    "month_amount_complete", "cumulate_all_ROI", "ROI_complete", "cumulate_ad_ROI", "ad_ROI_complete",
+    "price_complete", "or_price_complete", "ad_price_complete", "spend_complete",
+    "or_share", "bu_share", "core_share",
+]
+AMOUNTS = [
+    "month_price", "cumulate_all_price", "cumulate_or_price", "cumulate_ad_price", "cumulate_spend",
+    "price_all", "price_or", "price_ad", "spend_all",
+]
+VOLUMES = ["num_dev_all", "num_dev_or", "num_dev_bu", "num_dev_core", "num_dev_or_core", "num_dev_ad_core"]
+
+
 def format_kpis(kpis: DataFrame) -> DataFrame:
-    """Display strings of the digest's KPIs: percentages, scaled money, volumes, changes."""
+    """Display strings of all KPIs, each kind of value in one format throughout."""
     return kpis.select(
         "account_id",
         "as_of",
-        percent("time_progress").alias("time_progress"),
-        percent("plan_ROI_complete").alias("plan_ROI_complete"),
-        percent("plan_price_complete").alias("plan_price_complete"),
-        percent("plan_spend_complete").alias("plan_spend_complete"),
-        money("month_price").alias("month_price"),
-        percent("month_amount_complete").alias("month_amount_complete"),
-        percent("cumulate_all_ROI", 2).alias("cumulate_all_ROI"),
-        percent("ROI_complete").alias("ROI_complete"),
-        percent("cumulate_ad_ROI", 2).alias("cumulate_ad_ROI"),
-        percent("ad_ROI_complete").alias("ad_ROI_complete"),
-        money("cumulate_all_price").alias("cumulate_all_price"),
-        percent("price_complete").alias("price_complete"),
-        money("cumulate_or_price").alias("cumulate_or_price"),
-        percent("or_price_complete").alias("or_price_complete"),
-        money("cumulate_ad_price").alias("cumulate_ad_price"),
-        percent("ad_price_complete").alias("ad_price_complete"),
-        money("cumulate_spend").alias("cumulate_spend"),
-        percent("spend_complete").alias("spend_complete"),
-        money("price_all", 1).alias("price_all"),
-        money("price_or", 1).alias("price_or"),
-        money("price_ad", 1).alias("price_ad"),
-        thousands("spend_all", 2).alias("spend_all"),
+        F.coalesce("currency", F.lit("")).alias("currency"),
+        *[percent(c).alias(c) for c in PERCENTAGES],
+        *[money(c).alias(c) for c in AMOUNTS],
+        *[thousands(c).alias(c) for c in VOLUMES],
         change("spend_all_pct").alias("spend_all_change"),
-        thousands("num_dev_all").alias("num_dev_all"),
-        thousands("num_dev_or").alias("num_dev_or"),
-        percent("or_share", 2).alias("or_share"),
-        thousands("num_dev_bu", 2).alias("num_dev_bu"),
-        percent("bu_share", 2).alias("bu_share"),
-        thousands("num_dev_core").alias("num_dev_core"),
-        percent("core_share", 2).alias("core_share"),
-        thousands("num_dev_or_core").alias("num_dev_or_core"),
-        thousands("num_dev_ad_core").alias("num_dev_ad_core"),
     )
 
 
-def daily_digest(formatted: DataFrame) -> DataFrame:
-    """One text per account: pacing, attainment, the as_of day and its volume mix."""
-    c = F.col
+# A block for each subject: its state this month, then the latest day.
+DIGEST = """\
+{as_of} | {time_progress} of the month gone | amounts in {currency}
+REVENUE  month {cumulate_all_price} ({price_complete} of plan), pace {plan_price_complete}; day {price_all}
+  paid     month {cumulate_ad_price} ({ad_price_complete}); day {price_ad}
+  organic  month {cumulate_or_price} ({or_price_complete}); day {price_or}
+  gross    month {month_price} ({month_amount_complete} of target)
+SPEND    month {cumulate_spend} ({spend_complete} of plan), pace {plan_spend_complete}; day {spend_all}, {spend_all_change}
+RETURN   all {cumulate_all_ROI} ({ROI_complete} of plan), paid {cumulate_ad_ROI} ({ad_ROI_complete}), pace {plan_ROI_complete}
+DEVICES  day {num_dev_all}: {or_share} organic, {bu_share} partner, {core_share} core region"""
 
-    def line(*parts) -> F.Column:
-        return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
 
-    text = F.concat_ws(
-        "\n",
-        line("As of ", F.date_format("as_of", "yyyy-MM-dd"), ", ", c("time_progress"),
-             " of the month has passed; plan pacing: ROI ", c("plan_ROI_complete"),
-             ", revenue ", c("plan_price_complete"), ", spend ", c("plan_spend_complete"), "."),
-        line("Gross revenue this month $", c("month_price"), ", ",
-             c("month_amount_complete"), " of target."),
-        line("ROI to date ", c("cumulate_all_ROI"), " (", c("ROI_complete"),
-             " of target); paid ROI ", c("cumulate_ad_ROI"), " (", c("ad_ROI_complete"), ")."),
-        line("Revenue to date $", c("cumulate_all_price"), " (", c("price_complete"),
-             "): organic $", c("cumulate_or_price"), " (", c("or_price_complete"),
-             "), paid $", c("cumulate_ad_price"), " (", c("ad_price_complete"), ")."),
-        line("Spend to date $", c("cumulate_spend"), " (", c("spend_complete"), ")."),
-        line("Latest day revenue $", c("price_all"), ": organic $", c("price_or"),
-             ", paid $", c("price_ad"), "."),
-        line("Latest day spend $", c("spend_all"), ", ", c("spend_all_change"),
-             " on the day before."),
-        line("Latest day volume ", c("num_dev_all"), ", organic ", c("num_dev_or"), " (",
-             c("or_share"), "), partner ", c("num_dev_bu"), " (", c("bu_share"), ")."),
-        line("Core region volume ", c("num_dev_core"), " (", c("core_share"), "): organic ",
-             c("num_dev_or_core"), ", paid ", c("num_dev_ad_core"), "."),
-    )
-    return formatted.select("account_id", "as_of", text.alias("digest"))
+def daily_digest(formatted: DataFrame) -> DataFrame:
+    """One text per account: revenue, spend, return and device mix, to date and on the latest day."""
+    parts = [
+        F.lit(text) if at % 2 == 0 else F.col(text).cast("string")
+        for at, text in enumerate(re.split(r"[{}]", DIGEST))
+    ]
+    return formatted.select("account_id", "as_of", F.concat(*parts).alias("digest"))

@@ -7,7 +7,7 @@ The *current* export keeps, for every row key, only the rows of the newest batch
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uapace import labels
@@ -16,8 +16,8 @@ from uapace import labels
 ROW_KEY = ["account_id", "category", "dates", "channel_type", "channel_name", "region"]
 MEASURES = ["spending", "num_dev", "num_rech_dev", "price"]
 
-_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_WEEK_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})~([0-9]{4}-[0-9]{2}-[0-9]{2})$"
+_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_WEEK_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})~([0-9]{4}-[0-9]{2}-[0-9]{2})\z"
 
 
 def _is_day(text: Column) -> Column:
@@ -34,7 +34,7 @@ def _dates_valid(category: Column, dates: Column) -> Column:
         .when(category.isin(*labels.DAY_CATEGORIES), _is_day(dates))
         .when(
             category == "month_amount",
-            dates.rlike(r"^[0-9]+$") & days_elapsed.between(1, 31),
+            dates.rlike(r"^[0-9]+\z") & days_elapsed.between(1, 31),
         )
         .when(
             category == "weekly",
@@ -131,22 +131,12 @@ def current(valid: DataFrame) -> DataFrame:
     the key survive; distinct rows of that version are all kept. The result does not depend
     on row or batch order, and applying a batch twice changes nothing.
 
-    Plan: the distinct runs first, with map-side partial aggregation, so a key with very many
-    copies is reduced before any shuffle, and both later consumers read its one (reused)
-    shuffle, so rows are validated once. The latest version per key is a compact aggregation;
-    the semi join on (key, version) hashes that side (one row per key) instead of sorting
-    both, and adaptive execution splits a skewed key range on the probe side.
+    Plan: one shuffle on the row key. The newest version is a window maximum over it, and the
+    repeats that are left share their key, so removing them needs no further exchange.
     """
-    # a row without exported_at can never be a key's newest version; filtering it here also
-    # keeps both consumers of the distinct identical, so its shuffle is reused
-    distinct = valid.filter(F.col("exported_at").isNotNull()).dropDuplicates()
-    latest = distinct.groupBy(*ROW_KEY).agg(F.max("exported_at").alias("_latest"))
-    latest = latest.select(*[F.col(k).alias(f"_k_{k}") for k in ROW_KEY], "_latest").hint(
-        "shuffle_hash"
-    )
-    condition = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in ROW_KEY]
-    condition.append(F.col("exported_at") == F.col("_latest"))
-    return distinct.join(latest, on=condition, how="left_semi")
+    versions = Window.partitionBy(*ROW_KEY)
+    newest = valid.withColumn("_newest", F.max("exported_at").over(versions))
+    return newest.filter(F.col("exported_at") == F.col("_newest")).drop("_newest").dropDuplicates()
 
 
 def restatements(valid: DataFrame) -> DataFrame:

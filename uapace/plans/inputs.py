@@ -15,9 +15,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uapace.operators import calendar, curve, export, kpis, plan, split
-from uapace.session import materialize, work_dir
+from uapace.operators import calendar, curve, digest, export, kpis, plan, split
+from uapace.session import lasting_dir, materialize
 from uapace.sources import read_table
+from uapace.sources.schemas import SCHEMAS
+from uapace.sources.tables import table_path
 
 
 class ReportInputs:
@@ -158,13 +160,27 @@ class ReportInputs:
     def revenue_vs_target(self) -> DataFrame:
         return curve.revenue_vs_target(self.revenue_rows, self.as_of, self.revenue_targets)
 
+    @cached_property
+    def kpi_row(self) -> DataFrame:
+        return digest.kpi_row(
+            self.calendar,
+            self.pacing,
+            self.revenue_vs_target,
+            self.mtd_totals,
+            kpis.mtd_roi(self.mtd_totals),
+            kpis.attainment(self.as_of, self.mtd_totals, self.target_totals),
+            kpis.yesterday_kpis(self.summary, self.as_of),
+            kpis.volume_mix(self.summary, self.as_of),
+            self.accounts,
+        )
+
     # the streamed current export
     @cached_property
     def stream_store(self) -> str:
-        """Folder of a stream run that has consumed every export file available now."""
+        """The stream's lasting folder, once it has consumed every export file available now."""
         from uapace.streaming import current as stream
 
-        store = work_dir(self.spark, "export_stream")
+        store = lasting_dir(self.spark, self.input_dir, "export_stream")
         source = stream.read_export_stream(self.spark, f"{self.input_dir.rstrip('/')}/ua_export*.parquet")
         stream.run_until_caught_up(self.spark, source, self.accounts, store)
         return store
@@ -176,15 +192,28 @@ class ReportInputs:
 
 
 _LOCK = threading.Lock()
-_SHARED: dict[tuple[str, str], ReportInputs] = {}
+_SHARED: dict[str, tuple[tuple, ReportInputs]] = {}
+
+
+def _delivered(spark: SparkSession, input_dir: str) -> tuple:
+    """Name, size and time of every input file: differs as soon as anything new is delivered."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in SCHEMAS:
+        table = path(table_path(input_dir, name))
+        files = table.getFileSystem(conf)
+        for pattern in (table, path(table, "*")):
+            found += [(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in files.globStatus(pattern) or []]
+    return tuple(sorted(found))
 
 
 def inputs_for(spark: SparkSession, input_dir: str) -> ReportInputs:
-    """The shared inputs of ``input_dir`` in this Spark application."""
-    key = (spark.sparkContext.applicationId, input_dir.rstrip("/"))
+    """The shared inputs of ``input_dir``, built anew when files have been delivered since."""
+    state = (spark.sparkContext.applicationId, id(spark), _delivered(spark, input_dir))
     with _LOCK:
-        found = _SHARED.get(key)
-        if found is None or found.spark is not spark:
+        known, found = _SHARED.get(input_dir.rstrip("/"), (None, None))
+        if known != state:
             found = ReportInputs(spark, input_dir)
-            _SHARED[key] = found
+            _SHARED[input_dir.rstrip("/")] = state, found
         return found

@@ -60,18 +60,7 @@ def daily_report(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
         "month_curve": i.cumulative,
         "plan_vs_actual": kpis.target_vs_actual(i.this_month_plan, i.channel_region_actuals),
         "digest": digest.daily_digest(
-            digest.format_kpis(
-                digest.kpi_row(
-                    i.calendar,
-                    i.pacing,
-                    i.revenue_vs_target,
-                    i.mtd_totals,
-                    kpis.mtd_roi(i.mtd_totals),
-                    kpis.attainment(i.as_of, i.mtd_totals, i.target_totals),
-                    kpis.yesterday_kpis(i.summary, i.as_of),
-                    kpis.volume_mix(i.summary, i.as_of),
-                )
-            )
+            digest.format_kpis(i.kpi_row)
         ),
     }
 

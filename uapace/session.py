@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of this library relies on: adaptive execution re-plans joins and
@@ -38,38 +40,45 @@ def build_session(
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``, if any."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    Without that setting, a local session gets a temporary folder of its own; on a cluster it is
+    an error, since executors don't see each other's disks.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not re.match(r"local(\[|$)", spark.sparkContext.master):
+                raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+            folder = tempfile.mkdtemp(prefix="uapace-")
+        spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for ``name`` under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if root is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
-    return f"{root.rstrip('/')}/uapace/{name}/{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark).rstrip('/')}/uapace/{name}/{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, input_dir: str, name: str) -> str:
+    """The folder for ``name`` that all applications use for ``input_dir``.
+
+    Spark adds a new folder to ``spark.checkpoint.dir`` in each application; this one is beside it.
+    """
+    root = checkpoint_root(spark).rstrip("/").rpartition("/")[0]
+    return f"{root}/uapace-stores/{hashlib.sha256(input_dir.rstrip('/').encode()).hexdigest()[:16]}/{name}"
 
 
 def materialize(df: DataFrame, name: str = "table", partition_by: list[str] | None = None) -> DataFrame:
     """Compute ``df`` once for several consumers and cut its lineage.
 
-    With a shared checkpoint folder the rows are written there as a Parquet table and read
-    back: computed once (an eager ``checkpoint`` would compute the plan twice), safe against
+    The rows are written to the shared checkpoint folder as a Parquet table and read back:
+    computed once (an eager ``checkpoint`` would compute the plan twice), safe against
     lost executors, and later readers get column pruning, filter pushdown and, with
-    ``partition_by``, partition pruning. Without a shared folder the rows are persisted to
-    memory and disk and recomputed from lineage if an executor is lost.
+    ``partition_by``, partition pruning.
     """
     spark = df.sparkSession
-    if checkpoint_root(spark) is None:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = work_dir(spark, f"tables/{name}")
     writer = df.write.mode("errorifexists")
     if partition_by:

@@ -36,10 +36,13 @@ def normalize_plan_sheet(
 ) -> DataFrame:
     """Rename a sheet's headers to plan columns, cast them, and key rows by account and month.
 
-    Headers the mapping does not know are dropped; missing plan columns become NULL.
+    Headers the mapping does not know are dropped. A missing header raises here, and a value
+    that its column can't hold raises when the rows are read.
     """
+    if missing := [h for h in PLAN_HEADERS if h not in sheet.columns]:
+        raise ValueError(f"the plan sheet lacks the headers {', '.join(missing)}")
     renamed = sheet.select(
-        *[F.col(f"`{h}`").alias(c) for h, c in PLAN_HEADERS.items() if h in sheet.columns]
+        *[F.col(f"`{h}`").alias(c) for h, c in PLAN_HEADERS.items()]
     )
     columns = []
     for field in PLAN_SCHEMA.fields:
@@ -49,10 +52,12 @@ def normalize_plan_sheet(
             columns.append(F.lit(plan_month).cast(field.dataType).alias(field.name))
         elif field.name == "uploaded_at":
             columns.append(F.lit(uploaded_at).cast(field.dataType).alias(field.name))
-        elif field.name in renamed.columns:
-            columns.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
         else:
-            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
+            given = F.col(field.name)
+            value = given.try_cast(field.dataType)
+            unreadable = F.concat(F.lit(f"unreadable {field.name} in the plan sheet: "), given.cast("string"))
+            refused = F.when(given.isNotNull() & value.isNull(), F.raise_error(unreadable).cast(field.dataType))
+            columns.append(refused.otherwise(value).alias(field.name))
     return renamed.select(*columns)
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from uapace.sources.schemas import EXPORT_SCHEMA, SCHEMAS
 
@@ -19,25 +21,41 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def _read_csv(spark: SparkSession, names: Sequence[str], paths: list[str]) -> DataFrame:
+    """Files that share the header ``names``; columns of other names are left out."""
+    known = {f.name: f for f in EXPORT_SCHEMA.fields}
+    schema = StructType([known.get(n, StructField(n, StringType())) for n in names])
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("mode", "FAILFAST")
+        .option("encoding", "UTF-8")
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]")
+        .csv(paths)
+        .select(EXPORT_SCHEMA.names)
+    )
+
+
 def read_export_files(
     spark: SparkSession, paths: Sequence[str], file_format: str = "parquet"
 ) -> DataFrame:
     """Read delivered export files (CSV with a header, or Parquet) with the export schema.
 
-    A file that does not fit the schema fails the job (``FAILFAST``); a missing path raises
+    CSV columns are matched by their header, in whatever order a file has them. A file that does not fit the schema fails the job (``FAILFAST``); a missing path raises
     at planning time. Nothing is turned into an empty table.
     """
     if not paths:
         raise ValueError("no export files given")
     if file_format == "csv":
-        return (
-            spark.read.schema(EXPORT_SCHEMA)
-            .option("header", True)
-            .option("mode", "FAILFAST")
-            .option("encoding", "UTF-8")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]")
-            .csv(list(paths))
-        )
+        by_header: dict[tuple[str, ...], list[str]] = {}
+        for path in paths:
+            names = spark.read.option("header", True).option("encoding", "UTF-8").csv(path).columns
+            if missing := sorted(set(EXPORT_SCHEMA.names) - set(names)):
+                raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+            by_header.setdefault(tuple(names), []).append(path)
+        parts = [_read_csv(spark, names, files) for names, files in by_header.items()]
+        return reduce(DataFrame.unionByName, parts)
     if file_format == "parquet":
         return spark.read.schema(EXPORT_SCHEMA).parquet(*paths)
     raise ValueError(f"unsupported export file format: {file_format!r}")

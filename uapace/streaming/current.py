@@ -1,51 +1,30 @@
 """Keep the current export, daily totals and month-to-date totals up to date from a stream.
 
-Export rows arrive as an unbounded stream, in any order and possibly days late. A stateful
-Structured Streaming query keeps, for each row key, the newest version (latest
-``exported_at``) with its distinct rows; keys are grouped into hash buckets of the full row
-key, so all versions of a key meet in one state group while a busy account-day spreads
-over many. Whenever a key's version changes it emits
-*signed changes*: the rows it replaces with ``sign = -1`` and the new rows with ``sign = +1``.
-A row of an older batch arriving after a newer one changes nothing; exact repeats count once;
-there is no late-data cut-off, so no watermark drops anything.
-
-The ``foreachBatch`` sink writes each attempt of a micro-batch to its own folder under the
-batch id and never deletes anything; readers take one completed attempt per batch (a replay
-after a failure produces the same changes), so replays never double count. Progress and
-state live in the checkpoint folder, so a restarted query resumes where it stopped.
-
-Everything downstream is a fold of the change log:
-
-* current export: rows whose signs sum to 1;
-* daily totals and month-to-date totals: sums of ``sign * measure``.
-
-Invalid rows go to their own quarantine table through a second query on the same source.
+Export rows arrive as an unbounded stream, in any order and possibly days late. Valid rows are
+appended to a log, one folder per micro-batch, and every result is a fold of that log by
+:func:`uapace.operators.export.current`: the newest version of each row key wins and exact
+repeats count once. The fold depends neither on the order of arrival nor on how often a row
+arrived, so late older versions, restarts and replayed batches change nothing, and no watermark
+drops anything. ``compact`` folds the log into a snapshot, from which later readers start.
+
+Progress lives in the checkpoint folder, so a restarted query resumes where it stopped. Invalid
+rows go to their own quarantine table through a second query on the same source.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from uapace import labels
 from uapace.functions import sum_or_zero, sum_where
 from uapace.operators import export
 from uapace.sources.schemas import EXPORT_SCHEMA
-from uapace.streaming import versions
-from uapace.streaming.versions import CURRENT_COLUMNS, STATE_SCHEMA
 
-# The state function runs in Python workers that may not have this package on their path.
-cloudpickle.register_pickle_by_value(versions)
-
-CHANGE_SCHEMA = (
-    EXPORT_SCHEMA.simpleString()[len("struct<") : -1].replace(":", " ")
-    + ", day date, sign int"
-)
+LOG_SCHEMA = EXPORT_SCHEMA.simpleString()[len("struct<") : -1].replace(":", " ") + ", day date"
 MONEY_SUM = "decimal(28,2)"
 
 
@@ -57,44 +36,28 @@ def read_export_stream(spark: SparkSession, location: str, max_files: int | None
     return reader.parquet(location)
 
 
-def _signed_changes(valid: DataFrame, buckets: int) -> DataFrame:
-    bucket = F.pmod(F.xxhash64(*versions.ROW_KEY), F.lit(buckets))
-    return valid.withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(
-        versions.newest_version,
-        outputStructType=CHANGE_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
 def start(
     spark: SparkSession,
     source: DataFrame,
     accounts: DataFrame,
     store: str,
     available_now: bool = True,
-    buckets: int = 256,
 ) -> list[StreamingQuery]:
-    """Start the change-log query and the quarantine query; returns both handles.
+    """Start the log query and the quarantine query; returns both handles.
 
-    ``store`` holds ``changes/`` (the change log), ``quarantine/`` and the two queries'
-    checkpoints. Restarting with the same ``store`` resumes from the last committed batch
-    (keep ``buckets`` unchanged across restarts: it partitions the stored state).
+    ``store`` holds ``log/``, ``quarantine/`` and the two queries' checkpoints. Restarting
+    with the same ``store`` resumes from the last committed batch.
     """
     flagged = export.flag_rows(source, accounts)
     valid = flagged.filter(F.col("reason").isNull()).drop("reason").withColumn("day", export.day_column())
-    changes_dir = f"{store}/changes"
 
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{changes_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.parquet(f"{store}/log/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    changes = (
-        _signed_changes(valid, buckets)
-        .writeStream.outputMode("update")
-        .foreachBatch(write_changes)
-        .option("checkpointLocation", f"{store}/_checkpoints/changes")
+    log = (
+        valid.writeStream.foreachBatch(append)
+        .option("checkpointLocation", f"{store}/_checkpoints/log")
         .trigger(**trigger)
         .start()
     )
@@ -106,14 +69,14 @@ def start(
         .trigger(**trigger)
         .start()
     )
-    return [changes, quarantine]
+    return [log, quarantine]
 
 
 def run_until_caught_up(
-    spark: SparkSession, source: DataFrame, accounts: DataFrame, store: str, buckets: int = 256
+    spark: SparkSession, source: DataFrame, accounts: DataFrame, store: str
 ) -> None:
     """Process every row available now, then stop (a scheduled incremental run)."""
-    for query in start(spark, source, accounts, store, available_now=True, buckets=buckets):
+    for query in start(spark, source, accounts, store, available_now=True):
         query.awaitTermination()
 
 
@@ -133,12 +96,12 @@ def _latest_compaction(spark: SparkSession, store: str) -> tuple[int, str] | Non
     return int(record["through_batch"]), record["snapshot"]
 
 
-def change_log(spark: SparkSession, store: str, upto: int | None = None) -> DataFrame:
-    """The signed changes so far: the newest compaction's snapshot (as ``+1`` rows) and one
-    completed attempt of every micro-batch after it (up to batch ``upto`` when given)."""
+def received_rows(spark: SparkSession, store: str, upto: int | None = None) -> DataFrame:
+    """Valid rows so far: the newest compaction's snapshot and one completed attempt of every
+    micro-batch after it (up to batch ``upto`` when given)."""
     compaction = _latest_compaction(spark, store)
     through = compaction[0] if compaction else -1
-    pattern, fs = _file_system(spark, f"{store}/changes/batch_id=*/attempt=*/_SUCCESS")
+    pattern, fs = _file_system(spark, f"{store}/log/batch_id=*/attempt=*/_SUCCESS")
     chosen: dict[int, str] = {}
     for status in fs.globStatus(pattern) or []:
         attempt = status.getPath().getParent()
@@ -150,12 +113,11 @@ def change_log(spark: SparkSession, store: str, upto: int | None = None) -> Data
             chosen[batch] = path
     parts = []
     if compaction:
-        snapshot = spark.read.schema(CHANGE_SCHEMA.rsplit(", sign", 1)[0]).parquet(compaction[1])
-        parts.append(snapshot.withColumn("sign", F.lit(1)))
+        parts.append(spark.read.schema(LOG_SCHEMA).parquet(compaction[1]))
     if chosen:
-        parts.append(spark.read.schema(CHANGE_SCHEMA).parquet(*[chosen[b] for b in sorted(chosen)]))
+        parts.append(spark.read.schema(LOG_SCHEMA).parquet(*[chosen[b] for b in sorted(chosen)]))
     if not parts:
-        return spark.createDataFrame([], CHANGE_SCHEMA)
+        return spark.createDataFrame([], LOG_SCHEMA)
     log = parts[0]
     for part in parts[1:]:
         log = log.unionByName(part)
@@ -163,12 +125,12 @@ def change_log(spark: SparkSession, store: str, upto: int | None = None) -> Data
 
 
 def compact(spark: SparkSession, store: str) -> None:
-    """Fold the change log into a snapshot of the current rows and record it atomically.
+    """Fold the log into a snapshot of the current rows and record it atomically.
 
     Later readers start from the snapshot and read only the micro-batches after it. Nothing
     is deleted: older batches stay until their owner removes them.
     """
-    pattern, fs = _file_system(spark, f"{store}/changes/batch_id=*/attempt=*/_SUCCESS")
+    pattern, fs = _file_system(spark, f"{store}/log/batch_id=*/attempt=*/_SUCCESS")
     batches = [
         int(s.getPath().getParent().getParent().getName().split("=", 1)[1])
         for s in (fs.globStatus(pattern) or [])
@@ -177,7 +139,7 @@ def compact(spark: SparkSession, store: str) -> None:
         return
     through = max(batches)
     snapshot = f"{store}/snapshots/{uuid.uuid4().hex}"
-    current_rows(change_log(spark, store, upto=through)).write.parquet(snapshot)
+    current_rows(received_rows(spark, store, upto=through)).write.parquet(snapshot)
     marker_dir = f"{store}/compactions"
     temp = f"{marker_dir}/.{uuid.uuid4().hex}.tmp"
     final = f"{marker_dir}/{through:012d}-{uuid.uuid4().hex[:8]}.json"
@@ -193,41 +155,31 @@ def compact(spark: SparkSession, store: str) -> None:
         raise RuntimeError(f"could not record compaction {final}")
 
 
-def current_rows(changes: DataFrame) -> DataFrame:
-    """The current export: rows whose signed changes sum to 1."""
-    return (
-        changes.groupBy(*CURRENT_COLUMNS)
-        .agg(F.sum("sign").alias("_n"))
-        .filter(F.col("_n") > 0)
-        .select(*CURRENT_COLUMNS)
-    )
+def current_rows(log: DataFrame) -> DataFrame:
+    """The current export of all logged rows."""
+    return export.current(log)
 
 
-def daily_totals(changes: DataFrame) -> DataFrame:
+def daily_totals(log: DataFrame) -> DataFrame:
     """Spend, volume and revenue per account and day of the current export."""
-    daily = changes.filter(F.col("category") == "daily")
-    signed = {m: F.col("sign") * F.col(m) for m in ["spending", "num_dev", "price"]}
+    daily = export.current(log.filter(F.col("category") == "daily"))
     return daily.groupBy("account_id", F.col("day").alias("dates")).agg(
-        sum_or_zero(signed["spending"]).cast(MONEY_SUM).alias("spending"),
-        sum_or_zero(signed["num_dev"]).cast("long").alias("num_dev"),
-        sum_or_zero(signed["price"]).cast(MONEY_SUM).alias("price"),
+        sum_or_zero("spending").cast(MONEY_SUM).alias("spending"),
+        sum_or_zero("num_dev").cast("long").alias("num_dev"),
+        sum_or_zero("price").cast(MONEY_SUM).alias("price"),
     )
 
 
-def mtd_totals(changes: DataFrame) -> DataFrame:
-    """Month-to-date totals per account as of its latest daily day in the current export.
-
-    Row keys never disappear (a newer version always has rows), so the latest day present
-    in the change log is the latest day of the current export.
-    """
-    daily = changes.filter(F.col("category") == "daily")
+def mtd_totals(log: DataFrame) -> DataFrame:
+    """Month-to-date totals per account as of its latest daily day in the current export."""
+    daily = export.current(log.filter(F.col("category") == "daily"))
     paid = F.col("channel_type") == labels.PAID
     organic = F.col("channel_type") == labels.ORGANIC
     per_day = daily.groupBy("account_id", "day").agg(
-        sum_or_zero(F.col("sign") * F.col("price")).alias("price_all"),
-        sum_where(paid, F.col("sign") * F.col("price")).alias("price_ad"),
-        sum_where(organic, F.col("sign") * F.col("price")).alias("price_or"),
-        sum_where(paid, F.col("sign") * F.col("spending")).alias("spend_ad"),
+        sum_or_zero("price").alias("price_all"),
+        sum_where(paid, F.col("price")).alias("price_ad"),
+        sum_where(organic, F.col("price")).alias("price_or"),
+        sum_where(paid, F.col("spending")).alias("spend_ad"),
     )
     as_of = per_day.groupBy("account_id").agg(F.max("day").alias("as_of"))
     return (
