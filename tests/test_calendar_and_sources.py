@@ -14,18 +14,18 @@ D = dt.date
 
 
 @pytest.mark.parametrize(
-    "report_day, week0_start, week0_plan",
+    "as_of_day, week0_start, week0_plan",
     [
         (D(2021, 4, 3), D(2021, 3, 28), D(2021, 3, 1)),  # Saturday: four of its days are in March
-        (D(2021, 4, 4), D(2021, 3, 28), D(2021, 3, 1)),  # Sunday reports the week just ended
+        (D(2021, 4, 4), D(2021, 3, 28), D(2021, 3, 1)),  # Sunday editions the week just ended
         (D(2021, 4, 10), D(2021, 4, 4), D(2021, 4, 1)),  # the first week wholly in April
         (D(2021, 3, 6), D(2021, 2, 28), D(2021, 3, 1)),  # only one day is in February
         (D(2028, 2, 29), D(2028, 2, 27), D(2028, 2, 1)),  # a leap day (Tuesday): the current week
         (D(2028, 1, 1), D(2027, 12, 26), D(2027, 12, 1)),  # new year: December's plan
     ],
 )
-def test_week_zero_and_its_plan_month(spark, report_day, week0_start, week0_plan):
-    as_of = spark.createDataFrame([(1, report_day, report_day)], "account_id long, as_of date, period_as_of date")
+def test_week_zero_and_its_plan_month(spark, as_of_day, week0_start, week0_plan):
+    as_of = spark.createDataFrame([(1, as_of_day, as_of_day)], "account_id long, as_of date, period_as_of date")
     weeks = calendar.trailing_weeks(as_of)
     rows = {r.week_index: r for r in weeks.collect()}
     assert sorted(rows) == [0, 1, 2, 3, 4]
@@ -37,7 +37,7 @@ def test_week_zero_and_its_plan_month(spark, report_day, week0_start, week0_plan
                                        "week_ndev double, week_or_ndev double, week_ad_price double")
     targets = {r.week_index: r for r in weekly.weekly_targets(weeks, as_of, totals).collect()}
     assert targets[0].plan_month == week0_plan
-    month = report_day.replace(day=1)
+    month = as_of_day.replace(day=1)
     previous = (month - dt.timedelta(days=1)).replace(day=1)
     assert {r.plan_month for r in targets.values()} <= {month, previous}
 
@@ -46,7 +46,7 @@ def test_forecast_days_stop_at_month_end(spark):
     as_of = spark.createDataFrame(
         [(1, D(2028, 2, 27)), (2, D(2028, 2, 29)), (3, D(2027, 12, 31))], "account_id long, as_of date"
     )
-    days = calendar.forecast_dates(calendar.report_calendar(as_of)).groupBy("account_id").agg(
+    days = calendar.forecast_dates(calendar.month_calendar(as_of)).groupBy("account_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("dates").alias("last")
     )
     got = {r.account_id: (r.n, r.last) for r in days.collect()}

@@ -1,4 +1,4 @@
-"""Every deterministic report table equals its independent DuckDB formulation."""
+"""Every deterministic result table equals its independent DuckDB formulation."""
 
 from __future__ import annotations
 

@@ -1,5 +1,5 @@
 """Laws that hold whatever the data: independence of accounts, splits that add up, pacing,
-forecast shape, backtest accuracy on series with a known answer, and report republishing."""
+forecast shape, backtest accuracy on series with a known answer, and edition republishing."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from tests.conftest import data_dir
 from tests.frames import assert_same_rows
 from uapace import jobs
 from uapace.operators import kpis
-from uapace.sinks.report_tables import publish, read_report_table
+from uapace.sinks.edition_tables import publish, read_edition_table
 from uapace.sources import read_table
 
 TABLES = ["ua_export", "ua_accounts", "month_plan", "export_batches"]
@@ -113,11 +113,11 @@ def test_backtest_of_a_repeating_cycle_is_exact(spark, tmp_path_factory):
 
 def test_republishing_a_day_keeps_one_copy(spark, tmp_path_factory):
     base = data_dir("sf0.001")
-    out = str(tmp_path_factory.mktemp("reports"))
+    out = str(tmp_path_factory.mktemp("editions"))
     publish(spark, base, "daily", out)
-    first = read_report_table(spark, out, "month_curve").count()
+    first = read_edition_table(spark, out, "month_curve").count()
     publish(spark, base, "daily", out)
-    again = read_report_table(spark, out, "month_curve")
+    again = read_edition_table(spark, out, "month_curve")
     assert again.count() == first
     assert again.select("run").distinct().count() == 1
     assert spark.read.parquet(os.path.join(out, "month_curve")).count() == 2 * first

@@ -1,4 +1,4 @@
-"""uapace: user-acquisition performance reporting on Spark.
+"""uapace: user-acquisition performance analysis on Spark.
 
 From exports of advertising spend, acquired devices and revenue, and from monthly plan
 sheets, uapace computes month-to-date ROI and attainment against plan, day-over-day

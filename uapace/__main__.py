@@ -1,12 +1,12 @@
-"""Command line: build and publish a report for every account of an input folder.
+"""Command line: build and publish a edition for every account of an input folder.
 
-    python -m uapace daily   --input /data/ua --out /reports
-    python -m uapace weekly  --input /data/ua --out /reports
-    python -m uapace monthly --input /data/ua --out /reports
-    python -m uapace table attainment --input /data/ua --out /reports/attainment
+    python -m uapace daily   --input /data/ua --out /editions
+    python -m uapace weekly  --input /data/ua --out /editions
+    python -m uapace monthly --input /data/ua --out /editions
+    python -m uapace table attainment --input /data/ua --out /editions/attainment
 
-A single table goes to a new folder (an existing one is an error); reports are appended as
-a new run per period and read back with ``uapace.sinks.report_tables.read_report_table``.
+A single table goes to a new folder (an existing one is an error); editions
+are appended as a new run and read back with ``uapace.sinks.published.read``.
 
 The input folder holds ``ua_export``, ``ua_accounts``, ``month_plan`` and ``export_batches``
 as Parquet. Use ``spark-submit`` with your cluster's settings; ``spark.checkpoint.dir`` must
@@ -18,8 +18,8 @@ from __future__ import annotations
 import argparse
 
 from uapace import jobs
+from uapace.plans.editions import publish_edition
 from uapace.session import build_session
-from uapace.sinks.report_tables import publish
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -37,8 +37,7 @@ def main(argv: list[str] | None = None) -> None:
             parser.error(f"unknown table {args.name!r}")
         job(spark, args.input).write.mode("errorifexists").parquet(args.out)
         return
-    for path in publish(spark, args.input, args.kind, args.out):
-        print(path)
+    publish_edition(spark, args.input, args.kind, args.out).groupBy("table_name").sum("n_rows").show()
 
 
 if __name__ == "__main__":

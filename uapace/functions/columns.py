@@ -1,4 +1,4 @@
-"""Null-aware arithmetic used throughout the reports."""
+"""Null-aware arithmetic used throughout the editions."""
 
 from __future__ import annotations
 

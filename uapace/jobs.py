@@ -1,4 +1,4 @@
-"""One function per report table: ``fn(spark, input_dir) -> DataFrame``.
+"""One function per result table: ``fn(spark, input_dir) -> DataFrame``.
 
 ``input_dir`` holds the stored tables (``ua_export``, ``ua_accounts``, ``month_plan``,
 ``export_batches``). Every function reads those tables, or data Spark derives from them, and
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from uapace.operators import calendar, curve, digest, export, kpis, plan, split, weekly
+from uapace.plans import editions
 from uapace.plans.inputs import inputs_for
 from uapace.session import lasting_dir
 from uapace.sinks.export_store import ExportStore
@@ -103,12 +104,12 @@ def series_date_spine(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- calendar
 def as_of_date(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report day per account."""
+    """As-of day per account."""
     return inputs_for(spark, input_dir).as_of
 
 
 def previous_month(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Bounds and length of the month before the report month."""
+    """Bounds and length of the month before the as-of month."""
     return calendar.previous_month(inputs_for(spark, input_dir).as_of)
 
 
@@ -118,7 +119,7 @@ def forecast_dates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def trailing_weeks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The five Sunday-to-Saturday weeks of the weekly report."""
+    """The five Sunday-to-Saturday weeks of the weekly edition."""
     return calendar.trailing_weeks(inputs_for(spark, input_dir).as_of)
 
 
@@ -139,7 +140,7 @@ def plan_sentinel_check(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def target_totals(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Monthly plan totals and target ROIs for the report month."""
+    """Monthly plan totals and target ROIs for the as-of month."""
     return inputs_for(spark, input_dir).target_totals
 
 
@@ -176,7 +177,7 @@ def channel_region_actuals(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def target_vs_actual(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each plan row of the report month beside its month-to-date actuals."""
+    """Each plan row of the as-of month beside its month-to-date actuals."""
     i = inputs_for(spark, input_dir)
     return kpis.target_vs_actual(i.this_month_plan, i.channel_region_actuals)
 
@@ -250,7 +251,7 @@ def yesterday_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- weekly and period views
 def weekly_targets(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Targets of the five report weeks."""
+    """Targets of the five edition weeks."""
     i = inputs_for(spark, input_dir)
     return weekly.weekly_targets(
         calendar.trailing_weeks(i.as_of), i.as_of, plan.weekly_plan_totals(i.channels)
@@ -258,7 +259,7 @@ def weekly_targets(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def weekly_attainment(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Actuals of each report week against its weekly targets."""
+    """Actuals of each edition week against its weekly targets."""
     i = inputs_for(spark, input_dir)
     targets = weekly.weekly_targets(
         calendar.trailing_weeks(i.as_of), i.as_of, plan.weekly_plan_totals(i.channels)
@@ -352,13 +353,13 @@ def revenue_vs_target(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def month_summary_daily(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The daily report's month summary row."""
+    """The daily edition's month summary row."""
     i = inputs_for(spark, input_dir)
     return curve.month_summary_daily(i.calendar, i.revenue_rows, i.revenue_targets, i.pacing)
 
 
 def month_summary_two_month(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The weekly and monthly reports' two-month summary."""
+    """The weekly and monthly editions' two-month summary."""
     i = inputs_for(spark, input_dir)
     return curve.month_summary_two_month(i.revenue_vs_target, i.pacing)
 
@@ -391,3 +392,43 @@ def format_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
 def daily_digest(spark: SparkSession, input_dir: str) -> DataFrame:
     """One summary text per account."""
     return digest.daily_digest(digest.format_kpis(inputs_for(spark, input_dir).kpi_row))
+
+
+# ---------------------------------------------------------------- editions
+def daily_tables(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publish the daily edition and list the rows stored by account and table."""
+    return editions.publish_edition(spark, input_dir, "daily")
+
+
+def weekly_tables(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publish the weekly edition and list the rows stored by account and table."""
+    return editions.publish_edition(spark, input_dir, "weekly")
+
+
+def monthly_tables(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publish the monthly edition and list the rows stored by account and table."""
+    return editions.publish_edition(spark, input_dir, "monthly")
+
+
+def weekly_period(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The label under which each account's weekly edition is filed."""
+    return editions.weekly_period(inputs_for(spark, input_dir).as_of)
+
+
+def period_actuals_curve(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Month curve of accounts without a forecast, from their ``this_month`` rows."""
+    i = inputs_for(spark, input_dir)
+    return curve.period_actuals_curve(i.current, i.as_of, i.mode)
+
+
+def cohort_revenue_projection(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each weekly cohort's projected revenue and ROI after five weeks."""
+    return weekly.cohort_revenue_projection(split.weekly_rows(inputs_for(spark, input_dir).current))
+
+
+def source_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The month to date in the export's three versions of it, and their gap."""
+    i = inputs_for(spark, input_dir)
+    return weekly.source_reconciliation(
+        split.same_period_rows(i.current), split.period_daily_rows(i.current), i.facts, i.as_of
+    )

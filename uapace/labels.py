@@ -40,6 +40,6 @@ DAY_CATEGORIES = ("daily", "this_month", "last_month", "last_year_month", "price
 # period labels of the same-period and month-comparison rows
 PERIOD_LABELS = ("this_month", "last_month", "last_year_month")
 
-# names of the five trailing weeks of a weekly report, newest first:
+# names of the five trailing weeks of a weekly edition, newest first:
 # this week, one week ago, two weeks ago, three weeks ago, four weeks ago
 WEEK_LABELS = ("本周", "前一周", "前两周", "前三周", "前四周")

@@ -1 +1 @@
-"""DataFrame operators of the reports: pure functions from DataFrames to a DataFrame."""
+"""DataFrame operators of the editions: pure functions from DataFrames to a DataFrame."""

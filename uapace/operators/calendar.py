@@ -1,7 +1,7 @@
-"""Per-account report dates: ``as_of``, month bounds, forecast days and trailing weeks.
+"""Per-account edition dates: ``as_of``, month bounds, forecast days and trailing weeks.
 
-The report day comes from the data (the latest day present), never from the wall clock, so
-accounts with different latest days are reported side by side in one job.
+The as-of day comes from the data (the latest day present), never from the wall clock, so
+accounts with different latest days are given side by side in one job.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def as_of_date(current: DataFrame) -> DataFrame:
     )
 
 
-def report_calendar(as_of: DataFrame, day_column: str = "as_of") -> DataFrame:
+def month_calendar(as_of: DataFrame, day_column: str = "as_of") -> DataFrame:
     """Month bounds, days in month, days left and elapsed share of the month per account."""
     day = F.col(day_column)
     return as_of.select(
@@ -68,11 +68,10 @@ def forecast_dates(calendar: DataFrame) -> DataFrame:
 
 
 def trailing_weeks(as_of: DataFrame, day_column: str = "period_as_of") -> DataFrame:
-    """The five Sunday-to-Saturday weeks a weekly report covers, newest first.
+    """The five Sunday-to-Saturday weeks a weekly edition covers, newest first.
 
-    With ``wd`` the weekday of the report day (Monday 0 .. Sunday 6), week ``n`` starts
-    ``1 + 7n + wd`` days before it: a Saturday report's week 0 ends that day, a Sunday
-    report's week 0 is the week that ended the day before.
+    With ``wd`` the weekday of the as-of day (Monday 0 .. Sunday 6), week ``n`` starts
+    ``1 + 7n + wd`` days before it: a Saturday's week 0 ends that day, a Sunday's week 0 is the week that ended the day before.
     """
     day = F.col(day_column)
     names = F.array(*[F.lit(name) for name in labels.WEEK_LABELS])

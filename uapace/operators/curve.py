@@ -159,6 +159,28 @@ def actuals_curve(current: DataFrame, as_of: DataFrame, mode: DataFrame) -> Data
     )
 
 
+def period_actuals_curve(current: DataFrame, as_of: DataFrame, mode: DataFrame) -> DataFrame:
+    """Month curve of accounts without a forecast, with running totals, from ``this_month`` rows.
+
+    Days without any paid row are left out. The month is that of ``period_as_of``.
+    """
+    paid, organic = F.col("channel_type") == labels.PAID, F.col("channel_type") == labels.ORGANIC
+    accounts = as_of.join(mode.filter(~F.col("forecast_mode")), "account_id", "left_semi")
+    days = (
+        current.filter(F.col("category") == "this_month")
+        .join(accounts.select("account_id", F.trunc("period_as_of", "month").alias("_month")), "account_id")
+        .filter(F.trunc("day", "month") == F.col("_month"))
+        .groupBy("account_id", F.col("day").alias("dates"))
+        .agg(
+            F.max(paid).alias("_has_paid"),
+            F.sum(F.when(paid, F.col("spending"))).cast("double").alias("pred_spend"),
+            F.sum(F.when(paid, F.col("price"))).cast("double").alias("ad_pred_price"),
+            F.sum(F.when(organic, F.col("price"))).cast("double").alias("or_pred_price"),
+        )
+    )
+    return cumulative_curve(total_revenue(days.filter("_has_paid")))
+
+
 def total_revenue(curve: DataFrame) -> DataFrame:
     """Adds ``pred_price`` = paid + organic revenue (NULL when either is NULL)."""
     return curve.withColumn("pred_price", F.col("ad_pred_price") + F.col("or_pred_price"))
@@ -243,11 +265,11 @@ def revenue_vs_target(revenue_rows: DataFrame, as_of: DataFrame, targets: DataFr
 def month_summary_daily(
     calendar: DataFrame, revenue_rows: DataFrame, targets: DataFrame, pacing: DataFrame
 ) -> DataFrame:
-    """The daily report's month summary row per account.
+    """The daily edition's month summary row per account.
 
     Gross revenue to date, payers and elapsed days come from the account's ``this_month``
     revenue row (one output row per such row, NULLs when there is none); the target is the
-    plan's revenue target of the report month; pacing comes from the month curve.
+    plan's revenue target of the as-of month; pacing comes from the month curve.
     """
     this_month = (
         revenue_rows.filter(F.col("month_category") == "this_month")
@@ -283,7 +305,7 @@ def month_summary_daily(
 
 
 def month_summary_two_month(revenue: DataFrame, pacing: DataFrame) -> DataFrame:
-    """The weekly and monthly reports' summary: this and last month, pacing on this month."""
+    """The weekly and monthly editions' summary: this and last month, pacing on this month."""
     this_month = F.col("month_category") == "this_month"
     return revenue.join(pacing.drop("as_of"), "account_id", "left").select(
         "account_id",

@@ -1,7 +1,7 @@
-"""Expected-result SQL (DuckDB dialect) stating what each deterministic report table returns.
+"""Expected-result SQL (DuckDB dialect) stating what each deterministic result table returns.
 
-Each ``sql/<name>.sql`` file is the final SELECT of one report table. Files whose name starts
-with ``_`` are shared building blocks (validated rows, current rows, report days, plan rows);
+Each ``sql/<name>.sql`` file is the final SELECT of one result table. Files whose name starts
+with ``_`` are shared building blocks (validated rows, current rows, as-of days, plan rows);
 :func:`expected_sql` prepends them as common table expressions. The tables ``ua_export``,
 ``ua_accounts``, ``month_plan`` and ``export_batches`` are expected as views of those names.
 These statements exist to test the Spark jobs against an independent formulation.
@@ -42,12 +42,12 @@ def _read(stem: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the report tables that have expected-result SQL."""
+    """Names of the result tables that have expected-result SQL."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def expected_sql(name: str) -> str:
-    """The complete statement for report table ``name``."""
+    """The complete statement for result table ``name``."""
     lines = _read(name).splitlines()
     comments = [line for line in lines if line.startswith("--")]
     body = "\n".join(line for line in lines if not line.startswith("--")).strip()

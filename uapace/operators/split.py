@@ -32,7 +32,7 @@ def daily_facts(current: DataFrame) -> DataFrame:
 def weekly_rows(current: DataFrame, with_revenue: bool = True) -> DataFrame:
     """Weekly activation cohorts; ``dates`` becomes ``act_weeks`` and stays a label.
 
-    The daily report's copy (``with_revenue=False``) leaves out payers and revenue.
+    The daily edition's copy (``with_revenue=False``) leaves out payers and revenue.
     """
     measures = ["spending", "num_dev"] + (["num_rech_dev", "price"] if with_revenue else [])
     return current.filter(F.col("category") == "weekly").select(

@@ -1,4 +1,4 @@
--- Report day per account: latest daily day, and latest this_month day.
+-- As-of day per account: latest daily day, and latest this_month day.
 SELECT account_id,
        max(day) FILTER (WHERE category = 'daily') AS as_of,
        max(day) FILTER (WHERE category = 'this_month') AS period_as_of

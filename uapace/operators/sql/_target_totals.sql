@@ -1,4 +1,4 @@
--- Monthly plan totals and target ROIs of the report month.
+-- Monthly plan totals and target ROIs of the as-of month.
 SELECT account_id, month_spend_target, month_ndev_target, month_price_target,
        ad_price_target, or_price_target,
        CASE WHEN month_spend_target <> 0 THEN month_price_target::DOUBLE / month_spend_target::DOUBLE END AS month_ROI_target,

@@ -1,4 +1,4 @@
--- Each report week with the weekly plan totals of the month it takes its plan from.
+-- Each edition week with the weekly plan totals of the month it takes its plan from.
 WITH weeks AS (
   SELECT account_id, i::INTEGER AS week_index,
          ['本周', '前一周', '前两周', '前三周', '前四周'][i + 1] AS week_category,

@@ -1,2 +1,2 @@
--- Report day per account.
+-- As-of day per account.
 SELECT * FROM as_of_dates

@@ -1,2 +1,2 @@
--- Monthly plan totals of the report month.
+-- Monthly plan totals of the as-of month.
 SELECT * FROM target_totals_base

@@ -1,4 +1,4 @@
--- Actuals of each report week against its weekly targets.
+-- Actuals of each edition week against its weekly targets.
 WITH act AS (
   SELECT t.account_id, t.week_index,
          coalesce(sum(f.spending), 0)::DECIMAL(28,2) AS act_spend,

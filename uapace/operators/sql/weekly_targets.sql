@@ -1,2 +1,2 @@
--- Targets of the five report weeks.
+-- Targets of the five edition weeks.
 SELECT * FROM weekly_targets_base

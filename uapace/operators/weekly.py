@@ -1,6 +1,6 @@
 """Weekly targets and attainment, period comparison and cohort ROI.
 
-A weekly report covers five Sunday-to-Saturday weeks. Each week takes the plan of the report
+A weekly edition covers five Sunday-to-Saturday weeks. Each week takes the plan of the edition
 month, or of the month before when most of the week lies in that earlier month.
 """
 
@@ -17,15 +17,15 @@ TARGETS = ["week_spend", "week_ndev", "week_or_ndev", "week_ad_price"]
 
 
 def weekly_targets(weeks: DataFrame, as_of: DataFrame, plan_totals: DataFrame) -> DataFrame:
-    """Each report week with the weekly plan totals of the month it takes its plan from.
+    """Each edition week with the weekly plan totals of the month it takes its plan from.
 
-    With ``m`` the first day of the report day's month, a week takes the month before ``m``
+    With ``m`` the first day of the as-of day's month, a week takes the month before ``m``
     when ``week_start + 3 days < m`` and ``m`` otherwise; it never takes any other month.
     """
-    report_month = as_of.select(
+    edition_month = as_of.select(
         "account_id", F.trunc(F.col("period_as_of"), "month").alias("_m")
     )
-    chosen = weeks.join(report_month, "account_id").withColumn(
+    chosen = weeks.join(edition_month, "account_id").withColumn(
         "plan_month",
         F.when(F.date_add(F.col("week_start"), 3) < F.col("_m"), F.add_months(F.col("_m"), -1))
         .otherwise(F.col("_m")),
@@ -44,7 +44,7 @@ def weekly_attainment(facts: DataFrame, as_of: DataFrame, targets: DataFrame) ->
     """Actual spend, volume, organic volume and paid revenue of each week against target.
 
     Instead of a range join, every fact row computes its week index directly from the
-    report day, so facts reach the per-account calendar only through an equi-join after a
+    as-of day, so facts reach the per-account calendar only through an equi-join after a
     map-side partial aggregation to (account, day).
     """
     per_day = facts.groupBy("account_id", "dates").agg(
@@ -90,7 +90,7 @@ def weekly_attainment(facts: DataFrame, as_of: DataFrame, targets: DataFrame) ->
 def period_comparison(period_rows: DataFrame, as_of: DataFrame) -> DataFrame:
     """This month to date against the same elapsed days of last month and last year.
 
-    Rows are cut at the report day's day of month, summed per period and channel type, and
+    Rows are cut at the as-of day's day of month, summed per period and channel type, and
     compared with this month's sums of the same channel type. The comparison window holds at
     most three rows (one per period), so it is cheap whatever the account's size.
     """
@@ -136,3 +136,66 @@ def cohort_roi(weekly: DataFrame) -> DataFrame:
             for n in range(1, 6)
         ],
     )
+
+
+def cohort_revenue_projection(weekly: DataFrame) -> DataFrame:
+    """Each cohort's revenue and ROI after five weeks, from how the group's other cohorts grew.
+
+    The growth from one week to the next is a ratio of sums over all cohorts of the account and
+    channel type that have both values. The groups' sums are aggregated before they are joined back.
+    """
+    price = {n: F.col(f"cum_price_week{n}") for n in range(1, 6)}
+    both = {n: price[n].isNotNull() & price[n + 1].isNotNull() for n in range(1, 5)}
+    growth = weekly.groupBy(F.col("account_id").alias("_account"), F.col("channel_type").alias("_type")).agg(
+        *[ratio(F.sum(F.when(both[n], price[n + 1])), F.sum(F.when(both[n], price[n]))).alias(f"_g{n}") for n in both]
+    )
+    group = F.col("account_id").eqNullSafe(F.col("_account")) & F.col("channel_type").eqNullSafe(F.col("_type"))
+    known = F.coalesce(*[F.when(price[n].isNotNull(), n) for n in range(5, 0, -1)], F.lit(0))
+    projected = F.lit(None).cast("double")
+    for n in range(1, 6):
+        value = price[n].cast("double")
+        for later in range(n, 5):
+            value = value * F.col(f"_g{later}")
+        projected = F.when(F.col("known_weeks") == n, value).otherwise(projected)
+    return weekly.join(growth, group, "left").withColumn("known_weeks", known.cast("int")).select(
+        "account_id",
+        "act_weeks",
+        "channel_type",
+        "spending",
+        "known_weeks",
+        F.coalesce(*[price[n] for n in range(5, 0, -1)]).alias("known_price"),
+        projected.alias("projected_price"),
+        ratio(projected, "spending").alias("projected_roi"),
+    )
+
+
+def source_reconciliation(
+    totals: DataFrame, period_rows: DataFrame, facts: DataFrame, as_of: DataFrame
+) -> DataFrame:
+    """The month to date by channel type in the export's three versions of it, and their gap.
+
+    ``totals`` and ``period_rows`` are the upstream totals and daily rows by period. Each source
+    is summed by account, channel type and measure before they meet.
+    """
+    days = as_of.filter("period_as_of IS NOT NULL").select("account_id", "period_as_of")
+    to_date = F.col("dates").between(F.trunc("period_as_of", "month"), F.col("period_as_of"))
+    this_month = F.col("month_category") == "this_month"
+    sources = {
+        "total": totals.filter(this_month).join(days, "account_id"),
+        "period": period_rows.filter(this_month).join(days, "account_id").filter(to_date),
+        "facts": facts.join(days, "account_id").filter(to_date),
+    }
+    measures = ["spending", "num_dev", "price"]
+    rows = None
+    for name, source in sources.items():
+        part = source.filter("channel_type IS NOT NULL").select(
+            "account_id", "channel_type", F.lit(name).alias("_source"), *[F.col(m).cast("decimal(28,2)") for m in measures]
+        )
+        rows = part if rows is None else rows.unionByName(part)
+    long = rows.unpivot(["account_id", "channel_type", "_source"], measures, "measure", "_value")
+    sums = [F.sum(F.when(F.col("_source") == s, F.col("_value"))).cast("decimal(28,2)").alias(f"{s}_value") for s in sources]
+    found = long.groupBy("account_id", "channel_type", "measure").agg(*sums)
+    values = [F.col(f"{s}_value") for s in sources]
+    several = sum((v.isNotNull().cast("int") for v in values), F.lit(0)) > 1
+    gap = F.when(several, F.greatest(*values) - F.least(*values)).cast("decimal(28,2)")
+    return found.withColumn("gap", gap)

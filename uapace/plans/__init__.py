@@ -1 +1 @@
-"""Report assembly: shared inputs, the daily, weekly and monthly report tables."""
+"""Edition assembly: shared inputs, the daily, weekly and monthly result tables."""

@@ -1,8 +1,8 @@
-"""The inputs every report shares, built once per session and input folder.
+"""The inputs every edition shares, built once per session and input folder.
 
 The export is validated once and written as the ingest table; the current export built from
-it feeds almost every table of the daily, weekly and monthly reports. Both are materialised
-in the shared checkpoint folder, so each report table starts from them instead of
+it feeds almost every table of the daily, weekly and monthly editions. Both are materialised
+in the shared checkpoint folder, so each result table starts from them instead of
 re-validating and re-versioning the raw batches. The forecast and the small per-account
 tables are materialised the same way, so several outputs reuse one computation.
 """
@@ -22,7 +22,7 @@ from uapace.sources.schemas import SCHEMAS
 from uapace.sources.tables import table_path
 
 
-class ReportInputs:
+class SharedInputs:
     """Lazily built, shared DataFrames of one input folder."""
 
     def __init__(self, spark: SparkSession, input_dir: str) -> None:
@@ -71,7 +71,7 @@ class ReportInputs:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return calendar.report_calendar(self.as_of)
+        return calendar.month_calendar(self.as_of)
 
     @cached_property
     def mode(self) -> DataFrame:
@@ -160,6 +160,15 @@ class ReportInputs:
     def revenue_vs_target(self) -> DataFrame:
         return curve.revenue_vs_target(self.revenue_rows, self.as_of, self.revenue_targets)
 
+    @cached_property
+    def as_of_period(self) -> SharedInputs:
+        """The same inputs with each account's latest ``this_month`` day in place of ``as_of``."""
+        other = SharedInputs(self.spark, self.input_dir)
+        day = F.col("period_as_of")
+        other.current, other.mode, other.facts = self.current, self.mode, self.facts
+        other.as_of = self.as_of.filter(day.isNotNull()).withColumn("as_of", day).select(self.as_of.columns)
+        return other
+
     @cached_property
     def kpi_row(self) -> DataFrame:
         return digest.kpi_row(
@@ -192,7 +201,7 @@ class ReportInputs:
 
 
 _LOCK = threading.Lock()
-_SHARED: dict[str, tuple[tuple, ReportInputs]] = {}
+_SHARED: dict[str, tuple[tuple, SharedInputs]] = {}
 
 
 def _delivered(spark: SparkSession, input_dir: str) -> tuple:
@@ -208,12 +217,12 @@ def _delivered(spark: SparkSession, input_dir: str) -> tuple:
     return tuple(sorted(found))
 
 
-def inputs_for(spark: SparkSession, input_dir: str) -> ReportInputs:
+def inputs_for(spark: SparkSession, input_dir: str) -> SharedInputs:
     """The shared inputs of ``input_dir``, built anew when files have been delivered since."""
     state = (spark.sparkContext.applicationId, id(spark), _delivered(spark, input_dir))
     with _LOCK:
         known, found = _SHARED.get(input_dir.rstrip("/"), (None, None))
         if known != state:
-            found = ReportInputs(spark, input_dir)
+            found = SharedInputs(spark, input_dir)
             _SHARED[input_dir.rstrip("/")] = state, found
         return found

@@ -1 +1 @@
-"""Writers of report tables and the persistent current export."""
+"""Writers of result tables and the persistent current export."""
