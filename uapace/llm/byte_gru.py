@@ -98,7 +98,8 @@ class ByteTagger:
         return loss, out
 
     def train(self, rows: np.ndarray, labels: np.ndarray, passes: int = 3, batch: int = 256, rate: float = 0.01) -> None:
-        """Adam over shuffled batches; the same rows always give the same weights."""
+        """Adam over shuffled batches, at least 100; the same rows always give the same weights."""
+        passes = max(passes, -(-100 * batch // max(1, len(rows))))
         rng, step = np.random.default_rng(1), 0
         first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
         for _ in range(passes):
