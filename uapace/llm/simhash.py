@@ -21,7 +21,7 @@ from uapace.session import materialize
 
 SEED = 42
 TOP_BITS = 16  # the plan of trie nodes is made from 2**16 counts, whatever the input
-NODE_SIZE = 1 << 16  # fingerprints that a node should not exceed
+NODE_SIZE = 1 << 18  # fingerprints that a node should not exceed
 
 
 def fingerprint(text: bytes | None, words: int) -> int:

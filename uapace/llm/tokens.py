@@ -12,7 +12,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 600_000  # stretches, and as many words, that a worker keeps
+REMEMBERED = 400_000  # stretches, and as many words, that a worker keeps
 # A word with the marks after it. An apostrophe can begin a suffix that is a token of its own.
 MARKED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)\Z")
 
