@@ -269,23 +269,15 @@ def month_summary_daily(
 
     Gross revenue to date, payers and elapsed days come from the account's ``this_month``
     revenue row (one output row per such row, NULLs when there is none); the target is the
-    plan's revenue target of the as-of month; pacing comes from the month curve.
+    plan's revenue target of the as-of month, also for accounts without such a row; pacing comes from the month curve.
     """
     this_month = (
         revenue_rows.filter(F.col("month_category") == "this_month")
-        .join(calendar.select("account_id", F.col("month_start").alias("plan_month")), "account_id")
-        .join(targets, ["account_id", "plan_month"], "left")
-        .select(
-            "account_id",
-            "now_days",
-            "num_rech_dev",
-            F.col("month_price").alias("price"),
-            "amount_target",
-            ratio("month_price", "amount_target").alias("month_amount_complete"),
-        )
+        .select("account_id", "now_days", "num_rech_dev", F.col("month_price").alias("price"))
     )
     return (
-        calendar.select("account_id", "as_of", "total_days")
+        calendar.select("account_id", "as_of", "total_days", F.col("month_start").alias("plan_month"))
+        .join(targets, ["account_id", "plan_month"], "left")
         .join(this_month, "account_id", "left")
         .join(pacing.drop("as_of"), "account_id", "left")
         .select(
@@ -299,7 +291,7 @@ def month_summary_daily(
             "plan_spend_complete",
             "plan_price_complete",
             "plan_ROI_complete",
-            "month_amount_complete",
+            ratio("price", "amount_target").alias("month_amount_complete"),
         )
     )
 
