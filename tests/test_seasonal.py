@@ -113,3 +113,19 @@ def test_partition_stream_fits_each_series_once_across_batches():
     assert out.groupby(["account_id", "series"]).size().eq(19).all()
     means = out.groupby("account_id")["raw_value"].mean()
     assert means.loc[1] == pytest.approx(3.0) and means.loc[2] == pytest.approx(5.0)
+
+
+def test_smoothing_a_long_history_equals_smoothing_it_whole():
+    values = np.random.default_rng(5).normal(size=(2, 400)).cumsum(axis=1)
+    for span, beyond in [(7, 1), (33, 0), (61, 0)]:
+        whole = values @ seasonal._loess_weights(400, span, beyond).T
+        np.testing.assert_allclose(seasonal._loess(values, span, beyond), whole, atol=1e-9)
+
+
+def test_weights_do_not_grow_with_the_history():
+    days = np.arange(3660)
+    y = 100 + 0.01 * days + np.tile(np.arange(seasonal.PERIOD), 119)[: days.size]
+    seasonal._WEIGHTS.clear()
+    season, trend = seasonal.stl(y, seasonal.PERIOD, 7)
+    assert sum(w.nbytes for w in seasonal._WEIGHTS.values()) < 1_000_000
+    np.testing.assert_allclose(season + trend, y, atol=0.5)

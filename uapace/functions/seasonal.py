@@ -45,61 +45,66 @@ def _next_odd(x: float) -> int:
     return n if n % 2 == 1 else n + 1
 
 
-def _hat(x: np.ndarray, at: np.ndarray, span: int, valid: np.ndarray) -> np.ndarray:
-    """Hat weights of degree-1 loess: ``fitted = H @ y`` for data observed at ``x``.
-
-    Works on a batch: ``valid`` is (B, M) marking real observations among ``x`` (M,); the
-    result is (B, E, M) for evaluation positions ``at`` (E,). The neighbourhood is the
-    ``span`` nearest valid points, widened as in Cleveland et al. when ``span`` exceeds them.
-    """
-    dist = np.abs(at[None, :, None] - x[None, None, :]) + np.where(valid, 0.0, np.inf)[:, None, :]
-    n_valid = valid.sum(axis=1)
-    finite = np.where(np.isfinite(dist), dist, -np.inf)
-    widest = finite.max(axis=2) + (np.maximum(span - n_valid, 0) // 2)[:, None]
-    if span < x.size:
-        nearest = np.partition(dist, span - 1, axis=2)[:, :, span - 1]
-        h = np.where((span < n_valid)[:, None], nearest, widest)
-    else:
-        h = widest
-    r = np.minimum(dist / np.maximum(h, 1e-12)[:, :, None], 1.0)
-    c = 1.0 - r * r * r
-    w = c * c * c
-    w[r <= 0.001] = 1.0
-    w[r > 0.999] = 0.0
-    s0 = w.sum(axis=2)
-    s0 = np.where(s0 > 0, s0, np.nan)
-    mean_x = (w * x).sum(axis=2) / s0
-    var_x = (w * x * x).sum(axis=2) / s0 - mean_x**2
-    spread = np.maximum(n_valid - 1, 1).astype(float)[:, None]
-    use_slope = np.sqrt(np.maximum(var_x, 0.0)) > 0.001 * spread
-    b = np.where(use_slope, (at[None, :] - mean_x) / np.where(var_x > 0, var_x, 1.0), 0.0)
-    return (w / s0[:, :, None]) * (1.0 + b[:, :, None] * (x[None, None, :] - mean_x[:, :, None]))
-
-
-# Smoothers depend only on series length and window, so each task computes each once.
+# Loess weights depend only on lengths and windows, so each task computes each once.
 # A plain dict (not functools.lru_cache) keeps the module picklable by value.
-_SMOOTHERS: dict = {}
-
+_WEIGHTS: dict = {}
 
-def _smoother(n: int, span: int) -> np.ndarray:
-    """(n, n) loess smoother of a full series evaluated at its own positions."""
-    key = ("full", n, span)
-    if key not in _SMOOTHERS:
-        x = np.arange(n, dtype=float)
-        _SMOOTHERS[key] = _hat(x, x, span, np.ones((1, n), dtype=bool))[0]
-    return _SMOOTHERS[key]
 
+def _loess_weights(n: int, span: int, beyond: int) -> np.ndarray:
+    """Degree-1 loess of ``n`` evenly spaced values as a matrix: ``fitted = W @ y``.
 
-def _phase_smoother(n: int, period: int, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """Smoothers of all cycle-subseries of a length-n series, and their validity mask."""
-    key = ("phase", n, period, span)
-    if key not in _SMOOTHERS:
-        rows = -(-n // period)
-        valid = (np.arange(rows * period) < n).reshape(rows, period).T
-        x = np.arange(rows, dtype=float)
-        at = np.arange(-1, rows + 1, dtype=float)
-        _SMOOTHERS[key] = (_hat(x, at, span, valid), valid)
-    return _SMOOTHERS[key]
+    Fits every position and ``beyond`` further ones at each end. The neighbourhood is the
+    ``span`` nearest values, widened as in Cleveland et al. when there are fewer.
+    """
+    key = (n, span, beyond)
+    if key not in _WEIGHTS:
+        x = np.arange(n, dtype=float)
+        at = np.arange(-beyond, n + beyond, dtype=float)
+        dist = np.abs(at[:, None] - x)
+        if span < n:
+            h = np.partition(dist, span - 1, axis=1)[:, span - 1]
+        else:
+            h = dist.max(axis=1) + (span - n) // 2
+        r = np.minimum(dist / np.maximum(h, 1e-12)[:, None], 1.0)
+        w = (1.0 - r**3) ** 3
+        w[r <= 0.001] = 1.0
+        w[r > 0.999] = 0.0
+        w /= w.sum(axis=1, keepdims=True)
+        mean_x = w @ x
+        var_x = w @ x**2 - mean_x**2
+        sloped = np.sqrt(np.maximum(var_x, 0.0)) > 0.001 * max(n - 1, 1)
+        slope = np.where(sloped, (at - mean_x) / np.where(var_x > 0, var_x, 1.0), 0.0)
+        _WEIGHTS[key] = w * (1.0 + slope[:, None] * (x - mean_x[:, None]))
+    return _WEIGHTS[key]
+
+
+def _loess(values: np.ndarray, span: int, beyond: int = 0) -> np.ndarray:
+    """Smooth each row of ``values``, ``beyond`` positions past both ends included.
+
+    Away from the ends all positions of a long row have the same weights, so no matrix larger
+    than twice the (odd) ``span`` is ever made, however long the history.
+    """
+    n = values.shape[-1]
+    if n <= 2 * span:
+        return values @ _loess_weights(n, span, beyond).T
+    weights = _loess_weights(2 * span, span, beyond)
+    edge = span // 2 + beyond
+    inner = np.lib.stride_tricks.sliding_window_view(values, span, axis=-1) @ weights[edge, :span]
+    first = values[..., :span] @ weights[:edge, :span].T
+    last = values[..., -span:] @ weights[-edge:, -span:].T
+    return np.concatenate([first, inner, last], axis=-1)
+
+
+def _smooth_cycles(y: np.ndarray, period: int, span: int) -> np.ndarray:
+    """``y`` smoothed along each phase of the cycle, with one more cycle at both ends."""
+    out = np.empty(y.size + 2 * period)
+    longer = y.size % period  # phases that have one value more than the others
+    for phases in (np.arange(longer), np.arange(longer, period)):
+        if phases.size:
+            rows = -(-(y.size - phases[0]) // period)
+            place = phases[:, None] + period * np.arange(rows + 2)
+            out[place] = _loess(y[place[:, :rows]], span, beyond=1)
+    return out
 
 
 def _moving_average(v: np.ndarray, width: int) -> np.ndarray:
@@ -112,20 +117,12 @@ def stl(y: np.ndarray, period: int, seasonal: int) -> tuple[np.ndarray, np.ndarr
     n = y.size
     low_pass = _next_odd(period + 1) if period % 2 == 1 else _next_odd(period)
     trend_span = _next_odd(1.5 * period / (1.0 - 1.5 / seasonal))
-    phases, valid = _phase_smoother(n, period, seasonal)
-    low_smoother = _smoother(n, low_pass)
-    trend_smoother = _smoother(n, trend_span)
-    rows = valid.shape[1]
     trend = np.zeros(n)
-    season = np.zeros(n)
     for _ in range(INNER_PASSES):
-        padded = np.concatenate([y - trend, np.zeros(rows * period - n)])
-        sub = np.where(valid, padded.reshape(rows, period).T, 0.0)
-        smoothed = np.einsum("kem,km->ke", phases, sub)
-        cycle = smoothed.T.ravel()[: n + 2 * period]
+        cycle = _smooth_cycles(y - trend, period, seasonal)
         low = _moving_average(_moving_average(_moving_average(cycle, period), period), 3)
-        season = cycle[period : period + n] - low_smoother @ low
-        trend = trend_smoother @ (y - season)
+        season = cycle[period : period + n] - _loess(low, low_pass)
+        trend = _loess(y - season, trend_span)
     return season, trend
 
 
