@@ -6,9 +6,12 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from uapace.operators import calendar, weekly
-from uapace.sources import read_export_files
+from uapace.sources import read_export_files, read_plan_sheets
+from uapace.sources.plan_sheets import PLAN_HEADERS
+from uapace.sources.tables import CSV_FORMAT, read_csv_by_header
 
 D = dt.date
 
@@ -84,3 +87,29 @@ def test_malformed_or_missing_export_files_fail_loudly(spark, tmp_path):
         read_export_files(spark, [str(tmp_path / "missing.csv")], "csv").collect()
     with pytest.raises(ValueError):
         read_export_files(spark, [], "csv")
+
+
+def test_columns_are_matched_by_name_and_texts_survive(spark, tmp_path):
+    # values made up for the test
+    texts = {1: None, 2: "", 3: ' "a", b\\ ', 4: "two\r\nlines", 5: "é中", 6: "null"}
+    kind = StructType([StructField("id", LongType()), StructField("text", StringType())])
+    paths = []
+    for part, columns in enumerate([["id", "text"], ["text", "more", "id"]]):
+        own = [(i, t) for i, t in texts.items() if i % 2 == part]
+        paths.append(str(tmp_path / f"part{part}"))
+        rows = spark.createDataFrame(own, kind).withColumn("more", F.lit("x")).select(columns)
+        rows.write.options(**CSV_FORMAT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(paths[-1])
+    assert dict(read_csv_by_header(spark, paths, kind).collect()) == texts
+    with pytest.raises(ValueError, match="part0 lacks the columns more"):
+        read_csv_by_header(spark, paths, StructType([*kind, StructField("more", StringType())]))
+
+
+def test_an_unreadable_plan_number_names_its_sheet(spark, tmp_path):
+    sheet = tmp_path / "april.csv"
+    numbers = ",".join(["1"] * (len(PLAN_HEADERS) - 2))
+    sheet.write_text(f"{','.join(PLAN_HEADERS)}\nNetA,T1,{numbers}\n", encoding="utf-8")
+    month = D(2021, 4, 1)
+    assert read_plan_sheets(spark, [str(sheet)], 7, month).first().month_ndev == 1
+    sheet.write_text(sheet.read_text(encoding="utf-8").replace("T1,1", "T1,one"), encoding="utf-8")
+    with pytest.raises(Exception, match="april.csv"):
+        read_plan_sheets(spark, [str(sheet)], 7, month).collect()

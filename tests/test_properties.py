@@ -15,7 +15,8 @@ from tests.conftest import data_dir
 from tests.frames import assert_same_rows
 from uapace import jobs
 from uapace.operators import kpis
-from uapace.sinks.edition_tables import publish, read_edition_table
+from uapace.plans.editions import publish_edition
+from uapace.sinks import published
 from uapace.sources import read_table
 
 TABLES = ["ua_export", "ua_accounts", "month_plan", "export_batches"]
@@ -114,18 +115,16 @@ def test_backtest_of_a_repeating_cycle_is_exact(spark, tmp_path_factory):
 def test_republishing_a_day_keeps_one_copy(spark, tmp_path_factory):
     base = data_dir("sf0.001")
     out = str(tmp_path_factory.mktemp("editions"))
-    publish(spark, base, "daily", out)
-    first = read_edition_table(spark, out, "month_curve").count()
-    publish(spark, base, "daily", out)
-    again = read_edition_table(spark, out, "month_curve")
-    assert again.count() == first
-    assert again.select("run").distinct().count() == 1
-    assert spark.read.parquet(os.path.join(out, "month_curve")).count() == 2 * first
+    publish_edition(spark, base, "daily", out)
+    first = published.read(spark, f"{out}/daily", "month_curve").count()
+    publish_edition(spark, base, "daily", out)
+    assert published.read(spark, f"{out}/daily", "month_curve").count() == first > 0
+    assert spark.read.parquet(os.path.join(out, "daily", "month_curve")).count() == 2 * first
 
 
 def test_plan_sheet_headers_become_plan_columns(spark, tmp_path):
     from uapace.operators.plan import plan_channels
-    from uapace.sources.plan_sheets import read_plan_sheet
+    from uapace.sources.plan_sheets import read_plan_sheets
 
     sheet = tmp_path / "plan.csv"
     # a plan sheet made up for the test, with the planners' headers
@@ -135,7 +134,7 @@ def test_plan_sheet_headers_become_plan_columns(spark, tmp_path):
         "月流水,,,,200000,,,,,,,,,\n",
         encoding="utf-8",
     )
-    rows = read_plan_sheet(spark, str(sheet), 7, dt.date(2021, 4, 1), dt.datetime(2021, 3, 30))
+    rows = read_plan_sheets(spark, [str(sheet)], 7, dt.date(2021, 4, 1), dt.datetime(2021, 3, 30))
     assert rows.schema.fieldNames()[:4] == ["account_id", "plan_month", "channel_name", "region"]
     channels = plan_channels(rows).collect()
     assert len(channels) == 1 and channels[0].month_spend == 30000 and channels[0].week_ROI == 0.1

@@ -6,7 +6,7 @@ from uapace.sources.schemas import (
     EXPORT_SCHEMA,
     PLAN_SCHEMA,
 )
-from uapace.sources.plan_sheets import normalize_plan_sheet, read_plan_sheet
+from uapace.sources.plan_sheets import read_plan_sheets
 from uapace.sources.tables import read_export_files, read_table
 
 __all__ = [
@@ -14,8 +14,7 @@ __all__ = [
     "BATCHES_SCHEMA",
     "EXPORT_SCHEMA",
     "PLAN_SCHEMA",
-    "normalize_plan_sheet",
     "read_export_files",
-    "read_plan_sheet",
+    "read_plan_sheets",
     "read_table",
 ]

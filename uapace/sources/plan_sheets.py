@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from uapace.sources.schemas import PLAN_SCHEMA
+from uapace.sources.tables import read_csv_by_header
 
 # header of each plan sheet column -> plan table column:
 # channel, region, monthly budget, monthly volume, monthly revenue, daily budget, daily
@@ -31,50 +34,32 @@ PLAN_HEADERS = {
 }
 
 
-def normalize_plan_sheet(
-    sheet: DataFrame, account_id: int, plan_month: dt.date, uploaded_at: dt.datetime
-) -> DataFrame:
-    """Rename a sheet's headers to plan columns, cast them, and key rows by account and month.
-
-    Headers the mapping does not know are dropped. A missing header raises here, and a value
-    that its column can't hold raises when the rows are read.
-    """
-    if missing := [h for h in PLAN_HEADERS if h not in sheet.columns]:
-        raise ValueError(f"the plan sheet lacks the headers {', '.join(missing)}")
-    renamed = sheet.select(
-        *[F.col(f"`{h}`").alias(c) for h, c in PLAN_HEADERS.items()]
-    )
-    columns = []
-    for field in PLAN_SCHEMA.fields:
-        if field.name == "account_id":
-            columns.append(F.lit(account_id).cast(field.dataType).alias(field.name))
-        elif field.name == "plan_month":
-            columns.append(F.lit(plan_month).cast(field.dataType).alias(field.name))
-        elif field.name == "uploaded_at":
-            columns.append(F.lit(uploaded_at).cast(field.dataType).alias(field.name))
-        else:
-            given = F.col(field.name)
-            value = given.try_cast(field.dataType)
-            unreadable = F.concat(F.lit(f"unreadable {field.name} in the plan sheet: "), given.cast("string"))
-            refused = F.when(given.isNotNull() & value.isNull(), F.raise_error(unreadable).cast(field.dataType))
-            columns.append(refused.otherwise(value).alias(field.name))
-    return renamed.select(*columns)
+_TYPES = {f.name: f.dataType for f in PLAN_SCHEMA.fields}
 
 
-def read_plan_sheet(
+def read_plan_sheets(
     spark: SparkSession,
-    path: str,
-    account_id: int,
-    plan_month: dt.date,
+    paths: Sequence[str],
+    account_id: int | None = None,
+    plan_month: dt.date | None = None,
     uploaded_at: dt.datetime | None = None,
 ) -> DataFrame:
-    """Read one delivered plan sheet (CSV, UTF-8, header row) as plan table rows."""
-    sheet = (
-        spark.read.option("header", True)
-        .option("mode", "FAILFAST")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-    return normalize_plan_sheet(
-        sheet, account_id, plan_month, uploaded_at or dt.datetime.now(dt.timezone.utc)
+    """Read delivered plan sheets (CSV, UTF-8, header row) as plan table rows.
+
+    Sheets are keyed by their columns ``account_id`` and ``plan_month``, or by the values given here
+    where they have none. Columns are matched by header and unknown ones left out. NaN becomes
+    null. A missing header or an unreadable number raises an error that names the sheet.
+    """
+    given = {"account_id": account_id, "plan_month": plan_month}
+    headers = PLAN_HEADERS | {name: name for name, value in given.items() if value is None}
+    sheet = StructType([StructField(header, _TYPES[name]) for header, name in headers.items()])
+    rows = read_csv_by_header(spark, paths, sheet).withColumnsRenamed(headers)
+    fixed = {name: value for name, value in given.items() if value is not None}
+    fixed["uploaded_at"] = uploaded_at or dt.datetime.now(dt.timezone.utc)
+    rows = rows.withColumns({name: F.lit(value).cast(_TYPES[name]) for name, value in fixed.items()})
+    return rows.select(
+        *[
+            F.when(~F.isnan(name), F.col(name)).alias(name) if kind == DoubleType() else F.col(name)
+            for name, kind in _TYPES.items()
+        ]
     )

@@ -21,20 +21,36 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def _read_csv(spark: SparkSession, names: Sequence[str], paths: list[str]) -> DataFrame:
-    """Files that share the header ``names``; columns of other names are left out."""
-    known = {f.name: f for f in EXPORT_SCHEMA.fields}
-    schema = StructType([known.get(n, StructField(n, StringType())) for n in names])
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("encoding", "UTF-8")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]")
-        .csv(paths)
-        .select(EXPORT_SCHEMA.names)
-    )
+# How delivered CSV files are written. Nothing between two commas is null, and "" is an empty text;
+# the reader tells them apart by a mark that stands for null and can't occur in a text file.
+CSV_FORMAT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
+}
+_READ_CSV = CSV_FORMAT | {"mode": "FAILFAST", "multiLine": True, "nullValue": "\x00", "emptyValue": ""}
+
+
+def read_csv_by_header(spark: SparkSession, paths: Sequence[str], declared: StructType) -> DataFrame:
+    """CSV files, or folders of files with one header each, as the columns of ``declared``.
+
+    Columns are matched by name, in whatever order a file has them; others are left out. A missing
+    column raises here, an unreadable value when the rows are read; both errors name the file.
+    """
+    known = {f.name: f for f in declared.fields}
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        names = spark.read.options(**_READ_CSV).csv(path).columns
+        if missing := [n for n in declared.names if n not in names]:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        by_header.setdefault(tuple(names), []).append(path)
+    parts = []
+    for names, files in by_header.items():
+        schema = StructType([known.get(n, StructField(n, StringType())) for n in names])
+        rows = spark.read.schema(schema).options(**_READ_CSV, enforceSchema=False).csv(files)
+        parts.append(rows.select([f"`{n}`" for n in declared.names]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_export_files(
@@ -42,20 +58,14 @@ def read_export_files(
 ) -> DataFrame:
     """Read delivered export files (CSV with a header, or Parquet) with the export schema.
 
-    CSV columns are matched by their header, in whatever order a file has them. A file that does not fit the schema fails the job (``FAILFAST``); a missing path raises
-    at planning time. Nothing is turned into an empty table.
+    CSV columns are matched by their header (:func:`read_csv_by_header`). A file that does not fit
+    the schema fails the job; a missing path raises at planning time. Nothing is turned into an
+    empty table.
     """
     if not paths:
         raise ValueError("no export files given")
     if file_format == "csv":
-        by_header: dict[tuple[str, ...], list[str]] = {}
-        for path in paths:
-            names = spark.read.option("header", True).option("encoding", "UTF-8").csv(path).columns
-            if missing := sorted(set(EXPORT_SCHEMA.names) - set(names)):
-                raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-            by_header.setdefault(tuple(names), []).append(path)
-        parts = [_read_csv(spark, names, files) for names, files in by_header.items()]
-        return reduce(DataFrame.unionByName, parts)
+        return read_csv_by_header(spark, paths, EXPORT_SCHEMA)
     if file_format == "parquet":
         return spark.read.schema(EXPORT_SCHEMA).parquet(*paths)
     raise ValueError(f"unsupported export file format: {file_format!r}")
