@@ -116,10 +116,10 @@ def test_republishing_a_day_keeps_one_copy(spark, tmp_path_factory):
     base = data_dir("sf0.001")
     out = str(tmp_path_factory.mktemp("editions"))
     publish_edition(spark, base, "daily", out)
-    first = published.read(spark, f"{out}/daily", "month_curve").count()
+    first = published.read(spark, f"{out}/daily", "cumulative_curve").count()
     publish_edition(spark, base, "daily", out)
-    assert published.read(spark, f"{out}/daily", "month_curve").count() == first > 0
-    assert spark.read.parquet(os.path.join(out, "daily", "month_curve")).count() == 2 * first
+    assert published.read(spark, f"{out}/daily", "cumulative_curve").count() == first > 0
+    assert spark.read.parquet(os.path.join(out, "daily", "cumulative_curve")).count() == 2 * first
 
 
 def test_plan_sheet_headers_become_plan_columns(spark, tmp_path):
