@@ -42,6 +42,28 @@ def test_plan_places_every_length_near_the_least_number_of_sequences():
     assert (placed == counts).all() and sequences <= 1.01 * lengths.sum() / 4096 + 1
 
 
+def test_one_very_frequent_short_length_fills_sequences_up():
+    def sequences(counts):
+        plan = pack_lengths(counts, 4096)
+        placed = np.zeros_like(counts)
+        for many, inside in plan:
+            assert sum(n * each for n, each in inside) <= 4096
+            for n, each in inside:
+                placed[n] += many * each
+        assert (placed == counts).all()
+        return sum(many for many, _ in plan)
+
+    alone = np.zeros(4097, np.int64)
+    alone[100] = 1000
+    assert sequences(alone) == 25  # 40 of them fit into one
+    lengths = np.minimum(np.exp(np.random.default_rng(0).normal(6, 1, 20_000)).astype(int) + 1, 4096)
+    for short in (7, 100, 700):
+        counts = np.bincount(lengths, minlength=4097)
+        counts[short] += 10_000
+        least = -(-int(counts @ np.arange(4097)) // 4096)
+        assert sequences(counts) <= 1.01 * least + 1
+
+
 def test_nonnegative_least_squares():
     a = np.array([[1.0, 0, 1], [0, 1, 1]])
     assert np.allclose(a @ nonnegative_least_squares(a, np.array([3.0, 1])), [3, 1])

@@ -67,11 +67,12 @@ class _Sequences:
         self.kinds[room].append((many, inside))
 
     def take(self, length: int, most: int) -> tuple[int, int, tuple]:
-        """Up to ``most`` sequences of one kind with the least room for ``length``."""
+        """Sequences of one kind with the least room for ``length``: no more than ``most`` documents fill up."""
         at = bisect_left(self.rooms, length)
+        room = self.rooms[at] if at < len(self.rooms) else self.capacity
+        most = max(1, most // (room // length))
         if at == len(self.rooms):
-            return self.capacity, most, ()
-        room = self.rooms[at]
+            return room, most, ()
         many, inside = self.kinds[room].pop()
         if many > most:
             self.kinds[room].append((many - most, inside))
