@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tests.llm.documents import documents, lower, prose, texts
 from uapace.llm.byte_gru import WINDOW, ByteTagger
-from uapace.llm.frequency_filter import BASE, FrequencyFilter, build_segment, steps
 from uapace.llm.language_id import predict_languages, train_languages
 from uapace.llm.lm_score import score_documents
 from uapace.llm.toxicity import score_toxicity, train_toxicity
@@ -31,14 +30,17 @@ def test_base_score_equals_plain_counts_and_pairs_help(spark):
     assert score_documents(documents(spark, {}), F.lit(True)).count() == 0
 
 
-def test_frequency_filter_never_reads_too_little():
-    rng = np.random.default_rng(0)
-    keys, counts = np.unique(rng.integers(0, 2**32, 4000)).astype(np.uint64), rng.integers(2, 1000, 4000)
-    counts = counts[: len(keys)]
-    held = FrequencyFilter(build_segment(keys, steps(counts, 2), 60_000)[None], 2)
-    read = held.counts(np.zeros(len(keys), int), keys)
-    assert (read * BASE >= counts * 0.999).all() and (read <= counts).mean() > 0.98
-    assert (held.counts(np.zeros(4000, int), rng.integers(2**33, 2**34, 4000).astype(np.uint64)) > 0).mean() < 0.05
+def test_score_equals_plain_counts_of_all_pairs(spark):
+    # 12 is not trained on; most pairs of the others occur once.
+    own = {k: prose(k, 300) for k in range(12)} | {12: f"{prose(3, 200)} {prose(12, 50)}"}
+    words = {k: [None, *v.split(), None] for k, v in own.items()}
+    known = Counter(w for k, v in words.items() if k != 12 for w in v[1:])
+    pairs = Counter(p for k, v in words.items() if k != 12 for p in zip(v, v[1:], strict=False))
+    whole = sum(known.values()) + 0.1 * (len(known) + 1)
+    for r in score_documents(documents(spark, own), F.col("doc_id") != 12).collect():
+        v = words[r.doc_id]
+        chances = [0.1 * pairs[a, b] / max(known[a], 1) + 0.9 * (known[b] + 0.1) / whole for a, b in zip(v, v[1:], strict=False)]
+        assert r.score == pytest.approx(sum(map(math.log10, chances)), rel=1e-9)
 
 
 def test_network_gradient():

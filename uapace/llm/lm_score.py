@@ -1,15 +1,14 @@
 """Log-probabilities of documents under a word-pair model of the corpus itself.
 
 A word's probability mixes its share of what followed the word before it with its smoothed share of
-all words. Pair counts are read from a log-frequency Bloom filter
-(:mod:`uapace.llm.frequency_filter`) of bounded size that every worker holds. Word counts are
-exact: documents are dealt into groups, each group asks for the counts of its own different words,
-and they come back to it, so no worker needs the whole vocabulary.
+all words. Both counts are exact at any size of the corpus: documents are dealt into groups, each
+group asks for the counts of its own different words and pairs, and they come back to it, so no
+worker needs the whole model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +16,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uapace.llm.common import once_a_worker, send
-from uapace.llm.frequency_filter import BASE, BITS_A_KEY, MAX_STEPS, FrequencyFilter, build_segment, steps
-from uapace.session import materialize
-
 GROUP_BYTES = 16 << 20  # text of the documents that are scored together
 TEXTS_AT_ONCE = 500
-PAIRS_A_RANGE = 4_000_000
 END = np.uint64(0x5E0F_D0C5_0000_0001)  # stands for the end of a document
 PRIOR = 0.1  # added to every word count, also to that of unseen words
-LEAST_PAIRS = 2  # pairs seen once say nothing about the next document
 
 
 def word_hashes(text: bytes | None) -> np.ndarray:
@@ -42,79 +35,45 @@ def _pairs(hashes: np.ndarray) -> np.ndarray:
     return mixed * np.uint64(0x9E3779B185EBCA87)
 
 
-def _split(pairs: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
-    """Range and 32-bit key of each pair; ``ranges`` is a power of two and grows with the input."""
-    return (pairs >> np.uint64(32)).astype(np.int64) & (ranges - 1), pairs & np.uint64(0xFFFFFFFF)
+def _different(texts: pa.ChunkedArray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Words in each text; the different words, then pairs, of all, and which of them stands where."""
+    held = [word_hashes(x.as_py()) for x in texts]
+    both = np.concatenate(held), np.concatenate([_pairs(x) for x in held])
+    return np.array([len(x) for x in held]), [np.unique(x, return_inverse=True) for x in both]
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, the lowest byte of each first, then the next: small ones compress well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def pair_filter(texts: DataFrame, text_bytes: int, max_bytes: int) -> FrequencyFilter:
-    """Counts of all word pairs in ``texts`` (``_text``), in at most about ``max_bytes`` bytes.
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
-    Every pair is counted exactly. The filter then takes all pairs from the smallest count on that
-    fits its size; rarer ones are left to the word probabilities.
+
+def _ask(word_ranges: int, pair_ranges: int) -> Callable:
+    """The different words and pairs of a group of documents, and how often its training texts have them.
+
+    Ranges of pairs are numbered after those of words. Keys are sorted, and ranges follow one
+    another, so answers in the order of ranges are in the order of keys.
     """
-    ranges = 1 << max(3, int(text_bytes // 6 // PAIRS_A_RANGE).bit_length())
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held: list[np.ndarray] = []
-            for k, text in enumerate(batch.column(0), 1):
-                held.append(_pairs(word_hashes(text.as_py())))
-                if k == len(batch) or k % 2000 == 0:
-                    own, keys = _split(np.concatenate(held), ranges)
-                    held, order = [], np.lexsort((keys, own))
-                    keys, ends = keys[order].astype("<u4"), np.searchsorted(own[order], np.arange(ranges + 1))
-                    parts = [keys[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)]
-                    yield pa.record_batch([pa.array(np.arange(ranges, dtype=np.int32)), pa.array(parts, pa.binary())], ["_range", "_keys"])
-
-    def count(key: tuple, rows: pa.Table) -> pa.Table:
-        keys = np.sort(np.frombuffer(b"".join(rows["_keys"].to_pylist()), "<u4"))
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
-        top = steps(np.diff(np.append(first, len(keys))), LEAST_PAIRS)
-        found = [(s, keys[first[top == s]].tobytes()) for s in np.unique(top[top > 0]).tolist()]
-        levels = [pa.array([x[k] for x in found], t) for k, t in enumerate((pa.int32(), pa.binary()))]
-        return pa.table([pa.array([key[0].as_py()] * len(found), pa.int32()), *levels], ["_range", "_step", "_keys"])
-
-    pairs = texts.mapInArrow(find, "_range int, _keys binary").groupBy("_range")
-    counted = materialize(pairs.applyInArrow(count, "_range int, _step int, _keys binary"), "pair_counts")
-    sizes = np.zeros(MAX_STEPS + 2, np.int64)
-    for step, size in counted.groupBy("_step").agg(F.sum(F.octet_length("_keys"))).collect():
-        sizes[step] = size // 4
-    # Entries of a filter that begins at each step: a key is entered at its own and all lower ones.
-    entries = np.cumsum(np.cumsum(sizes[::-1]))[::-1]
-    start = next(s for s in range(1, MAX_STEPS + 2) if entries[s] * BITS_A_KEY <= max_bytes * 8 or not entries[s])
-    # Ranges differ a little in what they hold, hence the room above the mean.
-    size = int(entries[start] * BITS_A_KEY * 1.05 / 8 / ranges) + 64
-
-    def build(key: tuple, rows: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x, "<u4").astype(np.uint64) for x in rows["_keys"].to_pylist()]
-        top = np.repeat(rows["_step"].to_numpy() - start + 1, [len(k) for k in keys])
-        segment = build_segment(np.concatenate(keys), top, size)
-        return pa.table({"_range": pa.array([key[0].as_py()], pa.int32()), "_segment": [segment.tobytes()]})
-
-    segments = np.zeros((ranges, size), np.uint8)
-    built = counted.filter(F.col("_step") >= start).groupBy("_range").applyInArrow(build, "_range int, _segment binary")
-    for row in built.toLocalIterator():  # in all no more than ``max_bytes``
-        segments[row[0]] = np.frombuffer(row[1], np.uint8)
-    return FrequencyFilter(segments, LEAST_PAIRS * BASE ** (start - 1))
-
-
-def _ask(ranges: int) -> Callable:
-    """The different words of a group of documents, and how often its training texts have them."""
 
     def ask(key: tuple, rows: pa.Table) -> pa.Table:
-        found = [word_hashes(x.as_py()) for x in rows["_text"]]
-        train = np.repeat(rows["_train"].to_numpy(), [len(x) for x in found])
-        words, at = np.unique(np.concatenate(found), return_inverse=True)
-        counts = np.bincount(at, weights=train, minlength=len(words)).astype("<i8")
-        own = (words >> np.uint64(40)).astype(np.int64) % ranges
-        picks = [np.flatnonzero(own == r) for r in range(ranges)]
+        lengths, both = _different(rows["_text"])
+        train = np.repeat(rows["_train"].to_numpy(), lengths)
+        asked: list[tuple[bytes, bytes]] = []
+        for (keys, at), ranges in zip(both, (word_ranges, pair_ranges), strict=True):
+            counts = np.bincount(at, weights=train, minlength=len(keys))
+            own = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+            ends = np.searchsorted(own, np.arange(ranges + 1, dtype=np.uint64))
+            for a, b in zip(ends, ends[1:], strict=False):
+                asked.append((_packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(counts[a:b])))
         return pa.table(
             {
-                "_range": pa.array(np.arange(ranges, dtype=np.int32)),
-                "_group": pa.array([key[0].as_py()] * ranges, pa.int32()),
-                "_words": pa.array([words[p].tobytes() for p in picks], pa.binary()),
-                "_counts": pa.array([counts[p].tobytes() for p in picks], pa.binary()),
+                "_range": pa.array(np.arange(len(asked), dtype=np.int32)),
+                "_group": pa.array([key[0].as_py()] * len(asked), pa.int32()),
+                "_keys": pa.array([x[0] for x in asked], pa.binary()),
+                "_counts": pa.array([x[1] for x in asked], pa.binary()),
             }
         )
 
@@ -122,19 +81,19 @@ def _ask(ranges: int) -> Callable:
 
 
 def _answer(key: tuple, rows: pa.Table) -> pa.Table:
-    """For each group's words their counts in all groups, with this range's totals."""
-    words = [np.frombuffer(x, np.uint64) for x in rows["_words"].to_pylist()]
-    counts = np.frombuffer(b"".join(rows["_counts"].to_pylist()), "<i8")
-    _, at = np.unique(np.concatenate(words), return_inverse=True)
-    total = np.bincount(at, weights=counts).astype("<i8")
-    ends = np.cumsum([len(w) for w in words])[:-1]
-    back = [x.tobytes() for x in np.split(total[at], ends)]
+    """For each group's keys their counts in all groups, with this range's totals."""
+    keys = [np.cumsum(_unpacked(x.as_py()), dtype=np.uint64) for x in rows["_keys"]]
+    counts = np.concatenate([_unpacked(x.as_py()) for x in rows["_counts"]])
+    _, at = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(at, weights=counts)
+    ends = np.cumsum([len(x) for x in keys])[:-1]
+    back = [_packed(x) for x in np.split(total[at], ends)]
     return pa.table(
         {
             "_group": rows["_group"],
-            "_words": rows["_words"],
+            "_range": rows["_range"],
             "_counts": pa.array(back, pa.binary()),
-            "_tokens": pa.array([int(total.sum())] * len(back), pa.int64()),
+            "_total": pa.array([int(total.sum())] * len(back), pa.int64()),
             "_known": pa.array([int((total > 0).sum())] * len(back), pa.int64()),
         }
     )
@@ -146,14 +105,12 @@ def score_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     mix: float = 0.1,
-    max_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Log10 probabilities of all ``docs`` under what those marked by ``train`` contain.
 
     Returns ``id_col``, ``n_tokens`` (words and the end), ``n_known`` (of them, seen in
     training), ``train_tokens``, ``base_score`` (smoothed word counts alone) and ``score`` (pairs
-    mixed in with weight ``mix``). ``max_bytes`` bounds the pair filter, which is sent to all
-    workers.
+    mixed in with weight ``mix``).
 
     Null and empty texts consist of their end. Where nothing is marked for training, every word
     is unseen. Rows that repeat an id are scored each. Other columns are ignored.
@@ -164,45 +121,43 @@ def score_documents(
         F.coalesce(train, F.lit(False)).alias("_train"),
     )
     text_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("_text"), F.lit(0)) + 1)).first()[0] or 0
-    pairs = pair_filter(rows.filter("_train").select("_text"), text_bytes, max_bytes)
-    sent = send(docs.sparkSession, (pairs.segments, pairs.least))
     groups = 1 + text_bytes // GROUP_BYTES
-    ranges = 8 + groups // 8
+    word_ranges, pair_ranges = 8 + groups // 8, 8 + groups // 2
     kind = rows.schema["_id"].dataType.simpleString()
 
     def score(key: tuple, texts: pa.Table, counted: pa.Table) -> pa.Table:
-        counts = once_a_worker(sent, lambda data: FrequencyFilter(*data)).counts
-        words = np.frombuffer(b"".join(counted["_words"].to_pylist()), np.uint64)
-        totals = np.frombuffer(b"".join(counted["_counts"].to_pylist()), "<i8")
-        order = np.argsort(words)
-        words, totals = words[order], totals[order]
-        tokens = sum(counted["_tokens"].to_pylist())
-        whole = tokens + PRIOR * (sum(counted["_known"].to_pylist()) + 1)
-        ends = totals[np.searchsorted(words, END)]
+        lengths, ((words, word_at), (_, pair_at)) = _different(texts["_text"])
+        counted = counted.sort_by("_range")
+        counts = [_unpacked(x.as_py()) for x in counted["_counts"]]
+        word_counts, pair_counts = np.concatenate(counts[:word_ranges]), np.concatenate(counts[word_ranges:])
+        tokens = sum(counted["_total"].to_pylist()[:word_ranges])
+        whole = tokens + PRIOR * (sum(counted["_known"].to_pylist()[:word_ranges]) + 1)
+        ends = word_counts[np.searchsorted(words, END)]
+        begins = np.cumsum([0, *lengths])
         out = []
         for at in range(0, len(texts), TEXTS_AT_ONCE):
-            held = [word_hashes(x.as_py()) for x in texts["_text"].slice(at, TEXTS_AT_ONCE)]
-            first = np.cumsum([0, *map(len, held[:-1])])
-            own = totals[np.searchsorted(words, np.concatenate(held))]
+            bounds = begins[at : at + TEXTS_AT_ONCE + 1]
+            first, here = bounds[:-1] - bounds[0], slice(bounds[0], bounds[-1])
+            own = word_counts[word_at[here]]
             base = (own + PRIOR) / whole
             before = np.concatenate([[ends], own[:-1]])
             before[first] = ends
-            segment, keys = _split(np.concatenate([_pairs(x) for x in held]), 1 << segment_bits)
-            followed = np.minimum(counts(segment, keys), np.minimum(before, own)) / np.maximum(before, 1)
+            followed = pair_counts[pair_at[here]] / np.maximum(before, 1)
             mixed = np.log10(mix * followed + (1 - mix) * base)
             sums = [np.add.reduceat(x, first) for x in ((own > 0).astype(int), np.log10(base), mixed)]
-            out += zip(map(len, held), sums[0].tolist(), [tokens] * len(held), *(x.tolist() for x in sums[1:]), strict=True)
+            out += zip(np.diff(bounds).tolist(), sums[0].tolist(), [tokens] * len(first), *(x.tolist() for x in sums[1:]), strict=True)
         names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
         types = [pa.int64()] * 3 + [pa.float64()] * 2
         columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)]
         return pa.table([texts["_id"], *columns], ["_id", *names])
 
-    segment_bits = len(pairs.segments).bit_length() - 1
     # Both uses of the dealt documents share one shuffle.
     dealt = rows.withColumn("_group", F.pmod(F.xxhash64("_id", "_text"), F.lit(groups)).cast("int"))
-    asked = dealt.groupBy("_group").applyInArrow(_ask(ranges), "_range int, _group int, _words binary, _counts binary")
+    asked = dealt.groupBy("_group").applyInArrow(
+        _ask(word_ranges, pair_ranges), "_range int, _group int, _keys binary, _counts binary"
+    )
     answered = asked.groupBy("_range").applyInArrow(
-        _answer, "_group int, _words binary, _counts binary, _tokens bigint, _known bigint"
+        _answer, "_group int, _range int, _counts binary, _total bigint, _known bigint"
     )
     scored = dealt.groupBy("_group").cogroup(answered.groupBy("_group")).applyInArrow(
         score,
