@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import shutil
+import time
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows
 from uapace.operators import export
+from uapace.plans.inputs import SharedInputs
 from uapace.session import work_dir
 from uapace.sources import read_table
 from uapace.streaming import current as stream
@@ -83,3 +87,29 @@ def test_compaction_keeps_the_fold_and_later_batches_add_to_it(spark):
         expected.toPandas(),
         label="compacted twice",
     )
+
+
+def test_rows_of_a_rewritten_file_arrive(spark, tmp_path):
+    base = data_dir("sf0.001")
+    shutil.copyfile(f"{base}/ua_accounts.parquet", tmp_path / "ua_accounts.parquet")
+    rows = pq.read_table(f"{base}/ua_export.parquet")
+    for some in (rows.slice(0, len(rows) // 2), rows):
+        pq.write_table(some, tmp_path / "ua_export.parquet")
+        inputs = SharedInputs(spark, str(tmp_path))
+        received = stream.received_rows(spark, inputs.stream_store)
+        assert_same_rows(stream.current_rows(received).toPandas(), inputs.current.toPandas(), label=f"{len(some)} rows")
+    again = SharedInputs(spark, str(tmp_path)).stream_store
+    assert stream.received_rows(spark, again).count() == received.count()
+
+
+def test_files_much_older_than_the_newest_are_read(spark, tmp_path):
+    base = data_dir("sf0.001")
+    accounts = read_table(spark, base, "ua_accounts")
+    rows = pq.read_table(f"{base}/ua_export.parquet")
+    store, half = work_dir(spark, "test_stream"), len(rows) // 2
+    for name, part, days in (("new", rows.slice(0, half), 0), ("old", rows.slice(half), 400)):
+        pq.write_table(part, tmp_path / f"{name}.parquet")
+        os.utime(tmp_path / f"{name}.parquet", (time.time() - days * 86400,) * 2)
+        stream.run_until_caught_up(spark, stream.read_export_stream(spark, str(tmp_path)), accounts, store)
+    expected = export.current(export.ingest(read_table(spark, base, "ua_export"), accounts))
+    assert_same_rows(stream.current_rows(stream.received_rows(spark, store)).toPandas(), expected.toPandas(), label="late file")

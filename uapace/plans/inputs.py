@@ -190,8 +190,8 @@ class SharedInputs:
         from uapace.streaming import current as stream
 
         store = lasting_dir(self.spark, self.input_dir, "export_stream")
-        source = stream.read_export_stream(self.spark, f"{self.input_dir.rstrip('/')}/ua_export*.parquet")
-        stream.run_until_caught_up(self.spark, source, self.accounts, store)
+        inbox = stream.take_deliveries(self.spark, f"{self.input_dir.rstrip('/')}/ua_export*.parquet", store)
+        stream.run_until_caught_up(self.spark, stream.read_export_stream(self.spark, inbox), self.accounts, store)
         return store
 
     @cached_property

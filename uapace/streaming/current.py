@@ -26,16 +26,43 @@ from uapace.sources.schemas import EXPORT_SCHEMA
 
 LOG_SCHEMA = EXPORT_SCHEMA.simpleString()[len("struct<") : -1].replace(":", " ") + ", day date"
 MONEY_SUM = "decimal(28,2)"
+NO_AGE_LIMIT = "1000000d"  # reaches back beyond any file's time
 
 
 def read_export_stream(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
-    """Delivered export files under ``location`` (a folder or a glob) as a stream."""
-    reader = spark.readStream.schema(EXPORT_SCHEMA)
+    """Delivered export files under ``location`` (a folder or a glob) as a stream.
+
+    Each path is read once, however old its file is when it arrives; files that may be rewritten
+    go through :func:`take_deliveries` first.
+    """
+    reader = spark.readStream.schema(EXPORT_SCHEMA).option("maxFileAge", NO_AGE_LIMIT)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(location)
 
 
+def take_deliveries(spark: SparkSession, location: str, store: str) -> str:
+    """Copy the files at ``location`` that are new or rewritten to new paths; returns the glob of all copies.
+
+    A file's path, size and time tell its versions apart. They are noted after the copy, so an
+    interrupted run delivers rows again, which changes no result, and never leaves any out.
+    """
+    rows = spark.read.schema(EXPORT_SCHEMA).parquet(location)
+    names = ["file_path", "file_size", "file_modification_time"]
+    versions = rows.select(*[f"_metadata.{n}" for n in names]).distinct()
+    taken, fs = _file_system(spark, f"{store}/deliveries")
+    begun = fs.exists(taken)
+    if begun:
+        known = spark.read.schema(versions.schema).parquet(f"{store}/deliveries")
+        versions = versions.join(known, names, "left_anti")
+    new = versions.collect()  # one row a file
+    if new or not begun:
+        fresh = rows.filter(F.col("_metadata.file_path").isin([r.file_path for r in new]))
+        fresh.write.parquet(f"{store}/inbox/{uuid.uuid4().hex}")
+        spark.createDataFrame(new, versions.schema).write.mode("append").parquet(f"{store}/deliveries")
+    return f"{store}/inbox/*"
+
+
 def start(
     spark: SparkSession,
     source: DataFrame,
