@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uapace.llm import decontaminate, exact_dedup, language_id, line_dedup, lm_score, packing, simhash, token_count, toxicity, warc
+from uapace.llm import (
+    decontaminate,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    lm_score,
+    packing,
+    page_text,
+    phrases,
+    simhash,
+    token_count,
+    toxicity,
+    warc,
+)
 from uapace.llm.common import fold
 from uapace.session import work_dir
 
@@ -102,3 +115,13 @@ def toxic_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_text(_table(spark, input_dir, "pages"), ["page_id", "url"])
+
+
+def collocations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words stand together most often for how frequent they are."""
+    return phrases.mine_phrases(_table(spark, input_dir, "documents"))
