@@ -56,7 +56,7 @@ def test_equals_a_plain_count(spark, monkeypatch):
 
 def test_a_full_bitmap_changes_no_count(spark, monkeypatch):
     monkeypatch.setattr(phrases, "BITMAP_BITS", 1 << 15)
-    monkeypatch.setattr(phrases, "_frequent_pairs", lambda rows, least: phrases.np.full(1 << 12, 255, phrases.np.uint8))
+    monkeypatch.setattr(phrases, "_frequent_runs", lambda rows, least: phrases.np.full(1 << 12, 255, phrases.np.uint8))
     docs = spark.createDataFrame(texts(), "text string, lang string")
     assert {tuple(r) for r in phrases.mine_phrases(docs, 5, 100).collect()} == plain(texts(), 5, 100)
 

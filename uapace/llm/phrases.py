@@ -2,14 +2,16 @@
 
 Each word leads a window of up to four words that ends with its piece of text. Only these longest
 windows are counted; Spark's ROLLUP adds them up to the counts of all shorter phrases, so no phrase
-length is listed on its own. As rare phrases are never reported, windows also end before a pair of
-words that is rare: pairs are counted by hash for that, and a bitmap of fixed size tells the frequent
-ones. Where it errs, a window is longer than need be, which changes no count.
+length is listed on its own. As rare phrases are never reported, windows also end where two or three
+words in a row are rare together. To know that, such runs are first counted by a short hash, and a bitmap
+of fixed size tells the frequent ones. Where it errs, a window is longer than need be, which changes
+no count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -52,33 +54,47 @@ def _numbered(by_language: dict[str, list[bytes]]) -> Iterator[tuple[str, np.nda
         yield language, coded.indices.to_numpy().astype(np.int64) - 1, coded.dictionary[1:]
 
 
-def _pair_hashes(language: str, words: np.ndarray, names: pa.Array) -> np.ndarray:
-    """64-bit hashes of each word with the next, for all places but the last."""
+def _hashes(language: str, words: np.ndarray, names: pa.Array) -> Iterator[np.ndarray]:
+    """32-bit hashes of each word with the next one, then with the next two."""
     seed = xxhash.xxh64_intdigest(language)
     own = np.array([xxhash.xxh64_intdigest(x.as_py(), seed) for x in names] + [0], np.uint64)[words]
-    mixed = (own[:-1] ^ (own[:-1] >> np.uint64(31))) * np.uint64(0x9E3779B185EBCA87) + own[1:]
-    return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    run = own
+    for k in range(1, LONGEST - 1):
+        mixed = (run[:-1] ^ (run[:-1] >> np.uint64(31))) * np.uint64(0x9E3779B185EBCA87) + own[k:]
+        run = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xC2B2AE3D27D4EB4F)
+        yield (run >> np.uint64(32)).astype(np.int64)
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for language, words, names in _chunks(batches):
-        inside = (words[:-1] >= 0) & (words[1:] >= 0)
-        pairs, counts = np.unique(_pair_hashes(language, words, names)[inside], return_counts=True)
-        yield pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "n"])
+def _known(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes % BITMAP_BITS
+    return (bitmap[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
 
 
-def _frequent_pairs(rows: DataFrame, least: int) -> np.ndarray:
-    """A bitmap that has a bit for every pair of words seen ``least`` times or more."""
-    counted = rows.mapInArrow(_count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    place = F.pmod("pair", F.lit(BITMAP_BITS)) + 1
-    parts = (
-        counted.filter(F.col("n") >= least)
-        .groupBy(F.bitmap_bucket_number(place).alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    )
+def _frequent_runs(rows: DataFrame, least: int) -> np.ndarray:
+    """A bitmap with a bit for every run of two or three words seen ``least`` times or more."""
     bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for part, bits in parts.toLocalIterator():  # 16 MB at most
-        bitmap[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    for more in range(1, LONGEST - 1):
+        sent = send(rows.sparkSession, bitmap)
+
+        def count(batches: Iterator[pa.RecordBatch], sent=sent, more=more) -> Iterator[pa.RecordBatch]:
+            frequent = once_a_worker(sent, lambda data: data)
+            for language, words, names in _chunks(batches):
+                *shorter, hashes = islice(_hashes(language, words, names), more)
+                inside = np.logical_and.reduce([words[k : len(words) - more + k] >= 0 for k in range(more + 1)])
+                for known in (_known(frequent, x) for x in shorter):
+                    inside &= known[:-1] & known[1:]
+                runs, counts = np.unique(hashes[inside], return_counts=True)
+                yield pa.record_batch([pa.array(runs), pa.array(counts)], ["run", "n"])
+
+        counted = rows.mapInArrow(count, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
+        place = F.col("run") % BITMAP_BITS + 1
+        parts = (
+            counted.filter(F.col("n") >= least)
+            .groupBy(F.bitmap_bucket_number(place).alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+        )
+        for part, bits in parts.collect():  # 16 MB at most
+            bitmap[(part - 1) * len(bits) : part * len(bits)] |= np.frombuffer(bits, np.uint8)
     return bitmap
 
 
@@ -90,12 +106,13 @@ def _windows(rows: DataFrame, bitmap: np.ndarray) -> DataFrame:
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = once_a_worker(sent, lambda data: data)
         for language, words, names in _chunks(batches):
-            place = _pair_hashes(language, words, names) % np.uint64(BITMAP_BITS)
-            goes_on = (frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
-            goes_on &= (words[:-1] >= 0) & (words[1:] >= 0)
+            pairs, triples = (_known(frequent, x) for x in _hashes(language, words, names))
+            pairs &= (words[:-1] >= 0) & (words[1:] >= 0)
             shifted, inside = [words], np.ones(len(words), bool)
             for k in range(1, LONGEST):
-                inside = inside[: len(words) - k] & goes_on[k - 1 :]
+                inside = inside[: len(words) - k] & pairs[k - 1 :]
+                if k > 1:
+                    inside &= triples[k - 2 :]
                 shifted.append(np.concatenate([np.where(inside, words[k:], -1), np.full(k, -1)]))
             table = pa.table([x[words >= 0] for x in shifted], columns)
             table = table.group_by(columns).aggregate([([], "count_all")]).combine_chunks()
@@ -173,7 +190,7 @@ def mine_phrases(
         F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("_lang"),
         F.col(text_col).cast("binary").alias("_text"),
     )
-    counts = _phrase_counts(_windows(rows, _frequent_pairs(rows, least)))
+    counts = _phrase_counts(_windows(rows, _frequent_runs(rows, least)))
     counts = materialize(counts.filter((F.col("f") >= least) | (F.col("words") == 0)), "phrase_counts")
     phrases, totals = counts.filter("words > 0"), counts.filter("words = 0").select("lang", F.col("f").alias("n"))
     kept = _scored(phrases).join(_inside_longer(phrases), ["lang", "phrase"], "left")
