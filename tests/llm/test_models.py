@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.documents import documents, lower, prose, texts
 from uapace.llm.byte_gru import WINDOW, ByteTagger
+from uapace.llm.frequency_filter import BASE, FrequencyFilter, build_segment, steps
 from uapace.llm.language_id import predict_languages, train_languages
 from uapace.llm.lm_score import score_documents
 from uapace.llm.toxicity import score_toxicity, train_toxicity
@@ -30,17 +31,41 @@ def test_base_score_equals_plain_counts_and_pairs_help(spark):
     assert score_documents(documents(spark, {}), F.lit(True)).count() == 0
 
 
-def test_score_equals_plain_counts_of_all_pairs(spark):
-    # 12 is not trained on; most pairs of the others occur once.
-    own = {k: prose(k, 300) for k in range(12)} | {12: f"{prose(3, 200)} {prose(12, 50)}"}
+@pytest.mark.parametrize("max_bytes", [0, 1 << 20])
+def test_score_equals_plain_counts_of_all_pairs(spark, max_bytes):
+    # 12 is not trained on. Most pairs of the others occur once, some often enough for the filter.
+    often = " ".join([prose(99, 3)] * 40)
+    own = {k: f"{prose(k, 300)} {often}" for k in range(12)} | {12: f"{prose(3, 200)} {often} {prose(12, 50)}"}
     words = {k: [None, *v.split(), None] for k, v in own.items()}
     known = Counter(w for k, v in words.items() if k != 12 for w in v[1:])
     pairs = Counter(p for k, v in words.items() if k != 12 for p in zip(v, v[1:], strict=False))
     whole = sum(known.values()) + 0.1 * (len(known) + 1)
-    for r in score_documents(documents(spark, own), F.col("doc_id") != 12).collect():
+
+    def score(v, share):
+        """With counts of frequent pairs times ``share``."""
+        total = 0.0
+        for a, b in zip(v, v[1:], strict=False):
+            n, base = pairs[a, b], (known[b] + 0.1) / whole
+            n *= share if n >= 4 else 1
+            total += math.log10(0.1 * n / known[a] + 0.9 * base if known[a] else base)
+        return total
+
+    for r in score_documents(documents(spark, own), F.col("doc_id") != 12, max_bytes=max_bytes).collect():
         v = words[r.doc_id]
-        chances = [0.1 * pairs[a, b] / max(known[a], 1) + 0.9 * (known[b] + 0.1) / whole for a, b in zip(v, v[1:], strict=False)]
-        assert r.score == pytest.approx(sum(map(math.log10, chances)), rel=1e-9)
+        if max_bytes:
+            assert score(v, 1 / BASE) - 1e-6 <= r.score <= score(v, 1) + 1e-6 and r.score != pytest.approx(score(v, 1), rel=1e-9)
+        else:
+            assert r.score == pytest.approx(score(v, 1), rel=1e-9)
+
+
+def test_frequency_filter_never_reads_too_little():
+    rng = np.random.default_rng(0)
+    keys = np.unique(rng.integers(0, 2**63, 4000)).astype(np.uint64)
+    counts = rng.integers(2, 1000, len(keys))
+    held = FrequencyFilter(build_segment(keys, steps(counts, 2), 80_000)[None], 2)
+    read = held.counts(np.zeros(len(keys), int), keys)
+    assert (read * BASE >= counts * 0.999).all() and (read <= counts).mean() > 0.99
+    assert (held.counts(np.zeros(4000, int), rng.integers(0, 2**63, 4000).astype(np.uint64)) > 0).mean() < 0.02
 
 
 def test_network_gradient():
