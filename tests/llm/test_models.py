@@ -102,3 +102,9 @@ def test_toxic_words_are_found_in_new_documents(spark):
     found = score_toxicity(docs, train_toxicity(docs, labels)).collect()
     assert len(found) == 602 and all(0 <= r.score <= 1 for r in found)
     assert np.mean([(r.score >= 0.3) == (r.doc_id % 4 == 0) for r in found if 450 <= r.doc_id < 600]) > 0.95
+
+
+def test_without_labels_no_document_is_toxic(spark):
+    docs = documents(spark)
+    labels = docs.select("doc_id", F.lit(1).alias("toxic")).limit(0)
+    assert all(r.score < 0.1 for r in score_toxicity(docs, train_toxicity(docs, labels)).collect())

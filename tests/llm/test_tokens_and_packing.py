@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
+from sys import getsizeof
 
 import numpy as np
 from tokenizers import Tokenizer, models, normalizers
 
 from tests.llm.documents import documents, texts
+from uapace.llm import tokens
 from uapace.llm.packing import pack_documents
 from uapace.llm.pattern_plan import nonnegative_least_squares, pack_lengths
 from uapace.llm.queries import word_tokenizer
 from uapace.llm.token_count import BLANK, PieceCounter, count_tokens, load_pieces
+from uapace.llm.tokens import Memo, TextEncoder
 
 
 def test_packing_keeps_every_token_in_its_place(spark):
@@ -64,6 +68,33 @@ def test_one_very_frequent_short_length_fills_sequences_up():
         assert sequences(counts) <= 1.01 * least + 1
 
 
+def test_lengths_that_fill_a_sequence_together_share_one():
+    for lengths in ((1500, 1300, 1296), (1500, 1300, 1290), (4000, 96), (2048,)):
+        counts = np.zeros(4097, np.int64)
+        counts[list(lengths)] = 1000
+        plan = pack_lengths(counts, 4096)
+        assert sum(many for many, _ in plan) == (500 if len(lengths) == 1 else 1000)
+
+
+def test_ids_equal_the_tokenizer_for_any_mix_of_letters_marks_and_blanks():
+    source, rng = word_tokenizer(), random.Random(3)
+    tokenizer, encoder = Tokenizer.from_str(source), TextEncoder(source)
+    letters = ["İ", "Ş", "T", "i", "e\u0301", "\u0307", "Σ", "ß", "²", "5", "'", "'s", ".", "!?", "-", " ", " ", "\n", "\t", "\u00a0", "語", "<|endoftext|>"]
+    texts = ["ŞTİ.", "İ.İ!", *("".join(rng.choices(letters, k=rng.randint(1, 30))) for _ in range(3000))]
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_remembered_stretches_take_a_bounded_number_of_bytes(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 100_000)
+    memo = Memo(lambda key: key.encode())
+    for k in range(5000):
+        assert memo[f"{k}語"] == f"{k}語".encode()
+        assert memo[f"{k}" * 1000] == b"%d" % k * 1000
+        assert sum(getsizeof(a) + getsizeof(b) for a, b in memo.items()) <= 100_000
+    assert all(len(x) < tokens.LONG for x in memo)
+
+
 def test_nonnegative_least_squares():
     a = np.array([[1.0, 0, 1], [0, 1, 1]])
     assert np.allclose(a @ nonnegative_least_squares(a, np.array([3.0, 1])), [3, 1])

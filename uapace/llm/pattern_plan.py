@@ -1,7 +1,8 @@
 """Which lengths share a sequence: a plan made from the histogram of lengths alone.
 
 Patterns of one to three lengths that fill a sequence are fitted to the histogram by
-non-negative least squares; what the rounded repeat counts leave over is packed best-fit, longest
+non-negative least squares: first of the most frequent lengths as they are, then of all lengths
+rounded up to a few sizes. What the rounded repeat counts leave over is packed best-fit, longest
 first, into the gaps of those sequences and into new ones. The work and the plan's size
 depend on the number of different lengths, not on the number of documents.
 """
@@ -9,10 +10,12 @@ depend on the number of different lengths, not on the number of documents.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from itertools import combinations_with_replacement
 
 import numpy as np
 
 STEPS = 128  # lengths are rounded up to so many sizes for the patterns
+FREQUENT = 64  # lengths whose patterns are fitted without rounding
 
 
 def patterns(steps: int) -> np.ndarray:
@@ -51,6 +54,37 @@ def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x
 
 
+def exact_patterns(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """Counts per length of all patterns of at most three ``lengths`` that leave less than a size's step free."""
+    several = [(k,) for k in range(len(lengths))]
+    several += list(combinations_with_replacement(range(len(lengths)), 2))
+    several += list(combinations_with_replacement(range(len(lengths)), 3))
+    free = [capacity - sum(int(lengths[k]) for k in x) for x in several]
+    found = [x for x, left in zip(several, free, strict=True) if 0 <= left < max(1, capacity // STEPS)]
+    out = np.zeros((len(lengths), len(found)))
+    for k, members in enumerate(found):
+        np.add.at(out[:, k], list(members), 1)
+    return out
+
+
+def _fit_frequent(left: np.ndarray, capacity: int, sequences: _Sequences) -> None:
+    """Take out of ``left`` what patterns of the most frequent lengths hold."""
+    lengths = np.argsort(-left * np.arange(capacity + 1), kind="stable")[:FREQUENT]
+    lengths = np.sort(lengths[left[lengths] > 0])
+    table = exact_patterns(lengths, capacity)
+    if not table.size:
+        return
+    weight = lengths[:, None] ** 0.5
+    repeats = np.floor(nonnegative_least_squares(table * weight, left[lengths] * weight[:, 0]) + 1e-6)
+    for k in np.argsort(-repeats, kind="stable"):
+        inside = [(int(n), int(each)) for n, each in zip(lengths, table[:, k], strict=True) if each]
+        many = min(int(repeats[k]), *(int(left[n]) // each for n, each in inside))
+        if many:
+            for n, each in inside:
+                left[n] -= each * many
+            sequences.put(capacity - sum(n * each for n, each in inside), many, tuple(inside))
+
+
 class _Sequences:
     """Kinds of sequences by the room they have left: how many, and the lengths in each."""
 
@@ -98,6 +132,7 @@ def pack_lengths(counts: np.ndarray, capacity: int) -> list[tuple[int, tuple]]:
     Returns (number of sequences, ((length, documents of it), ...)) for each kind.
     """
     left, sequences = counts.astype(np.int64).copy(), _Sequences(capacity)
+    _fit_frequent(left, capacity, sequences)
     steps = min(STEPS, capacity)
     size = -(-np.arange(capacity + 1) * steps // capacity)
     wanted = np.bincount(size, weights=left, minlength=steps + 1)[1:]

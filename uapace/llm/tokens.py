@@ -8,26 +8,32 @@ remembers it, within a fixed amount of memory.
 from __future__ import annotations
 
 import re
+from sys import getsizeof
 
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 400_000  # stretches, and as many words, that a worker keeps
+REMEMBERED = 64 << 20  # bytes that a worker keeps of stretches, and as many of words
+LONG = 100  # characters from which on a stretch is not worth keeping
 # A word with the marks after it. An apostrophe can begin a suffix that is a token of its own.
 MARKED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)\Z")
 
 
 class Memo(dict):
-    """Remembers what ``make`` returns, and starts anew when it is full."""
+    """Remembers what ``make`` returns for short keys, and starts anew when it is full."""
 
     def __init__(self, make) -> None:
         super().__init__()
-        self.make = make
+        self.make, self.size = make, 0
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[key] = self.make(key)
+        value = self.make(key)
+        if len(key) < LONG:
+            self.size += getsizeof(key) + getsizeof(value) + 100  # for its place in the table
+            if self.size > REMEMBERED:
+                self.clear()
+                self.size = 0
+            self[key] = value
         return value
 
 
@@ -51,6 +57,8 @@ class TextEncoder:
 
     def _stretch(self, stretch: str) -> bytes:
         parts = MARKED.match(stretch)
+        if parts and not parts[1].lower()[-1].isalnum():  # "İ" becomes "i" and a mark, which joins those after it
+            parts = None
         return self.words[parts[1]] + self.words[parts[2]] if parts else self.words[stretch]
 
     def encode(self, text: str) -> bytes:

@@ -106,13 +106,17 @@ class ToxicityModel:
 
 
 def _fit(features: np.ndarray, toxic: np.ndarray, importance: np.ndarray) -> np.ndarray:
-    """Logistic regression with a small ridge, by Newton's method; the last weight is the constant."""
+    """Logistic regression with a small ridge, by Newton's method; the last weight is the constant.
+
+    Without rows, every document is taken to be ordinary.
+    """
     x = np.column_stack([features, np.ones(len(features))])
-    w, ridge = np.zeros(x.shape[1]), 1e-2 * np.eye(x.shape[1])
+    before, ridge = np.append(np.zeros(x.shape[1] - 1), -3.0), 1e-2 * np.eye(x.shape[1])
+    w = before.copy()
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         hessian = (x * (importance * p * (1 - p))[:, None]).T @ x + ridge
-        w += np.linalg.solve(hessian, x.T @ (importance * (toxic - p)) - ridge @ w)
+        w += np.linalg.solve(hessian, x.T @ (importance * (toxic - p)) - ridge @ (w - before))
     return w
 
 
