@@ -49,10 +49,10 @@ def test_streamed_ids_beyond_double_precision_stay_apart(spark):
     accounts = spark.createDataFrame([(BIG,), (BIG + 1,)], "account_id long")
     first = _rows(spark, {"account_id": BIG, "num_dev": 1, "exported_at": _at(1)}, {"account_id": BIG + 1, "num_dev": None, "exported_at": _at(1)})
     first.write.parquet(f"{inbox}/1")
-    stream.run_until_caught_up(spark, stream.read_export_stream(spark, f"{inbox}/*"), accounts, store)
+    stream.receive(spark, f"{inbox}/*", store)
     _rows(spark, {"account_id": BIG, "num_dev": 2, "exported_at": _at(2)}).write.parquet(f"{inbox}/2")
-    stream.run_until_caught_up(spark, stream.read_export_stream(spark, f"{inbox}/*"), accounts, store)
-    kept = stream.current_rows(stream.received_rows(spark, store)).collect()
+    stream.receive(spark, f"{inbox}/*", store)
+    kept = export.current(export.ingest(stream.received_rows(spark, store), accounts)).collect()
     assert sorted((r.account_id, r.num_dev) for r in kept) == [(BIG, 2), (BIG + 1, None)]
 
 

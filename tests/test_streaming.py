@@ -1,9 +1,8 @@
-"""The streamed current export survives a restart and ignores late older versions."""
+"""The streamed export: restarts, late rows, late accounts and rewritten files."""
 
 from __future__ import annotations
 
 import os
-import shutil
 import time
 
 import pyarrow.parquet as pq
@@ -30,86 +29,52 @@ def test_restart_neither_loses_nor_double_counts(spark):
     # the newest batch arrives first, older batches (and a repeat of it) only after a restart
     first = rows.filter(F.col("exported_at") == newest)
     second = rows.filter(F.col("exported_at") < newest).unionByName(first.limit(50))
+    inbox, store = work_dir(spark, "test_inbox"), work_dir(spark, "test_stream")
 
-    inbox = work_dir(spark, "test_inbox")
-    store = work_dir(spark, "test_stream")
     _deliver(first, inbox, "part-1")
-    stream.run_until_caught_up(spark, stream.read_export_stream(spark, f"{inbox}/*"), accounts, store)
-    after_first = stream.current_rows(stream.received_rows(spark, store))
+    stream.receive(spark, f"{inbox}/*", store)
+    after_first = export.current(export.ingest(stream.received_rows(spark, store), accounts))
     expected_first = export.current(export.ingest(first, accounts))
     assert_same_rows(after_first.toPandas(), expected_first.toPandas(), label="first delivery")
 
     _deliver(second, inbox, "part-2")
-    stream.run_until_caught_up(spark, stream.read_export_stream(spark, f"{inbox}/*"), accounts, store)
-    changes = stream.received_rows(spark, store)
+    for _ in range(2):
+        stream.receive(spark, f"{inbox}/*", store)
+    received = stream.received_rows(spark, store)
+    assert received.count() == first.count() + second.count()
+    valid = export.ingest(received, accounts)
     expected = export.current(export.ingest(rows, accounts))
-    assert_same_rows(stream.current_rows(changes).toPandas(), expected.toPandas(), label="resumed")
+    assert_same_rows(export.current(valid).toPandas(), expected.toPandas(), label="resumed")
+    assert export.quarantine(received, accounts).count() == export.quarantine(first, accounts).count() + export.quarantine(second, accounts).count()
 
-    totals = stream.daily_totals(changes)
     facts = expected.filter(F.col("category") == "daily")
     batch_totals = facts.groupBy("account_id", F.col("day").alias("dates")).agg(
         F.coalesce(F.sum("spending"), F.lit(0)).cast("decimal(28,2)").alias("spending"),
         F.coalesce(F.sum("num_dev"), F.lit(0)).alias("num_dev"),
         F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(28,2)").alias("price"),
     )
-    assert_same_rows(totals.toPandas(), batch_totals.toPandas(), label="daily totals")
+    assert_same_rows(stream.daily_totals(valid).toPandas(), batch_totals.toPandas(), label="daily totals")
 
-    quarantined = spark.read.parquet(f"{store}/quarantine")
-    delivered = export.quarantine(first, accounts).count() + export.quarantine(second, accounts).count()
-    assert quarantined.count() == delivered
 
-
-def test_compaction_keeps_the_fold_and_later_batches_add_to_it(spark):
+def test_rewritten_files_and_late_accounts_count(spark, tmp_path):
     base = data_dir("sf0.001")
-    rows = read_table(spark, base, "ua_export")
-    accounts = read_table(spark, base, "ua_accounts")
-    newest = rows.agg(F.max("exported_at")).first()[0]
-    first = rows.filter(F.col("exported_at") == newest)
-    second = rows.filter(F.col("exported_at") < newest)
-
-    inbox = work_dir(spark, "test_inbox")
-    store = work_dir(spark, "test_stream")
-    _deliver(first, inbox, "part-1")
-    stream.run_until_caught_up(spark, stream.read_export_stream(spark, f"{inbox}/*"), accounts, store)
-    before = stream.current_rows(stream.received_rows(spark, store)).toPandas()
-    stream.compact(spark, store)
-    after = stream.current_rows(stream.received_rows(spark, store)).toPandas()
-    assert_same_rows(after, before, label="compacted")
-
-    _deliver(second, inbox, "part-2")
-    stream.run_until_caught_up(spark, stream.read_export_stream(spark, f"{inbox}/*"), accounts, store)
-    expected = export.current(export.ingest(rows, accounts))
-    changes = stream.received_rows(spark, store)
-    assert_same_rows(stream.current_rows(changes).toPandas(), expected.toPandas(), label="after compaction")
-    stream.compact(spark, store)
-    assert_same_rows(
-        stream.current_rows(stream.received_rows(spark, store)).toPandas(),
-        expected.toPandas(),
-        label="compacted twice",
-    )
-
-
-def test_rows_of_a_rewritten_file_arrive(spark, tmp_path):
-    base = data_dir("sf0.001")
-    shutil.copyfile(f"{base}/ua_accounts.parquet", tmp_path / "ua_accounts.parquet")
+    accounts = pq.read_table(f"{base}/ua_accounts.parquet")
     rows = pq.read_table(f"{base}/ua_export.parquet")
-    for some in (rows.slice(0, len(rows) // 2), rows):
+    half = len(rows) // 2
+    # The second version of the file withdraws rows, the third brings all; most accounts join last.
+    for some, known in ((rows.slice(0, half), 2), (rows.slice(half // 2), 2), (rows, len(accounts))):
         pq.write_table(some, tmp_path / "ua_export.parquet")
+        pq.write_table(accounts.slice(0, known), tmp_path / "ua_accounts.parquet")
         inputs = SharedInputs(spark, str(tmp_path))
-        received = stream.received_rows(spark, inputs.stream_store)
-        assert_same_rows(stream.current_rows(received).toPandas(), inputs.current.toPandas(), label=f"{len(some)} rows")
-    again = SharedInputs(spark, str(tmp_path)).stream_store
-    assert stream.received_rows(spark, again).count() == received.count()
+        assert_same_rows(export.current(inputs.streamed).toPandas(), inputs.current.toPandas(), label=f"{len(some)} rows, {known} accounts")
+    assert SharedInputs(spark, str(tmp_path)).streamed.count() == inputs.valid.count()
 
 
 def test_files_much_older_than_the_newest_are_read(spark, tmp_path):
-    base = data_dir("sf0.001")
-    accounts = read_table(spark, base, "ua_accounts")
-    rows = pq.read_table(f"{base}/ua_export.parquet")
+    rows = pq.read_table(f"{data_dir('sf0.001')}/ua_export.parquet")
     store, half = work_dir(spark, "test_stream"), len(rows) // 2
     for name, part, days in (("new", rows.slice(0, half), 0), ("old", rows.slice(half), 400)):
         pq.write_table(part, tmp_path / f"{name}.parquet")
         os.utime(tmp_path / f"{name}.parquet", (time.time() - days * 86400,) * 2)
-        stream.run_until_caught_up(spark, stream.read_export_stream(spark, str(tmp_path)), accounts, store)
-    expected = export.current(export.ingest(read_table(spark, base, "ua_export"), accounts))
-    assert_same_rows(stream.current_rows(stream.received_rows(spark, store)).toPandas(), expected.toPandas(), label="late file")
+        stream.receive(spark, str(tmp_path), store)
+    assert stream.received_rows(spark, store).count() == len(rows)

@@ -45,9 +45,8 @@ def export_incremental_merge(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     i = inputs_for(spark, input_dir)
     store = ExportStore(spark, lasting_dir(spark, input_dir, "export_store"))
-    if store.apply(i.batches, i.export, i.accounts):
-        store.compact()
-    return store.table()
+    store.apply(i.batches, i.export)
+    return store.table(i.accounts)
 
 
 def export_batch_audit(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -368,19 +367,19 @@ def month_summary_two_month(spark: SparkSession, input_dir: str) -> DataFrame:
 def export_stream_current(spark: SparkSession, input_dir: str) -> DataFrame:
     """The current export as the stream keeps it, once every delivered row has arrived."""
     i = inputs_for(spark, input_dir)
-    return stream.current_rows(stream.received_rows(spark, i.stream_store))
+    return export.current(i.streamed)
 
 
 def stream_daily_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Daily totals per account kept by the stream."""
     i = inputs_for(spark, input_dir)
-    return stream.daily_totals(stream.received_rows(spark, i.stream_store))
+    return stream.daily_totals(i.streamed)
 
 
 def stream_mtd_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Month-to-date totals per account kept by the stream."""
     i = inputs_for(spark, input_dir)
-    return stream.mtd_totals(stream.received_rows(spark, i.stream_store))
+    return stream.mtd_totals(i.streamed)
 
 
 # ---------------------------------------------------------------- digest

@@ -183,16 +183,15 @@ class SharedInputs:
             self.accounts,
         )
 
-    # the streamed current export
+    # the streamed export
     @cached_property
-    def stream_store(self) -> str:
-        """The stream's lasting folder, once it has consumed every export file available now."""
+    def streamed(self) -> DataFrame:
+        """Valid rows among all that the stream has received, once it has caught up with the export files."""
         from uapace.streaming import current as stream
 
         store = lasting_dir(self.spark, self.input_dir, "export_stream")
-        inbox = stream.take_deliveries(self.spark, f"{self.input_dir.rstrip('/')}/ua_export*.parquet", store)
-        stream.run_until_caught_up(self.spark, stream.read_export_stream(self.spark, inbox), self.accounts, store)
-        return store
+        stream.receive(self.spark, f"{self.input_dir.rstrip('/')}/ua_export*.parquet", store)
+        return export.ingest(stream.received_rows(self.spark, store), self.accounts)
 
     @cached_property
     def actuals_mode_calendar(self) -> DataFrame:

@@ -1,14 +1,12 @@
 """Keep the current export, daily totals and month-to-date totals up to date from a stream.
 
-Export rows arrive as an unbounded stream, in any order and possibly days late. Valid rows are
-appended to a log, one folder per micro-batch, and every result is a fold of that log by
-:func:`uapace.operators.export.current`: the newest version of each row key wins and exact
-repeats count once. The fold depends neither on the order of arrival nor on how often a row
-arrived, so late older versions, restarts and replayed batches change nothing, and no watermark
-drops anything. ``compact`` folds the log into a snapshot, from which later readers start.
-
-Progress lives in the checkpoint folder, so a restarted query resumes where it stopped. Invalid
-rows go to their own quarantine table through a second query on the same source.
+Export rows arrive as an unbounded stream, in any order and possibly days late. Spark's own Parquet
+sink appends each of them once to one table, valid or not. Rows are judged when that table is read,
+so those of an account that joins the directory later count from then on. Every result is a fold by
+:func:`uapace.operators.export.current`: the newest version of each row key wins and exact repeats
+count once, whatever the order of arrival.
+
+Progress lives in the checkpoint folder, so a restarted query resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -17,179 +15,72 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
 
 from uapace import labels
 from uapace.functions import sum_or_zero, sum_where
 from uapace.operators import export
 from uapace.sources.schemas import EXPORT_SCHEMA
 
-LOG_SCHEMA = EXPORT_SCHEMA.simpleString()[len("struct<") : -1].replace(":", " ") + ", day date"
 MONEY_SUM = "decimal(28,2)"
 NO_AGE_LIMIT = "1000000d"  # reaches back beyond any file's time
+# Rows are kept with the file that brought them, and its time, which tells its versions apart.
+VERSION = {"source_file": "file_path", "source_time": "file_modification_time"}
+RECEIVED_SCHEMA = T.StructType(
+    [*EXPORT_SCHEMA.fields, T.StructField("source_file", T.StringType()), T.StructField("source_time", T.TimestampType())]
+)
+
 
+def _with_version(rows: DataFrame) -> DataFrame:
+    return rows.select("*", *[F.col(f"_metadata.{own}").alias(name) for name, own in VERSION.items()])
 
-def read_export_stream(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
-    """Delivered export files under ``location`` (a folder or a glob) as a stream.
 
-    Each path is read once, however old its file is when it arrives; files that may be rewritten
-    go through :func:`take_deliveries` first.
+def receive(spark: SparkSession, location: str, store: str, max_files: int | None = None) -> None:
+    """Take in every export row that is new at ``location``, a folder or a glob, then stop.
+
+    Files count however old they are when they arrive. A file source reads no path twice, so
+    files that were rewritten since are copied and come in through a second source.
     """
-    reader = spark.readStream.schema(EXPORT_SCHEMA).option("maxFileAge", NO_AGE_LIMIT)
+    spark.createDataFrame([], RECEIVED_SCHEMA).write.mode("ignore").parquet(f"{store}/rewritten/none")
+    known = _received(spark, store).groupBy("source_file").agg(F.max("source_time").alias("_time"))
+    delivered = _with_version(spark.read.schema(EXPORT_SCHEMA).parquet(location))
+    now = delivered.select(*VERSION).distinct()
+    rewritten = [r[0] for r in now.join(known, "source_file").filter("source_time > _time").select("source_file").collect()]
+    if rewritten:
+        some = spark.read.schema(EXPORT_SCHEMA).parquet(location).filter(F.col("_metadata.file_path").isin(rewritten))
+        _with_version(some).write.parquet(f"{store}/rewritten/{uuid.uuid4().hex}")
+
+    reader = spark.readStream.option("maxFileAge", NO_AGE_LIMIT)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(location)
+    first = _with_version(reader.schema(EXPORT_SCHEMA).parquet(location))
+    again = reader.schema(RECEIVED_SCHEMA).parquet(f"{store}/rewritten/*")
+    (
+        first.unionByName(again)
+        .writeStream.format("parquet")
+        .option("path", f"{store}/received")
+        .option("checkpointLocation", f"{store}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
 
 
-def take_deliveries(spark: SparkSession, location: str, store: str) -> str:
-    """Copy the files at ``location`` that are new or rewritten to new paths; returns the glob of all copies.
+def _received(spark: SparkSession, store: str) -> DataFrame:
+    spark.createDataFrame([], RECEIVED_SCHEMA).write.mode("ignore").parquet(f"{store}/received")
+    return spark.read.schema(RECEIVED_SCHEMA).parquet(f"{store}/received")
 
-    A file's path, size and time tell its versions apart. They are noted after the copy, so an
-    interrupted run delivers rows again, which changes no result, and never leaves any out.
-    """
-    rows = spark.read.schema(EXPORT_SCHEMA).parquet(location)
-    names = ["file_path", "file_size", "file_modification_time"]
-    versions = rows.select(*[f"_metadata.{n}" for n in names]).distinct()
-    taken, fs = _file_system(spark, f"{store}/deliveries")
-    begun = fs.exists(taken)
-    if begun:
-        known = spark.read.schema(versions.schema).parquet(f"{store}/deliveries")
-        versions = versions.join(known, names, "left_anti")
-    new = versions.collect()  # one row a file
-    if new or not begun:
-        fresh = rows.filter(F.col("_metadata.file_path").isin([r.file_path for r in new]))
-        fresh.write.parquet(f"{store}/inbox/{uuid.uuid4().hex}")
-        spark.createDataFrame(new, versions.schema).write.mode("append").parquet(f"{store}/deliveries")
-    return f"{store}/inbox/*"
-
-
-def start(
-    spark: SparkSession,
-    source: DataFrame,
-    accounts: DataFrame,
-    store: str,
-    available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Start the log query and the quarantine query; returns both handles.
-
-    ``store`` holds ``log/``, ``quarantine/`` and the two queries' checkpoints. Restarting
-    with the same ``store`` resumes from the last committed batch.
-    """
-    flagged = export.flag_rows(source, accounts)
-    valid = flagged.filter(F.col("reason").isNull()).drop("reason").withColumn("day", export.day_column())
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{store}/log/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+def received_rows(spark: SparkSession, store: str) -> DataFrame:
+    """Every export row received so far, of rewritten files only the newest version's."""
+    rows = _received(spark, store)
+    newest = rows.groupBy("source_file").agg(F.max("source_time").alias("source_time"))
+    return rows.join(newest, list(VERSION), "left_semi").drop(*VERSION)
 
-    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    log = (
-        valid.writeStream.foreachBatch(append)
-        .option("checkpointLocation", f"{store}/_checkpoints/log")
-        .trigger(**trigger)
-        .start()
-    )
-    quarantine = (
-        flagged.filter(F.col("reason").isNotNull())
-        .writeStream.format("parquet")
-        .option("path", f"{store}/quarantine")
-        .option("checkpointLocation", f"{store}/_checkpoints/quarantine")
-        .trigger(**trigger)
-        .start()
-    )
-    return [log, quarantine]
-
-
-def run_until_caught_up(
-    spark: SparkSession, source: DataFrame, accounts: DataFrame, store: str
-) -> None:
-    """Process every row available now, then stop (a scheduled incremental run)."""
-    for query in start(spark, source, accounts, store, available_now=True):
-        query.awaitTermination()
-
-
-def _file_system(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _latest_compaction(spark: SparkSession, store: str) -> tuple[int, str] | None:
-    """(last batch id covered, snapshot path) of the newest compaction, if any."""
-    pattern, fs = _file_system(spark, f"{store}/compactions/*.json")
-    names = sorted(s.getPath().getName() for s in (fs.globStatus(pattern) or []))
-    if not names:
-        return None
-    record = spark.read.json(f"{store}/compactions/{names[-1]}").first()
-    return int(record["through_batch"]), record["snapshot"]
-
-
-def received_rows(spark: SparkSession, store: str, upto: int | None = None) -> DataFrame:
-    """Valid rows so far: the newest compaction's snapshot and one completed attempt of every
-    micro-batch after it (up to batch ``upto`` when given)."""
-    compaction = _latest_compaction(spark, store)
-    through = compaction[0] if compaction else -1
-    pattern, fs = _file_system(spark, f"{store}/log/batch_id=*/attempt=*/_SUCCESS")
-    chosen: dict[int, str] = {}
-    for status in fs.globStatus(pattern) or []:
-        attempt = status.getPath().getParent()
-        batch = int(attempt.getParent().getName().split("=", 1)[1])
-        path = attempt.toString()
-        if batch <= through or (upto is not None and batch > upto):
-            continue
-        if batch not in chosen or path < chosen[batch]:
-            chosen[batch] = path
-    parts = []
-    if compaction:
-        parts.append(spark.read.schema(LOG_SCHEMA).parquet(compaction[1]))
-    if chosen:
-        parts.append(spark.read.schema(LOG_SCHEMA).parquet(*[chosen[b] for b in sorted(chosen)]))
-    if not parts:
-        return spark.createDataFrame([], LOG_SCHEMA)
-    log = parts[0]
-    for part in parts[1:]:
-        log = log.unionByName(part)
-    return log
-
-
-def compact(spark: SparkSession, store: str) -> None:
-    """Fold the log into a snapshot of the current rows and record it atomically.
-
-    Later readers start from the snapshot and read only the micro-batches after it. Nothing
-    is deleted: older batches stay until their owner removes them.
-    """
-    pattern, fs = _file_system(spark, f"{store}/log/batch_id=*/attempt=*/_SUCCESS")
-    batches = [
-        int(s.getPath().getParent().getParent().getName().split("=", 1)[1])
-        for s in (fs.globStatus(pattern) or [])
-    ]
-    if not batches:
-        return
-    through = max(batches)
-    snapshot = f"{store}/snapshots/{uuid.uuid4().hex}"
-    current_rows(received_rows(spark, store, upto=through)).write.parquet(snapshot)
-    marker_dir = f"{store}/compactions"
-    temp = f"{marker_dir}/.{uuid.uuid4().hex}.tmp"
-    final = f"{marker_dir}/{through:012d}-{uuid.uuid4().hex[:8]}.json"
-    temp_path, fs = _file_system(spark, temp)
-    out = fs.create(temp_path, False)
-    try:
-        out.write(bytearray(f'{{"through_batch": {through}, "snapshot": "{snapshot}"}}'.encode()))
-    finally:
-        out.close()
-    final_path, _ = _file_system(spark, final)
-    if not fs.rename(temp_path, final_path):
-        fs.delete(temp_path, False)
-        raise RuntimeError(f"could not record compaction {final}")
-
-
-def current_rows(log: DataFrame) -> DataFrame:
-    """The current export of all logged rows."""
-    return export.current(log)
-
-
-def daily_totals(log: DataFrame) -> DataFrame:
-    """Spend, volume and revenue per account and day of the current export."""
-    daily = export.current(log.filter(F.col("category") == "daily"))
+
+def daily_totals(valid: DataFrame) -> DataFrame:
+    """Spend, volume and revenue per account and day of the current export of ``valid`` rows."""
+    daily = export.current(valid.filter(F.col("category") == "daily"))
     return daily.groupBy("account_id", F.col("day").alias("dates")).agg(
         sum_or_zero("spending").cast(MONEY_SUM).alias("spending"),
         sum_or_zero("num_dev").cast("long").alias("num_dev"),
@@ -197,9 +88,9 @@ def daily_totals(log: DataFrame) -> DataFrame:
     )
 
 
-def mtd_totals(log: DataFrame) -> DataFrame:
+def mtd_totals(valid: DataFrame) -> DataFrame:
     """Month-to-date totals per account as of its latest daily day in the current export."""
-    daily = export.current(log.filter(F.col("category") == "daily"))
+    daily = export.current(valid.filter(F.col("category") == "daily"))
     paid = F.col("channel_type") == labels.PAID
     organic = F.col("channel_type") == labels.ORGANIC
     per_day = daily.groupBy("account_id", "day").agg(
