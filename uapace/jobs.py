@@ -15,6 +15,7 @@ from uapace.operators import calendar, curve, digest, export, kpis, plan, split,
 from uapace.plans import editions
 from uapace.plans.inputs import inputs_for
 from uapace.session import lasting_dir
+from uapace.sinks import published
 from uapace.sinks.export_store import ExportStore
 from uapace.streaming import current as stream
 
@@ -107,6 +108,11 @@ def as_of_date(spark: SparkSession, input_dir: str) -> DataFrame:
     return inputs_for(spark, input_dir).as_of
 
 
+def month_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Bounds and length of each account's current month, the days left in it and its elapsed share."""
+    return inputs_for(spark, input_dir).calendar.withColumnRenamed("total_days", "days_in_month")
+
+
 def previous_month(spark: SparkSession, input_dir: str) -> DataFrame:
     """Bounds and length of the month before the as-of month."""
     return calendar.previous_month(inputs_for(spark, input_dir).as_of)
@@ -124,8 +130,8 @@ def trailing_weeks(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- plan
 def plan_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Channel plan rows without the sentinel and informational columns."""
-    return inputs_for(spark, input_dir).channels
+    """Store channel plans, revenue targets and sentinel problems by account and month; returns the plans."""
+    return published.read(spark, inputs_for(spark, input_dir).stored_plans, "channel_plan").drop("period")
 
 
 def revenue_targets(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from uapace.operators import calendar, curve, digest, export, kpis, plan, split
 from uapace.session import lasting_dir, materialize
+from uapace.sinks import published
 from uapace.sources import read_table
 from uapace.sources.schemas import SCHEMAS
 from uapace.sources.tables import table_path
@@ -46,12 +47,17 @@ class SharedInputs:
     def batches(self) -> DataFrame:
         return read_table(self.spark, self.input_dir, "export_batches")
 
+    @cached_property
+    def tables(self) -> str:
+        """Where the ingest table, the quarantine within it, and the current export stay for other applications."""
+        return lasting_dir(self.spark, self.input_dir, "tables")
+
     # the versioned export
     @cached_property
     def ingested(self) -> DataFrame:
         """Every export row validated once and written, partitioned by validity."""
         rows = export.ingested_table(self.export, self.accounts)
-        return materialize(rows, "ingested_export", ["valid"])
+        return published.replace(rows, self.tables, "ingested_export", ["valid"])
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -63,7 +69,7 @@ class SharedInputs:
 
     @cached_property
     def current(self) -> DataFrame:
-        return materialize(export.current(self.valid), "current_export", ["category"])
+        return published.replace(export.current(self.valid), self.tables, "current_export", ["category"])
 
     @cached_property
     def as_of(self) -> DataFrame:
@@ -100,6 +106,20 @@ class SharedInputs:
     def channels(self) -> DataFrame:
         return plan.plan_channels(self.plan)
 
+    @cached_property
+    def stored_plans(self) -> str:
+        """The folder of the plan tables, each account's month published anew."""
+        folder = lasting_dir(self.spark, self.input_dir, "plans")
+        tables = {
+            "channel_plan": self.channels,
+            "revenue_targets": self.revenue_targets,
+            "sentinel_problems": plan.sentinel_check(self.plan),
+        }
+        month = F.date_format("plan_month", "yyyyMM")
+        periods = self.plan.select("account_id", month.alias("period")).distinct()
+        published.publish({name: t.withColumn("period", month) for name, t in tables.items()}, periods, folder)
+        return folder
+
     @cached_property
     def revenue_targets(self) -> DataFrame:
         return plan.revenue_targets(self.plan)
