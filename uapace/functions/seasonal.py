@@ -1,17 +1,16 @@
-"""Seasonal decomposition and ARMA forecasts of one short daily series.
+"""Seasonal decomposition and ARMA models of short daily series, and forecasts from them.
 
-This module runs inside Spark's ``mapInPandas`` tasks, which stream through partitions of
-daily histories, and therefore imports nothing but NumPy and pandas (it is shipped to the
-Python workers by value).
+This module runs inside Spark's ``mapInPandas`` tasks, one row for each series, and therefore
+imports nothing but NumPy and pandas (it is shipped to the Python workers by value).
 
 * STL follows Cleveland, Cleveland, McRae and Terpenning, "STL: A Seasonal-Trend
   Decomposition Procedure Based on Loess" (1990): inner loop only (no robustness weights),
   degree-1 loess everywhere, low-pass window the next odd number above the period, and the
   trend window the next odd integer above ``1.5 * period / (1 - 1.5 / seasonal)``.
 * The adjusted series (data minus season) is forecast by a random walk, an ARMA(1,1) with a
-  mean, or a seasonal ARMA(1,1) at the season's lag (Box and Jenkins). Both coefficients are
-  chosen inside (-1, 1) by a deterministic coarse-to-fine search on the conditional sum of
-  squares, evaluated for the whole grid at once.
+  mean, or a seasonal ARMA(1,1) at the season's lag (Box and Jenkins). Mean, coefficients and
+  variance maximise the exact Gaussian likelihood, which a Kalman filter gives. It runs for many
+  pairs of coefficients at once, from a coarse grid to finer ones around the best.
 * The season is continued by repeating the last fitted cycle.
 """
 
@@ -38,6 +37,7 @@ SERIES_MODEL = {
     "ad_price": "stl_seasonal_arma",
 }
 FALLBACK = "last_value"
+LAGS = {"stl_arma": 1, "stl_seasonal_arma": PERIOD}
 
 
 def _next_odd(x: float) -> int:
@@ -126,129 +126,119 @@ def stl(y: np.ndarray, period: int, seasonal: int) -> tuple[np.ndarray, np.ndarr
     return season, trend
 
 
-def _grid_search(css, lo: float = -0.98, hi: float = 0.98) -> tuple[float, float]:
-    """Minimise ``css(a, b)`` (vectorised over arrays) on (-1, 1)^2, coarse to fine."""
-    best_a, best_b, step = 0.0, 0.0, (hi - lo) / 20
-    a_axis = np.linspace(lo, hi, 21)
-    b_axis = np.linspace(lo, hi, 21)
-    for _ in range(3):
-        a, b = np.meshgrid(a_axis, b_axis, indexing="ij")
-        cost = css(a.ravel(), b.ravel())
-        i = int(np.nanargmin(cost))
-        best_a, best_b = float(a.ravel()[i]), float(b.ravel()[i])
-        a_axis = np.clip(np.linspace(best_a - step, best_a + step, 11), -0.99, 0.99)
-        b_axis = np.clip(np.linspace(best_b - step, best_b + step, 11), -0.99, 0.99)
-        step /= 5
-    return best_a, best_b
-
-
-def arma_forecast(x: np.ndarray, horizon: int, lag: int) -> np.ndarray:
-    """Mean plus ARMA(1,1) at ``lag`` (1: plain ARMA; the period: seasonal ARMA), CSS fit."""
-    mu = float(np.mean(x))
-    z = x - mu
-    n = z.size
-
-    def residuals(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        e = np.zeros((a.size, n))
-        e[:, :lag] = z[:lag]
-        for start in range(lag, n, lag):
-            stop = min(start + lag, n)
-            width = stop - start
-            e[:, start:stop] = (
-                z[start:stop]
-                - a[:, None] * z[start - lag : start - lag + width]
-                - b[:, None] * e[:, start - lag : start - lag + width]
-            )
-        return e
-
-    def css(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.sum(residuals(a, b)[:, lag:] ** 2, axis=1)
-
-    phi, theta = _grid_search(css)
-    e = residuals(np.array([phi]), np.array([theta]))[0]
-    zz = np.concatenate([z, np.zeros(horizon)])
-    ee = np.concatenate([e, np.zeros(horizon)])
-    for t in range(n, n + horizon):
-        zz[t] = phi * zz[t - lag] + theta * ee[t - lag]
-    return mu + zz[n:]
-
-
-def forecast_values(y: np.ndarray, horizon: int, model: str) -> np.ndarray:
-    """``horizon`` future values of ``y`` under ``model`` (season added back)."""
+LARGEST = 0.99  # of either coefficient
+FIELDS = ["mean", "ar", "ma", "variance", "log_likelihood"]
+
+
+def _filter(x: np.ndarray, lag: int, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Log-likelihood, mean and variance of ``x`` for each pair of coefficients.
+
+    Values ``lag`` days apart form a series of their own, and all of those share their coefficients.
+    The best mean and variance for given coefficients follow from the filter itself.
+    """
+    n, steps = x.size, -(-x.size // lag)
+    level = x.mean()
+    rows = np.full(steps * lag, np.nan)
+    rows[:n] = x - level
+    spread = (1 + 2 * ar * ma + ma**2) / (1 - ar**2)  # variance of a prediction, over that of a shock
+    expected, ones = np.zeros((ar.size, lag)), np.zeros(ar.size)  # predictions of the values, and of a constant 1
+    logs, xx, xo, oo = (np.zeros(ar.size) for _ in range(4))
+    for now in rows.reshape(steps, lag):
+        there = int(np.isfinite(now).sum())  # the last row may be shorter
+        error, unit = now[:there] - expected[:, :there], 1 - ones
+        logs += there * np.log(spread)
+        xx += (error**2).sum(1) / spread
+        xo += error.sum(1) * unit / spread
+        oo += there * unit**2 / spread
+        gain = ma / spread
+        expected[:, :there] = ar[:, None] * now[:there] + gain[:, None] * error
+        ones = ar + gain * unit
+        spread = 1 + ma**2 - ma**2 / spread
+    mean = xo / oo
+    variance = np.maximum(xx - xo * mean, 1e-300) / n
+    likelihood = -0.5 * (n * (np.log(2 * np.pi * variance) + 1) + logs)
+    return likelihood, level + mean, variance
+
+
+def fit_arma(x: np.ndarray, lag: int) -> dict[str, float | None]:
+    """Mean, coefficients and variance of the likeliest ARMA(1,1) at ``lag`` (1: from day to day)."""
+    if np.ptp(x) <= 1e-9 * max(1.0, float(np.abs(x).max())):
+        return dict(zip(FIELDS, (float(x.mean()), 0.0, 0.0, 0.0, None), strict=True))
+    axis = np.concatenate([[-LARGEST, -0.97], np.linspace(-0.94, 0.94, 37), [0.97, LARGEST]])
+    ar, ma = (v.ravel() for v in np.meshgrid(axis, axis, indexing="ij"))
+    likelihood = _filter(x, lag, ar, ma)[0]
+    starts: list[int] = []  # the best places that are apart from one another
+    for k in np.argsort(-likelihood, kind="stable"):
+        if all(max(abs(ar[k] - ar[j]), abs(ma[k] - ma[j])) > 0.12 for j in starts):
+            starts.append(int(k))
+        if len(starts) == 6:
+            break
+    at, width = np.array([[ar[k], ma[k]] for k in starts]), 0.06
+    around = np.stack(np.meshgrid(*[np.linspace(-1, 1, 9)] * 2, indexing="ij"), -1).reshape(-1, 2)
+    for _ in range(6):
+        tried = np.clip(at[:, None] + width * around, -LARGEST, LARGEST)
+        likelihood = _filter(x, lag, *tried.reshape(-1, 2).T)[0].reshape(len(at), -1)
+        at = tried[np.arange(len(at)), likelihood.argmax(1)]
+        width *= 0.3
+    best = at[likelihood.max(1).argmax()]
+    likelihood, mean, variance = _filter(x, lag, best[:1], best[1:])
+    return dict(zip(FIELDS, map(float, (mean[0], *best, variance[0], likelihood[0])), strict=True))
+
+
+def arma_forecast(x: np.ndarray, horizon: int, lag: int, mean: float, ar: float, ma: float) -> np.ndarray:
+    """Expected further values of ``x`` under an ARMA(1,1) at ``lag``."""
+    z = x - mean
+    expected, spread = np.zeros(lag), (1 + 2 * ar * ma + ma**2) / (1 - ar**2)
+    for start in range(0, z.size, lag):
+        now = z[start : start + lag]
+        expected[: now.size] = ar * now + ma / spread * (now - expected[: now.size])
+        spread = 1 + ma**2 - ma**2 / spread
+    ahead = np.arange(horizon)
+    return mean + expected[(z.size + ahead) % lag] * ar ** (ahead // lag)
+
+
+def fit_series(y: np.ndarray, series: str) -> dict:
+    """The model of one gap-free history: what it takes to forecast it, and how it was fitted.
+
+    A history shorter than two seasons is forecast by its last value.
+    """
+    out = dict.fromkeys(["adjusted", "cycle", *FIELDS]) | {"model": FALLBACK, "n_days": y.size, "last": float(y[-1])}
+    if y.size < MIN_CYCLES * PERIOD or not np.isfinite(y).all():
+        return out
+    model = SERIES_MODEL[series]
     season, _ = stl(y, PERIOD, MODELS[model])
     adjusted = y - season
-    if model == "stl_random_walk":
-        base = np.full(horizon, adjusted[-1])
-    elif model == "stl_arma":
-        base = arma_forecast(adjusted, horizon, lag=1)
+    out |= {"model": model, "adjusted": adjusted, "cycle": season[-PERIOD:], "last": float(adjusted[-1])}
+    if model in LAGS:
+        out |= fit_arma(adjusted, LAGS[model])
+    return out
+
+
+def forecast_values(model: dict, horizon: int) -> np.ndarray:
+    """``horizon`` further values of the series that ``model`` was fitted to."""
+    if model["model"] in LAGS:
+        own = [model[k] for k in ("mean", "ar", "ma")]
+        base = arma_forecast(np.asarray(model["adjusted"]), horizon, LAGS[model["model"]], *own)
     else:
-        base = arma_forecast(adjusted, horizon, lag=PERIOD)
-    phase = y.size - PERIOD + (np.arange(horizon) % PERIOD)
-    return base + season[phase]
+        base = np.full(horizon, model["last"])
+    if model["model"] == FALLBACK:
+        return base
+    return base + np.asarray(model["cycle"])[np.arange(horizon) % PERIOD]
 
 
-def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Forecast one account's series from its gap-free history to its month end.
+def fit_models(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One model for each row of ``account_id, series, history, values``."""
+    for batch in batches:
+        found = [fit_series(np.asarray(y, float), x) for x, y in zip(batch["series"], batch["values"], strict=True)]
+        models = pd.DataFrame(found, columns=["model", "n_days", "adjusted", "cycle", "last", *FIELDS])
+        yield pd.concat([batch[["account_id", "series", "history"]].reset_index(drop=True), models], axis=1)
 
-    Input columns: ``account_id, series, dates, value, as_of, month_end``. A history shorter
-    than two seasons, or a fit that fails or produces non-finite values, is forecast by its
-    last value (model ``last_value``).
-    """
-    columns = ["account_id", "series", "dates", "raw_value", "model"]
-    pdf = pdf.sort_values("dates")
-    as_of = pd.Timestamp(pdf["as_of"].iloc[0])
-    month_end = pd.Timestamp(pdf["month_end"].iloc[0])
-    horizon = int((month_end - as_of).days)
-    if horizon <= 0:
-        return pd.DataFrame(columns=columns)
-    y = pdf["value"].to_numpy(dtype=float)
-    series = str(pdf["series"].iloc[0])
-    model = SERIES_MODEL[series]
-    values = None
-    if y.size >= MIN_CYCLES * PERIOD and np.all(np.isfinite(y)):
-        try:
-            values = forecast_values(y, horizon, model)
-        except Exception:
-            # one series failing to fit must not fail the job: it falls back below
-            values = None
-        if values is not None and not np.all(np.isfinite(values)):
-            values = None
-    if values is None:
-        model = FALLBACK
-        values = np.full(horizon, y[-1] if y.size else np.nan)
-    days = pd.date_range(as_of + pd.Timedelta(days=1), periods=horizon, freq="D")
-    return pd.DataFrame(
-        {
-            "account_id": pdf["account_id"].iloc[0],
-            "series": series,
-            "dates": days.date,
-            "raw_value": values.astype(float),
-            "model": model,
-        }
-    )
-
-
-def fit_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Forecast every series of a partition sorted by (account, series, day).
-
-    Batches arrive in order; each complete series is fitted as soon as the next one starts,
-    and the last, possibly unfinished, series is carried into the next batch. Memory holds
-    one batch plus one series, however many series the partition has.
-    """
-    carry = None
+
+def forecast_months(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Forecast each model's series from the day after ``as_of`` to ``month_end``."""
     for batch in batches:
-        if carry is not None:
-            batch = pd.concat([carry, batch], ignore_index=True)
-        if batch.empty:
-            continue
-        key = batch["account_id"].astype(str) + "|" + batch["series"].astype(str)
-        last = key.iloc[-1]
-        done = batch[key != last]
-        carry = batch[key == last]
-        if not done.empty:
-            yield pd.concat(
-                [fit_group(g) for _, g in done.groupby(["account_id", "series"], sort=False)],
-                ignore_index=True,
-            )
-    if carry is not None and not carry.empty:
-        yield fit_group(carry)
+        for row in batch.to_dict("records"):
+            days = pd.date_range(row["as_of"], row["month_end"], freq="D")[1:]
+            if len(days):
+                same = {k: row[k] for k in ("account_id", "series", "model")}
+                yield pd.DataFrame(same | {"dates": days.date, "raw_value": forecast_values(row, len(days))})

@@ -1,8 +1,7 @@
 """The month curve: actuals to date, then the forecast to month end, with running totals.
 
-Forecast-mode accounts fit one model per account and series in a pandas job streaming
-through partitions of daily histories; each series is short, so the work spreads over all
-accounts whatever their size.
+Forecast-mode accounts have one model per account and series, fitted in a pandas job and kept until
+the history changes; each series is short, so the work spreads over all accounts whatever their size.
 Actuals-mode accounts take their curve from the export's ``spending`` rows without a model.
 """
 
@@ -14,12 +13,17 @@ from pyspark.sql import functions as F
 
 from uapace import labels
 from uapace.functions import clamp_non_negative, ratio, seasonal
+from uapace.session import materialize
 
 # The fit runs in Python workers that may not have this package on their path.
 cloudpickle.register_pickle_by_value(seasonal)
 
 SERIES_COLUMNS = {"spend": "pred_spend", "ad_price": "ad_pred_price", "or_price": "or_pred_price"}
-FORECAST_SCHEMA = "account_id long, series string, dates date, raw_value double, model string"
+FORECAST_SCHEMA = "account_id long, series string, model string, dates date, raw_value double"
+MODEL_SCHEMA = (
+    "account_id long, series string, history long, model string, n_days int, adjusted array<double>, cycle array<double>,"
+    " last double, mean double, ar double, ma double, variance double, log_likelihood double"
+)
 CURVE_COLUMNS = [
     "pred_spend",
     "ad_pred_price",
@@ -32,25 +36,45 @@ CURVE_COLUMNS = [
 ]
 
 
-def fit_forecasts(spine: DataFrame, calendar: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Raw model output for every forecast day of every account and series.
+def histories(spine: DataFrame) -> DataFrame:
+    """One row per account and series: its daily ``values`` in order, and ``history``, a hash of them.
 
-    The gap-free histories (one row per day, so a series is bounded by its history length,
-    not by the account's number of export rows) are hash-partitioned by account and series
-    and sorted by day; a pandas function then streams through each partition and fits one
-    model per series, with no per-series call overhead and memory bounded by one Arrow batch
-    plus one series.
+    A row is bounded by the length of the history, not by the account's number of export rows.
     """
-    history = spine.join(calendar.select("account_id", "as_of", "month_end"), "account_id").select(
-        "account_id", "series", "dates", "value", "as_of", "month_end"
-    )
-    keys = ["account_id", "series"]
-    spread = (
-        history.repartition(partitions, *keys) if partitions else history.repartition(*keys)
-    )
-    return spread.sortWithinPartitions(*keys, "dates").mapInPandas(
-        seasonal.fit_partition, schema=FORECAST_SCHEMA
-    )
+    days = F.array_sort(F.collect_list(F.struct("dates", "value")))
+    rows = spine.groupBy("account_id", "series").agg(days.alias("days"))
+    return rows.select("account_id", "series", F.xxhash64("days").alias("history"), F.col("days.value").alias("values"))
+
+
+def fit_models(histories: DataFrame) -> DataFrame:
+    """The fitted model of every history, see :func:`uapace.functions.seasonal.fit_series`.
+
+    Fits take long and histories are small, so they are dealt out by the number of cores, not by size.
+    """
+    parts = 4 * histories.sparkSession.sparkContext.defaultParallelism
+    return histories.repartition(parts, "account_id", "series").mapInPandas(seasonal.fit_models, schema=MODEL_SCHEMA)
+
+
+def stored_models(histories: DataFrame, folder: str) -> DataFrame:
+    """The models of ``histories``, of which only those are fitted that ``folder`` doesn't hold yet.
+
+    ``refitted`` tells which. Models are found by their history, so several days' forecasts can be kept
+    side by side and a run that is repeated fits nothing.
+    """
+    spark, keys = histories.sparkSession, ["account_id", "series", "history"]
+    spark.createDataFrame([], MODEL_SCHEMA).write.mode("ignore").parquet(folder)
+    before = spark.read.schema(MODEL_SCHEMA).parquet(folder).select(keys).distinct()
+    new = materialize(histories.join(before, keys, "left_anti"), "changed_histories")
+    fit_models(new).write.mode("append").parquet(folder)
+    stored = spark.read.schema(MODEL_SCHEMA).parquet(folder).join(histories.select(keys), keys, "left_semi")
+    refitted = new.select(*keys, F.lit(True).alias("refitted"))
+    return stored.dropDuplicates(keys).join(refitted, keys, "left").withColumn("refitted", F.col("refitted").isNotNull())
+
+
+def model_forecasts(models: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Raw model output for every day after ``as_of`` through ``month_end`` of every account and series."""
+    months = calendar.select("account_id", "as_of", "month_end")
+    return models.join(months, "account_id").mapInPandas(seasonal.forecast_months, schema=FORECAST_SCHEMA)
 
 
 def forecast_backtest(spine: DataFrame, calendar: DataFrame, holdout_days: int = 7) -> DataFrame:
@@ -68,7 +92,7 @@ def forecast_backtest(spine: DataFrame, calendar: DataFrame, holdout_days: int =
     )
     history = spine.join(cut.select("account_id", F.col("as_of").alias("_cut")), "account_id")
     history = history.filter(F.col("dates") <= F.col("_cut")).drop("_cut")
-    predicted = all_series(fit_forecasts(history, cut))
+    predicted = all_series(model_forecasts(fit_models(histories(history)), cut))
     actual = spine.select("account_id", "series", "dates", F.col("value").alias("actual"))
     scored = predicted.join(actual, ["account_id", "series", "dates"])
     error = F.col("value") - F.col("actual")

@@ -144,8 +144,9 @@ class SharedInputs:
     # the month curve
     @cached_property
     def forecast_raw(self) -> DataFrame:
-        """Model output, fitted once and materialised for every later consumer."""
-        return materialize(curve.fit_forecasts(self.spine, self.calendar), "forecast")
+        """Model output, materialised for every later consumer; only changed histories are fitted anew."""
+        models = curve.stored_models(curve.histories(self.spine), lasting_dir(self.spark, self.input_dir, "models"))
+        return materialize(curve.model_forecasts(models, self.calendar), "forecast")
 
     @cached_property
     def forecasts(self) -> DataFrame:
