@@ -7,6 +7,7 @@ columns of ``documents``; the last returns the place of every remaining token.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from uapace.llm import queries
 from uapace.llm.decontaminate import benchmark_overlap, contaminated
@@ -23,9 +24,12 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without letters go."""
-    found = predict_languages(docs, train_languages(docs))
-    return _without(docs, found.filter(found.lang_pred == UNKNOWN))
+    """Documents whose language can be told; those without a language get the predicted one."""
+    found = materialize(predict_languages(docs, train_languages(docs)).select("doc_id", "lang_pred"), "languages")
+    unnamed = docs.filter("lang IS NULL AND doc_id IS NOT NULL").select("doc_id")
+    named = found.join(unnamed, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("lang_pred").alias("_predicted"))
+    kept = _without(docs, found.filter(found.lang_pred == UNKNOWN)).join(named, "doc_id", "left")
+    return kept.withColumn("lang", F.coalesce("lang", "_predicted")).select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

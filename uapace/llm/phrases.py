@@ -124,20 +124,31 @@ def _windows(rows: DataFrame, bitmap: np.ndarray) -> DataFrame:
     return rows.mapInArrow(lead, ", ".join(["lang string", *(f"{x} binary" for x in columns), "n bigint"]))
 
 
-def _phrase_counts(windows: DataFrame) -> DataFrame:
-    """``lang``, ``words`` (0 to 4), ``phrase`` and ``f`` of every prefix of a window.
+def _rolled_up(windows: DataFrame, names: list[str]) -> DataFrame:
+    """``lang``, ``words``, ``phrase`` and ``f`` of every prefix of windows that have only the words ``names``.
 
     The row without words counts all words of its language.
     """
-    names = [f"w{k + 1}" for k in range(LONGEST)]
     summed = windows.rollup("lang", *names).agg(F.sum("n").alias("f"), F.grouping_id().alias("_left_out"))
     # One more bit of the grouping id is set for every word that was summed over.
-    words = LONGEST - F.bit_count("_left_out")
+    words = len(names) - F.bit_count("_left_out")
     last = F.element_at(F.array(F.lit(b""), *names), (words + 1).cast("int"))
-    listed = summed.filter("_left_out < 16").withColumn("words", words.cast("int")).filter(last.isNotNull())
+    listed = summed.filter(F.col("_left_out") < 2 ** len(names)).withColumn("words", words.cast("int")).filter(last.isNotNull())
     return listed.select("lang", "words", F.concat_ws(" ", *(F.col(x).cast("string") for x in names)).alias("phrase"), "f")
 
 
+def _phrase_counts(windows: DataFrame, least: int) -> DataFrame:
+    """Counts of all phrases seen ``least`` times or more, and of all words of each language.
+
+    Most windows are single words. They have no longer prefixes to add up, so they go apart.
+    """
+    longer = _rolled_up(windows.filter("w2 IS NOT NULL"), [f"w{k + 1}" for k in range(LONGEST)])
+    single = _rolled_up(windows.filter("w2 IS NULL"), ["w1"])
+    both = longer.filter((F.col("words") < 2) | (F.col("f") >= least)).unionByName(single)
+    counts = both.groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f"))
+    return counts.filter((F.col("f") >= least) | (F.col("words") == 0))
+
+
 def _part(phrase: str | Column, start: Column | int, length: Column | int) -> Column:
     return F.array_join(F.slice(F.split(phrase, " ", -1), start, length), " ")
 
@@ -190,8 +201,8 @@ def mine_phrases(
         F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("_lang"),
         F.col(text_col).cast("binary").alias("_text"),
     )
-    counts = _phrase_counts(_windows(rows, _frequent_runs(rows, least)))
-    counts = materialize(counts.filter((F.col("f") >= least) | (F.col("words") == 0)), "phrase_counts")
+    windows = materialize(_windows(rows, _frequent_runs(rows, least)), "phrase_windows")
+    counts = materialize(_phrase_counts(windows, least), "phrase_counts")
     phrases, totals = counts.filter("words > 0"), counts.filter("words = 0").select("lang", F.col("f").alias("n"))
     kept = _scored(phrases).join(_inside_longer(phrases), ["lang", "phrase"], "left")
     kept = kept.filter(F.col("longer").isNull() | (100 * F.col("longer") < absorbed * F.col("a")))
