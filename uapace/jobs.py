@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from uapace.operators import calendar, curve, digest, export, kpis, plan, split, weekly
+from uapace.operators import calendar, curve, digest, export, insights, kpis, plan, split, weekly
 from uapace.plans import editions
 from uapace.plans.inputs import inputs_for
 from uapace.session import lasting_dir
@@ -437,3 +437,22 @@ def source_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     return weekly.source_reconciliation(
         split.same_period_rows(i.current), split.period_daily_rows(i.current), i.facts, i.as_of
     )
+
+
+# ---------------------------------------------------------------- insights
+def portfolio_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Month-to-date results over all accounts by currency and product, with totals by currency."""
+    i = inputs_for(spark, input_dir)
+    return insights.portfolio_summary(i.as_of, i.accounts, i.mtd_totals, i.target_totals)
+
+
+def roi_change_drivers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much each channel and region changed its account's paid ROI since last month."""
+    i = inputs_for(spark, input_dir)
+    return insights.roi_change_drivers(i.facts, i.as_of)
+
+
+def unusual_days(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Days on which a channel was far from its usual level."""
+    i = inputs_for(spark, input_dir)
+    return insights.unusual_days(kpis.channel_daily(i.facts), i.as_of)
