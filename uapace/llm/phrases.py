@@ -24,6 +24,8 @@ from uapace.session import materialize
 
 LONGEST = 4
 TEXT_AT_ONCE = 4 << 20  # bytes of text whose words a task holds at a time, or one longer text
+RUNS_AT_ONCE = 1 << 20  # hashes of runs that a task counts before it sends them on
+PART_BITS = 22  # of a run's 32-bit hash; runs that differ in these alone are counted together
 BITMAP_BITS = 1 << 27  # 16 MB
 NO_LANGUAGE = "und"
 BREAK = b"."  # stands for every character that ends a piece
@@ -70,6 +72,41 @@ def _known(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with all their lowest bytes first, which compresses well if they are small."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _packed(runs: list[np.ndarray], most: int) -> pa.RecordBatch:
+    """``part`` and ``data``: how often each hash occurs, ``most`` at most, in sorted steps."""
+    found, counts = np.unique(np.concatenate(runs), return_counts=True)
+    parts, starts = np.unique(found >> PART_BITS, return_index=True)
+    data = []
+    for own, n in zip(np.split(found & ((1 << PART_BITS) - 1), starts[1:]), np.split(np.minimum(counts, most), starts[1:]), strict=True):
+        data.append(_planes(np.concatenate([np.diff(own, prepend=0), n])))
+    return pa.record_batch([pa.array(parts, pa.int32()), pa.array(data, pa.binary())], ["part", "data"])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """``run``: hashes that occur ``least`` times or more in packed counts, which come sorted by part."""
+    part, counts = None, np.zeros(1 << PART_BITS, np.uint32)
+
+    def frequent() -> pa.RecordBatch:
+        found = np.flatnonzero(counts >= least) + ((part or 0) << PART_BITS)
+        return pa.record_batch([pa.array(found, pa.int64())], ["run"])
+
+    for batch in batches:
+        for number, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            if number != part:
+                yield frequent()
+                part = number
+                counts[:] = 0
+            steps, n = np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0].reshape(2, -1)
+            places = np.cumsum(steps)
+            counts[places] = np.minimum(counts[places] + n, least)
+    yield frequent()
+
+
 def _frequent_runs(rows: DataFrame, least: int) -> np.ndarray:
     """A bitmap with a bit for every run of two or three words seen ``least`` times or more."""
     bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
@@ -78,20 +115,25 @@ def _frequent_runs(rows: DataFrame, least: int) -> np.ndarray:
 
         def count(batches: Iterator[pa.RecordBatch], sent=sent, more=more) -> Iterator[pa.RecordBatch]:
             frequent = once_a_worker(sent, lambda data: data)
+            runs, held = [], 0
             for language, words, names in _chunks(batches):
                 *shorter, hashes = islice(_hashes(language, words, names), more)
                 inside = np.logical_and.reduce([words[k : len(words) - more + k] >= 0 for k in range(more + 1)])
                 for known in (_known(frequent, x) for x in shorter):
                     inside &= known[:-1] & known[1:]
-                runs, counts = np.unique(hashes[inside], return_counts=True)
-                yield pa.record_batch([pa.array(runs), pa.array(counts)], ["run", "n"])
-
-        counted = rows.mapInArrow(count, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
+                runs.append(hashes[inside])
+                held += len(runs[-1])
+                if held >= RUNS_AT_ONCE:
+                    yield _packed(runs, least)
+                    runs, held = [], 0
+            if held:
+                yield _packed(runs, least)
+
+        packed = rows.mapInArrow(count, "part int, data binary").repartition("part").sortWithinPartitions("part")
+        counted = packed.mapInArrow(lambda batches: _add_up(batches, least), "run bigint")
         place = F.col("run") % BITMAP_BITS + 1
-        parts = (
-            counted.filter(F.col("n") >= least)
-            .groupBy(F.bitmap_bucket_number(place).alias("part"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+        parts = counted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
         )
         for part, bits in parts.collect():  # 16 MB at most
             bitmap[(part - 1) * len(bits) : part * len(bits)] |= np.frombuffer(bits, np.uint8)
