@@ -40,6 +40,19 @@ def test_record_ids_hold_any_page_id():
         assert page_of(f"<{record_uri(n)}>") == n
 
 
+def test_texts_that_repeat_themselves_are_compared_in_time_with_their_length(spark):
+    items = {"one": "kilu " * 400, "two": "kilu tuve " * 200, "tail": "kilu " * 20 + prose(70, 9)}
+    own = {1: "kilu " * 20_000, 2: "tuve kilu " * 10_000, 3: "kilu " * 12, 4: "kilu " * 300 + prose(70, 9) + " kilu" * 12}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
+    found = {r.doc_id: (r.n_words, r.n_hit, r.items) for r in benchmark_overlap(documents(spark, own), benchmark).collect()}
+    assert found == {
+        1: (20_000, 20_000, ["one", "tail"]),
+        2: (20_000, 20_000, ["two"]),
+        3: (12, 0, []),
+        4: (321, 309, ["one", "tail"]),
+    }
+
+
 def test_benchmark_passages_are_found_to_the_word(spark):
     passage, short = prose(50, 20), "Kilu tuve!"
     items = {"a": passage, "b": short, "c": "", "d": None, "e": prose(51, 13), "f": "語 " * 14, None: prose(52, 15)}

@@ -3,8 +3,9 @@
 Of every ``window - 4`` neighbouring runs of five words, the one with the smallest hash is kept as
 a fingerprint. Two texts that share ``window`` words in a row share all runs within them, so they keep
 the same smallest one: no shared passage of that length is missed, while about four fifths of the
-runs never leave their document. Documents and items that share a fingerprint are laid side by
-side at that place, and the hit is extended over the words that really agree.
+runs never leave their document. Where a document has a fingerprint of an item, the hit is extended:
+each window around it is looked up, word for word, among those of the items. However often a text repeats
+itself, the work grows only with its length.
 
 Everything here is DataFrame functions, so the words never leave the JVM.
 """
@@ -35,14 +36,15 @@ def fingerprints(found: Column, run: int, span: int) -> Column:
     """
     low = (1 << PLACE_BITS) - 1
 
+    # Neighbours are read one by one: within a loop, slice() copies the whole array each time.
     def smallest(runs: Column) -> Column:
         last = F.greatest(F.size(runs) - span, F.lit(0))
-        return F.transform(F.sequence(F.lit(0), last), lambda i: F.array_min(F.slice(runs, i + 1, span)))
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.least(*(F.get(runs, i + k) for k in range(span))))
 
     def marks(own: Column) -> Column:
         runs = F.transform(
             F.sequence(F.lit(0), F.size(own) - run),
-            lambda i: F.xxhash64(F.slice(own, i + 1, run)).bitwiseAND(F.lit(-1 - low)).bitwiseOR(i.cast("bigint")),
+            lambda i: F.xxhash64(*(F.get(own, i + k) for k in range(run))).bitwiseAND(F.lit(-1 - low)).bitwiseOR(i.cast("bigint")),
         )
         return F.when(F.size(own) >= run, F.array_distinct(let(runs, smallest)) if span > 1 else runs)
 
@@ -60,6 +62,22 @@ def _placed(table: DataFrame, found: Column, runs: list[tuple[int, int]], *keep:
     return parts.select(*keep, "_run", F.shiftright("_mark", PLACE_BITS).alias("_hash"), place.alias("_at"))
 
 
+def _window(found: Column, start: Column, size: Column, most: int) -> Column:
+    """``size`` words, ``most`` at most, from place ``start`` on; no word holds a blank."""
+    return F.concat_ws(" ", *(F.when(size > k, F.get(found, start + k)) for k in range(most)))
+
+
+def _covered(spans: Column) -> Column:
+    """How many places lie in at least one of ``spans`` (start, end)."""
+
+    def add(so_far: Column, span: Column) -> Column:
+        more = F.greatest(span["end"] - F.greatest(span["start"], so_far["to"]), F.lit(0))
+        return F.struct((so_far["n"] + more).alias("n"), F.greatest(so_far["to"], span["end"]).alias("to"))
+
+    start = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).alias("to"))
+    return F.aggregate(F.sort_array(spans), start, add, lambda total: total["n"])
+
+
 def benchmark_overlap(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -85,7 +103,6 @@ def benchmark_overlap(
         benchmark.select(F.col(item_col).cast("string").alias("_item"), words(F.col(item_text_col)).alias("_words"))
         .filter(F.size("_words") > 0)
         .distinct()
-        .withColumn("_key", F.xxhash64("_item", "_words"))
         .withColumn("_length", F.size("_words"))
     )
     items = materialize(items, "benchmark_items")
@@ -93,50 +110,51 @@ def benchmark_overlap(
     short = items.filter(F.col("_length") < window).select("_length").distinct().collect()
     lengths = sorted(x[0] for x in short)
     long_runs = [(RUN, window - RUN + 1)]
-    marks = _placed(items.filter(F.col("_length") >= window), F.col("_words"), long_runs, "_key", "_length")
+    marks = _placed(items.filter(F.col("_length") >= window), F.col("_words"), long_runs)
     for n in lengths:
-        own = _placed(items.filter(F.col("_length") == n), F.col("_words"), [(n, 1)], "_key", "_length")
-        marks = marks.unionByName(own)
-    marks = materialize(marks.withColumnRenamed("_at", "_item_at"), "benchmark_fingerprints")
+        marks = marks.unionByName(_placed(items.filter(F.col("_length") == n), F.col("_words"), [(n, 1)]))
+    marks = materialize(marks.select("_run", "_hash").distinct(), "benchmark_fingerprints")
+    size = F.least(F.lit(window), F.col("_length"))
+    own = F.transform(F.sequence(F.lit(0), F.col("_length") - size), lambda i: _window(F.col("_words"), i, size, window))
+    windows = materialize(items.select("_item", F.explode(own).alias("_window")).distinct(), "benchmark_windows")
 
     read = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     placed = _placed(read, words(F.col("_text")), long_runs + [(n, 1) for n in lengths], "_id")
-    aligned = placed.join(marks, ["_run", "_hash"]).select(
-        "_id", F.struct("_key", "_length", (F.col("_at") - F.col("_item_at")).alias("_shift")).alias("_match")
-    )
-    matches = materialize(aligned.groupBy("_id").agg(F.collect_set("_match").alias("_matches")), "aligned_items")
+    shared = placed.join(marks, ["_run", "_hash"]).groupBy("_id")
+    places = materialize(shared.agg(F.collect_set(F.struct("_run", "_at")).alias("_places")), "shared_fingerprints")
+
+    # A window is its start times ``window + 1`` plus its size: numbers, unlike structs, are told apart by hashing.
+    def around(place: Column) -> Column:
+        """The windows that a fingerprint may stand for."""
+        at = place["_at"].cast("bigint")
+        first = F.greatest(at - (window - RUN), F.lit(0))
+        whole = F.transform(F.sequence(first, at), lambda i: i * (window + 1) + window)
+        single = F.array(at * (window + 1) + place["_run"])
+        return F.when(place["_run"] != RUN, single).otherwise(F.concat(whole, single) if RUN in lengths else whole)
+
+    def text_of(found: Column, code: Column) -> Column:
+        start, size = F.floor(code / (window + 1)).cast("int"), (code % (window + 1)).cast("int")
+        return F.struct(start.alias("start"), (start + size).alias("end"), _window(found, start, size, window).alias("text"))
 
-    # Lay each matched item over the document and keep the windows that agree word for word.
     def lay(found: Column) -> Column:
-        """The document's length, and the part of it that each matched item covers."""
-
-        def covered(m: Column) -> Column:
-            start, skip = F.greatest(m["_shift"], F.lit(0)), F.greatest(-m["_shift"], F.lit(0))
-            part = F.slice(found, start + 1, m["_length"] - skip)
-            return F.struct(m["_key"].alias("key"), start.alias("start"), skip.alias("skip"), part.alias("words"))
-
-        return F.struct(F.size(found).alias("size"), F.transform("_matches", covered).alias("parts"))
+        """The document's length, and its windows around shared fingerprints."""
+        near = F.array_distinct(F.flatten(F.transform("_places", around)))
+        texts = F.filter(F.transform(near, lambda code: text_of(found, code)), lambda w: w["end"] <= F.size(found))
+        return F.struct(F.size(found).alias("size"), texts.alias("windows"))
 
     beside = (
-        read.join(matches, "_id", "left")
+        read.join(places, "_id", "left")
         .select("_id", let(words(F.col("_text")), lay).alias("_laid"))
-        .select("_id", F.col("_laid.size").alias("n_words"), F.explode_outer("_laid.parts").alias("_m"))
-    )
-    texts = items.select(F.col("_key"), F.col("_item"), F.col("_words").alias("_own"), "_length")
-    laid = beside.join(texts, F.col("_m.key") == F.col("_key"), "left")
-    size = F.least(F.lit(window), F.col("_length"))
-    seen, own = F.col("_m.words"), F.slice("_own", F.col("_m.skip") + 1, F.size("_m.words"))
-    starts = F.filter(
-        F.when(F.size(seen) >= size, F.sequence(F.lit(0), F.size(seen) - size)),
-        lambda i: F.slice(seen, i + 1, size) == F.slice(own, i + 1, size),
+        .select("_id", F.col("_laid.size").alias("n_words"), F.explode_outer("_laid.windows").alias("_w"))
+        # Documents without such a window get a text that no window has, each its own, so that they spread.
+        .withColumn("_window", F.coalesce(F.col("_w.text"), F.concat(F.lit(" "), F.xxhash64("_id").cast("string"))))
     )
-    hit = F.flatten(F.transform(starts, lambda i: F.sequence(F.col("_m.start") + i, F.col("_m.start") + i + size - 1)))
-    laid = laid.select("_id", "n_words", hit.alias("_hit"), F.when(F.size(starts) > 0, F.col("_item")).alias("_item"))
+    hits = beside.join(windows.withColumn("_hit", F.lit(True)), "_window", "left")
     return (
-        laid.groupBy("_id")
+        hits.groupBy("_id")
         .agg(
             F.max("n_words").cast("bigint").alias("n_words"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("_hit")))).cast("bigint").alias("n_hit"),
+            _covered(F.collect_set(F.when(F.col("_hit"), F.struct("_w.start", "_w.end")))).alias("n_hit"),
             F.sort_array(F.collect_set("_item")).alias("items"),
         )
         .withColumnRenamed("_id", id_col)
