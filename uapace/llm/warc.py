@@ -119,8 +119,8 @@ def _bounds(pages: DataFrame, shard_bytes: int, samples: int = 20_000) -> np.nda
     shards = -(-(total or 0) // shard_bytes)
     if shards < 2:
         return np.array([], np.int64)
-    drawn = F.pmod(F.xxhash64("page_id"), F.lit(max(1, rows // samples))) == 0
-    ids = np.array([x[0] for x in pages.filter(drawn).select("page_id").collect()], np.int64)
+    drawn = F.pmod(F.xxhash64("page_id"), F.lit(max(1, rows // max(samples, 10 * shards)))) == 0
+    ids = pages.filter(drawn).select("page_id").toPandas()["page_id"].to_numpy(np.int64)
     return np.unique(np.sort(ids)[np.linspace(0, len(ids), shards + 1)[1:-1].astype(int)]) if len(ids) else ids
 
 
@@ -174,7 +174,7 @@ def write_archives(
     dealt = (
         rows.unionByName(notes)
         .withColumn("shard", shard)
-        .repartition(len(bounds) + 1, "shard")
+        .repartitionById(len(bounds) + 1, F.col("shard"))  # one task a shard, in their order
         .sortWithinPartitions("shard", "page_id", F.col("refers_to").asc_nulls_last(), "url", "html")
     )
 
