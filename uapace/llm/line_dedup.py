@@ -164,6 +164,8 @@ class LineIndex:
         dealt = keys.groupBy("_shard").cogroup(self.filters.groupBy("_shard"))
         maybe = dealt.applyInArrow(probe, "_key binary")
         shared = self.references.filter(F.col("docs") >= self.least_docs).join(maybe, "_key")
+        # Written first, so that neither side of the next join is dealt by key yet and a very common line can be split.
+        shared = materialize(shared, "shared_lines")
         lost = held.join(shared, "_key").filter("_id <> last")
         return lost.groupBy("_id").agg(F.collect_list("_key").alias("_keys"))
 
