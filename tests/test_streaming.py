@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows
-from uapace.operators import export
+from uapace.operators import export, kpis
 from uapace.plans.inputs import SharedInputs
 from uapace.session import work_dir
 from uapace.sources import read_table
 from uapace.streaming import current as stream
+from uapace.streaming import day_totals
 
 
 def _deliver(frame, folder, name):
@@ -33,6 +34,7 @@ def test_restart_neither_loses_nor_double_counts(spark):
 
     _deliver(first, inbox, "part-1")
     stream.receive(spark, f"{inbox}/*", store)
+    day_totals.update(spark, store)
     after_first = export.current(export.ingest(stream.received_rows(spark, store), accounts))
     expected_first = export.current(export.ingest(first, accounts))
     assert_same_rows(after_first.toPandas(), expected_first.toPandas(), label="first delivery")
@@ -53,7 +55,10 @@ def test_restart_neither_loses_nor_double_counts(spark):
         F.coalesce(F.sum("num_dev"), F.lit(0)).alias("num_dev"),
         F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(28,2)").alias("price"),
     )
-    assert_same_rows(stream.daily_totals(valid).toPandas(), batch_totals.toPandas(), label="daily totals")
+    for _ in range(2):
+        day_totals.update(spark, store)
+    days = day_totals.read(spark, store, accounts)
+    assert_same_rows(day_totals.daily_totals(days).toPandas(), batch_totals.toPandas(), label="daily totals")
 
 
 def test_rewritten_files_and_late_accounts_count(spark, tmp_path):
@@ -67,6 +72,11 @@ def test_rewritten_files_and_late_accounts_count(spark, tmp_path):
         pq.write_table(accounts.slice(0, known), tmp_path / "ua_accounts.parquet")
         inputs = SharedInputs(spark, str(tmp_path))
         assert_same_rows(export.current(inputs.streamed).toPandas(), inputs.current.toPandas(), label=f"{len(some)} rows, {known} accounts")
+        days, mtd = inputs.streamed_days, kpis.mtd_totals(inputs.facts, inputs.as_of).join(inputs.as_of, "account_id")
+        totals = kpis.daily_totals(inputs.summary, inputs.as_of).drop("is_as_of")
+        assert_same_rows(day_totals.daily_totals(days).toPandas(), totals.toPandas(), label=f"daily totals, {known} accounts")
+        streamed = day_totals.mtd_totals(days)
+        assert_same_rows(streamed.toPandas(), mtd.select(streamed.columns).toPandas(), label=f"month to date, {known} accounts")
     assert SharedInputs(spark, str(tmp_path)).streamed.count() == inputs.valid.count()
 
 

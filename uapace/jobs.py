@@ -17,7 +17,7 @@ from uapace.plans.inputs import inputs_for
 from uapace.session import lasting_dir
 from uapace.sinks import published
 from uapace.sinks.export_store import ExportStore
-from uapace.streaming import current as stream
+from uapace.streaming import day_totals
 
 
 # ---------------------------------------------------------------- export versions
@@ -378,14 +378,12 @@ def export_stream_current(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def stream_daily_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Daily totals per account kept by the stream."""
-    i = inputs_for(spark, input_dir)
-    return stream.daily_totals(i.streamed)
+    return day_totals.daily_totals(inputs_for(spark, input_dir).streamed_days)
 
 
 def stream_mtd_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Month-to-date totals per account kept by the stream."""
-    i = inputs_for(spark, input_dir)
-    return stream.mtd_totals(i.streamed)
+    return day_totals.mtd_totals(inputs_for(spark, input_dir).streamed_days)
 
 
 # ---------------------------------------------------------------- digest

@@ -21,6 +21,8 @@ from uapace.sinks import published
 from uapace.sources import read_table
 from uapace.sources.schemas import SCHEMAS
 from uapace.sources.tables import table_path
+from uapace.streaming import current as stream
+from uapace.streaming import day_totals
 
 
 class SharedInputs:
@@ -206,13 +208,22 @@ class SharedInputs:
 
     # the streamed export
     @cached_property
-    def streamed(self) -> DataFrame:
-        """Valid rows among all that the stream has received, once it has caught up with the export files."""
-        from uapace.streaming import current as stream
-
+    def stream_store(self) -> str:
+        """Where the stream keeps what it has received, once it has caught up with the export files."""
         store = lasting_dir(self.spark, self.input_dir, "export_stream")
         stream.receive(self.spark, f"{self.input_dir.rstrip('/')}/ua_export*.parquet", store)
-        return export.ingest(stream.received_rows(self.spark, store), self.accounts)
+        return store
+
+    @cached_property
+    def streamed(self) -> DataFrame:
+        """Valid rows among all that the stream has received."""
+        return export.ingest(stream.received_rows(self.spark, self.stream_store), self.accounts)
+
+    @cached_property
+    def streamed_days(self) -> DataFrame:
+        """Totals of each account and day, brought up to date with the stream."""
+        day_totals.update(self.spark, self.stream_store)
+        return day_totals.read(self.spark, self.stream_store, self.accounts)
 
     @cached_property
     def actuals_mode_calendar(self) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _new_run() -> str:
+def new_run() -> str:
+    """A name for a run that sorts after those of all earlier ones."""
     return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
@@ -26,7 +27,7 @@ def publish(tables: dict[str, DataFrame], periods: DataFrame, folder: str) -> No
 
     Rows with a ``period`` of their own are filed under it, all others under every period of their account.
     """
-    run = _new_run()
+    run = new_run()
     for name, table in tables.items():
         own = ["account_id", "period"] if "period" in table.columns else ["account_id"]
         filed = table.join(periods, own).withColumn("run", F.lit(run))
@@ -59,7 +60,7 @@ def replaced(spark: SparkSession, folder: str) -> DataFrame:
 
 def replace(table: DataFrame, folder: str, name: str, partition_by: list[str]) -> DataFrame:
     """Write ``table`` whole as the newest version of ``name`` and read it back."""
-    spark, run = table.sparkSession, _new_run()
+    spark, run = table.sparkSession, new_run()
     table.write.partitionBy(*partition_by).parquet(f"{folder}/{name}/{run}")
     listed = spark.createDataFrame([(name, run)], "name string, run string")
     listed.coalesce(1).write.mode("append").parquet(f"{folder}/versions")

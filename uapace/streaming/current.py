@@ -1,4 +1,4 @@
-"""Keep the current export, daily totals and month-to-date totals up to date from a stream.
+"""Keep the current export up to date from a stream.
 
 Export rows arrive as an unbounded stream, in any order and possibly days late. Spark's own Parquet
 sink appends each of them once to one table, valid or not. Rows are judged when that table is read,
@@ -17,12 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from uapace import labels
-from uapace.functions import sum_or_zero, sum_where
-from uapace.operators import export
 from uapace.sources.schemas import EXPORT_SCHEMA
 
-MONEY_SUM = "decimal(28,2)"
 NO_AGE_LIMIT = "1000000d"  # reaches back beyond any file's time
 # Rows are kept with the file that brought them, and its time, which tells its versions apart.
 VERSION = {"source_file": "file_path", "source_time": "file_modification_time"}
@@ -42,7 +38,7 @@ def receive(spark: SparkSession, location: str, store: str, max_files: int | Non
     files that were rewritten since are copied and come in through a second source.
     """
     spark.createDataFrame([], RECEIVED_SCHEMA).write.mode("ignore").parquet(f"{store}/rewritten/none")
-    known = _received(spark, store).groupBy("source_file").agg(F.max("source_time").alias("_time"))
+    known = received(spark, store).groupBy("source_file").agg(F.max("source_time").alias("_time"))
     delivered = _with_version(spark.read.schema(EXPORT_SCHEMA).parquet(location))
     now = delivered.select(*VERSION).distinct()
     rewritten = [r[0] for r in now.join(known, "source_file").filter("source_time > _time").select("source_file").collect()]
@@ -66,48 +62,17 @@ def receive(spark: SparkSession, location: str, store: str, max_files: int | Non
     )
 
 
-def _received(spark: SparkSession, store: str) -> DataFrame:
+def received(spark: SparkSession, store: str) -> DataFrame:
+    """Every row ever received, with the version of the file that brought it."""
     spark.createDataFrame([], RECEIVED_SCHEMA).write.mode("ignore").parquet(f"{store}/received")
     return spark.read.schema(RECEIVED_SCHEMA).parquet(f"{store}/received")
 
 
-def received_rows(spark: SparkSession, store: str) -> DataFrame:
-    """Every export row received so far, of rewritten files only the newest version's."""
-    rows = _received(spark, store)
-    newest = rows.groupBy("source_file").agg(F.max("source_time").alias("source_time"))
-    return rows.join(newest, list(VERSION), "left_semi").drop(*VERSION)
-
-
-def daily_totals(valid: DataFrame) -> DataFrame:
-    """Spend, volume and revenue per account and day of the current export of ``valid`` rows."""
-    daily = export.current(valid.filter(F.col("category") == "daily"))
-    return daily.groupBy("account_id", F.col("day").alias("dates")).agg(
-        sum_or_zero("spending").cast(MONEY_SUM).alias("spending"),
-        sum_or_zero("num_dev").cast("long").alias("num_dev"),
-        sum_or_zero("price").cast(MONEY_SUM).alias("price"),
-    )
+def newest_files(spark: SparkSession, store: str) -> DataFrame:
+    """``source_file`` and ``source_time``: the newest version of each file received."""
+    return received(spark, store).groupBy("source_file").agg(F.max("source_time").alias("source_time"))
 
 
-def mtd_totals(valid: DataFrame) -> DataFrame:
-    """Month-to-date totals per account as of its latest daily day in the current export."""
-    daily = export.current(valid.filter(F.col("category") == "daily"))
-    paid = F.col("channel_type") == labels.PAID
-    organic = F.col("channel_type") == labels.ORGANIC
-    per_day = daily.groupBy("account_id", "day").agg(
-        sum_or_zero("price").alias("price_all"),
-        sum_where(paid, F.col("price")).alias("price_ad"),
-        sum_where(organic, F.col("price")).alias("price_or"),
-        sum_where(paid, F.col("spending")).alias("spend_ad"),
-    )
-    as_of = per_day.groupBy("account_id").agg(F.max("day").alias("as_of"))
-    return (
-        per_day.join(as_of, "account_id")
-        .filter((F.col("day") >= F.trunc(F.col("as_of"), "month")) & (F.col("day") <= F.col("as_of")))
-        .groupBy("account_id", "as_of")
-        .agg(
-            sum_or_zero("price_all").cast(MONEY_SUM).alias("cumulate_all_price"),
-            sum_or_zero("price_ad").cast(MONEY_SUM).alias("cumulate_ad_price"),
-            sum_or_zero("price_or").cast(MONEY_SUM).alias("cumulate_or_price"),
-            sum_or_zero("spend_ad").cast(MONEY_SUM).alias("cumulate_spend"),
-        )
-    )
+def received_rows(spark: SparkSession, store: str) -> DataFrame:
+    """Every export row received so far, of rewritten files only the newest version's."""
+    return received(spark, store).join(newest_files(spark, store), list(VERSION), "left_semi").drop(*VERSION)
