@@ -100,7 +100,7 @@ def test_columns_are_matched_by_name_and_texts_survive(spark, tmp_path):
         rows = spark.createDataFrame(own, kind).withColumn("more", F.lit("x")).select(columns)
         rows.write.options(**CSV_FORMAT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(paths[-1])
     assert dict(read_csv_by_header(spark, paths, kind).collect()) == texts
-    with pytest.raises(ValueError, match="part0 lacks the columns more"):
+    with pytest.raises(ValueError, match="part0.* lacks the columns more"):
         read_csv_by_header(spark, paths, StructType([*kind, StructField("more", StringType())]))
 
 

@@ -59,9 +59,9 @@ def test_streamed_ids_beyond_double_precision_stay_apart(spark):
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     names = list(EXPORT_SCHEMA.names)
     values = {"account_id": "7", "export_id": "70", "category": "daily", "num_dev": "10", "num_rech_dev": "1", "exported_at": "2028-02-02T08:00:00Z"}
-    for order, name in ((names, "a.csv"), (names[::-1], "b.csv")):
+    for order, name in ((names, "a.csv"), (names[::-1], "b 100%.csv")):
         (tmp_path / name).write_text(",".join(order) + "\n" + ",".join(values.get(n, "") for n in order) + "\n", encoding="utf-8")
-    rows = read_export_files(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")], "csv").collect()
+    rows = read_export_files(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b 100%.csv")], "csv").collect()
     assert [(r.account_id, r.num_dev, r.num_rech_dev) for r in rows] == [(7, 10, 1)] * 2
     (tmp_path / "c.csv").write_text("account_id\n7\n", encoding="utf-8")
     with pytest.raises(ValueError, match="num_dev"):

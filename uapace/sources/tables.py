@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from uapace.sources.schemas import EXPORT_SCHEMA, SCHEMAS
@@ -32,19 +35,36 @@ CSV_FORMAT = {
 _READ_CSV = CSV_FORMAT | {"mode": "FAILFAST", "multiLine": True, "nullValue": "\x00", "emptyValue": ""}
 
 
+def _path(uri: str) -> str:
+    """A file's path as readers take it; Spark gives it encoded, with one slash or three."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+
+
+def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files in ``paths`` by the columns that their first line names, found in one job for all."""
+    lines = spark.read.text(list(paths))
+    own = lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    placed = own.filter("start = 0").withColumn("place", F.monotonically_increasing_id())
+    first = placed.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    found: dict[tuple[str, ...], list[str]] = {}
+    headers = {_path(file): header for file, header in first.collect()}
+    for file in sorted(map(_path, lines.inputFiles())):
+        found.setdefault(tuple(next(csv.reader([headers.get(file, "")]), [])), []).append(file)
+    return found
+
+
 def read_csv_by_header(spark: SparkSession, paths: Sequence[str], declared: StructType) -> DataFrame:
-    """CSV files, or folders of files with one header each, as the columns of ``declared``.
+    """CSV files, or folders of files, each with a header of one line, as the columns of ``declared``.
 
     Columns are matched by name, in whatever order a file has them; others are left out. A missing
     column raises here, an unreadable value when the rows are read; both errors name the file.
     """
     known = {f.name: f for f in declared.fields}
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for path in paths:
-        names = spark.read.options(**_READ_CSV).csv(path).columns
+    by_header = _files_by_header(spark, paths)
+    for names, files in by_header.items():
         if missing := [n for n in declared.names if n not in names]:
-            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-        by_header.setdefault(tuple(names), []).append(path)
+            raise ValueError(f"{files[0]} lacks the columns {', '.join(missing)}")
     parts = []
     for names, files in by_header.items():
         schema = StructType([known.get(n, StructField(n, StringType())) for n in names])
