@@ -14,6 +14,26 @@ from uapace.session import INPUT_A_PARTITION, fit_shuffles
 from uapace.sources.schemas import EXPORT_SCHEMA
 
 
+def _optimized(table) -> str:
+    return table._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_median_is_sorted_once(spark):
+    first = dt.date(2021, 3, 1)
+    # One channel that spends 10 to 12 a day, but 100 on the last.
+    spent = [10 + day % 3 for day in range(20)] + [100]
+    days = spark.createDataFrame(
+        [(1, "a", first + dt.timedelta(k), v, 0, 0) for k, v in enumerate(spent)],
+        "account_id long, channel_name string, dates date, spending int, num_dev int, price int",
+    )
+    as_of = spark.createDataFrame([(1, first + dt.timedelta(20))], "account_id long, as_of date")
+    found = insights.unusual_days(days, as_of)
+    plan = _optimized(found)
+    assert plan.count("sort_array(") == 2 and "array_sort(" not in plan
+    (row,) = found.collect()
+    assert (row.dates, row.measure, row.value, row.usual, row.spread) == (first + dt.timedelta(20), "spending", 100, 11, 1)
+
+
 def test_series_are_fitted_together(monkeypatch):
     rng = np.random.default_rng(5)
     series = [rng.normal(size=n).cumsum() + 50 for n in (90, 70, 81, 90)]

@@ -89,10 +89,15 @@ def roi_change_drivers(facts: DataFrame, as_of: DataFrame) -> DataFrame:
     )
 
 
-def _median(values: Column) -> Column:
-    """Exact median of an array with an even number of decimals."""
-    ordered = F.array_sort(values)
-    return (ordered[USUAL_DAYS // 2 - 1] + ordered[USUAL_DAYS // 2]) * F.lit(0.5).cast("decimal(2,1)")
+def _with_median(rows: DataFrame, name: str, values: Column, kind: str) -> DataFrame:
+    """Adds the exact median of an array of ``USUAL_DAYS`` decimals.
+
+    The two middle values are exploded into a column. As a plain expression the sorted array would be put in
+    wherever the median is used, also within another one, and be sorted dozens of times a day.
+    """
+    rows = rows.withColumn(f"_{name}", F.explode(F.array(F.slice(F.sort_array(values), USUAL_DAYS // 2, 2))))
+    two = F.col(f"_{name}")
+    return rows.withColumn(name, ((two[0] + two[1]) * F.lit(0.5).cast("decimal(2,1)")).cast(kind))
 
 
 def unusual_days(channel_daily: DataFrame, as_of: DataFrame) -> DataFrame:
@@ -112,12 +117,13 @@ def unusual_days(channel_daily: DataFrame, as_of: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(m).cast("decimal(28,2)"), F.lit(0).cast("decimal(28,2)")).alias(m) for m in measures],
     )
     before = Window.partitionBy(*keys).orderBy("dates").rowsBetween(-USUAL_DAYS, -1)
-    rows = rows.withColumns({f"_{m}": F.collect_list(m).over(before) for m in measures})
-    listed = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"), F.col(f"_{m}").alias("before")) for m in measures])
-    rows = rows.filter(F.size("_price") == USUAL_DAYS).select(*keys, "dates", "missing", F.inline(listed))
-    rows = rows.withColumn("usual", _median(F.col("before")).cast("decimal(29,3)"))
+    rows = rows.withColumn("_days", F.collect_list(F.struct(*measures)).over(before))
+    listed = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"), F.col(f"_days.{m}").alias("before")) for m in measures])
+    rows = rows.filter(F.size("_days") == USUAL_DAYS).select(*keys, "dates", "missing", F.inline(listed))
+    rows = _with_median(rows, "usual", F.col("before"), "decimal(29,3)")
+    # Most days are near their median, so the spread is worked out for the others only.
+    rows = rows.filter((F.col("usual") > 0) & (2 * F.abs(F.col("value") - F.col("usual")) > F.col("usual")))
     distances = F.transform("before", lambda x: F.abs(x - F.col("usual")))
-    rows = rows.withColumn("spread", _median(distances).cast("decimal(30,4)"))
+    rows = _with_median(rows, "spread", distances, "decimal(30,4)")
     distance = F.abs(F.col("value") - F.col("usual"))
-    far = (F.col("usual") > 0) & (2 * distance > F.col("usual")) & (distance > 5 * F.col("spread"))
-    return rows.filter(far).select(*keys, "dates", "measure", "value", "usual", "spread", "missing")
+    return rows.filter(distance > 5 * F.col("spread")).select(*keys, "dates", "measure", "value", "usual", "spread", "missing")
