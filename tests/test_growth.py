@@ -47,3 +47,14 @@ def test_series_are_fitted_together(monkeypatch):
         assert len(calls) == 8
         for a, b in zip(alone, together, strict=True):
             np.testing.assert_allclose([a[k] for k in seasonal.FIELDS], [b[k] for k in seasonal.FIELDS], rtol=1e-9)
+
+
+def test_shuffles_grow_with_the_tables(spark):
+    session = spark.newSession()
+    first = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    fit_shuffles(session, 1000)
+    assert session.conf.get(first, None) is None
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    fit_shuffles(session, 500 * INPUT_A_PARTITION)
+    fit_shuffles(session, 300 * INPUT_A_PARTITION)
+    assert session.conf.get(first) == "500"
