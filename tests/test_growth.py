@@ -18,6 +18,25 @@ def _optimized(table) -> str:
     return table._jdf.queryExecution().optimizedPlan().toString()
 
 
+def _exchanges(table, keys: str = "") -> int:
+    physical = table._jdf.queryExecution().toString().split("Physical Plan")[-1]
+    return physical.count(f"Exchange hashpartitioning({keys}")
+
+
+def _versions(spark):
+    days = [dt.datetime(2021, 4, day) for day in (1, 2, 3)]
+    rows = [export_row(1, "daily", "2021-03-01", "ad", "a", "x", spend, 1, 1, 2, k, day) for k, (day, spend) in enumerate(zip(days, (5, 6, 9), strict=True))]
+    rows += [rows[-1], export_row(1, "daily", "2021-03-02", None, None, None, 1, 1, 1, 1, 0, days[0])]
+    return spark.createDataFrame(rows, EXPORT_SCHEMA).withColumn("day", F.to_date("dates"))
+
+
+def test_restatements_shuffle_the_export_once(spark):
+    found = export.restatements(_versions(spark))
+    assert _exchanges(found) == 1
+    (row,) = found.collect()
+    assert (row.n_versions, row.spending_change, row.num_dev_change, row.price_change) == (3, 4, 0, 0)
+
+
 def test_each_median_is_sorted_once(spark):
     first = dt.date(2021, 3, 1)
     # One channel that spends 10 to 12 a day, but 100 on the last.
