@@ -37,6 +37,16 @@ def test_restatements_shuffle_the_export_once(spark):
     assert (row.n_versions, row.spending_change, row.num_dev_change, row.price_change) == (3, 4, 0, 0)
 
 
+def test_batch_audit_shuffles_keys_once(spark):
+    batches = spark.createDataFrame(
+        [(k, 1, dt.datetime(2021, 4, k + 1), None) for k in range(3)],
+        "export_id long, account_id long, exported_at timestamp, received_at timestamp",
+    )
+    audit = export.batch_audit(batches, _versions(spark).withColumn("reason", F.lit(None).cast("string")))
+    assert _exchanges(audit, "account_id") == 1
+    assert {r.export_id: (r.n_rows, r.n_restating) for r in audit.collect()} == {0: (2, 0), 1: (1, 1), 2: (2, 2)}
+
+
 def test_each_median_is_sorted_once(spark):
     first = dt.date(2021, 3, 1)
     # One channel that spends 10 to 12 a day, but 100 on the last.
