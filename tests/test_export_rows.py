@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from uapace.operators import export
+from uapace.plans.inputs import SharedInputs
 from uapace.session import work_dir
 from uapace.sources.schemas import EXPORT_SCHEMA
 from uapace.sources.tables import read_export_files
@@ -44,6 +45,25 @@ def test_a_line_break_after_a_date_is_refused(spark):
     assert sorted(str(r.reason) for r in export.flag_rows(rows, accounts).collect()) == ["None", "bad_dates", "bad_dates"]
 
 
+def test_only_real_days_in_full_form_are_valid(spark):
+    days = ["2028-02-29", "2027-02-29", "0000-01-01", "0001-01-01", "9999-12-31", "2028-2-01", " 2028-02-01", "2028-02-01T00", "2028-00-10"]
+    weeks = ["2028-02-06~2028-02-12", "2028-02-06~2028-02-30", "0000-01-01~2028-02-12", "2028-02-06 2028-02-12"]
+    made = [{"dates": d} for d in days] + [{"dates": w, "category": "weekly"} for w in weeks]
+    rows = _rows(spark, *({"account_id": 1, "exported_at": _at(1)} | r for r in made))
+    kept = export.ingest(rows, spark.createDataFrame([(1,)], "account_id long"))
+    assert {r.dates: str(r.day) for r in kept.collect()} == {
+        "2028-02-29": "2028-02-29", "0001-01-01": "0001-01-01", "9999-12-31": "9999-12-31", "2028-02-06~2028-02-12": "None"
+    }
+
+
+def test_the_current_export_needs_no_ingest_table(spark, tmp_path):
+    _rows(spark, {"account_id": 1, "exported_at": _at(1)}, {"account_id": 2, "exported_at": _at(1)}).write.parquet(str(tmp_path / "ua_export.parquet"))
+    spark.createDataFrame([(1,)], "account_id long").write.parquet(str(tmp_path / "ua_accounts.parquet"))
+    inputs = SharedInputs(spark, str(tmp_path))
+    assert [r.account_id for r in inputs.current.collect()] == [1]
+    assert "ingested" not in vars(inputs)
+
+
 def test_streamed_ids_beyond_double_precision_stay_apart(spark):
     inbox, store = work_dir(spark, "test_inbox"), work_dir(spark, "test_stream")
     accounts = spark.createDataFrame([(BIG,), (BIG + 1,)], "account_id long")
