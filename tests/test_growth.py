@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import export_row
 from uapace.functions import seasonal
-from uapace.operators import export, insights
+from uapace.operators import export, insights, kpis
 from uapace.session import INPUT_A_PARTITION, fit_shuffles
 from uapace.sources.schemas import EXPORT_SCHEMA
 
@@ -98,6 +98,19 @@ def test_series_of_one_length_are_decomposed_together(monkeypatch):
         np.testing.assert_allclose(a["adjusted"], b["adjusted"], rtol=1e-9)
 
 
+def test_month_to_date_figures_shuffle_sums_alone(spark):
+    day = dt.date(2028, 2, 20)
+    facts = spark.createDataFrame(
+        [(1, day - dt.timedelta(k), "a", "r", "x", 1, 2, 3, 4) for k in range(60)],
+        "account_id long, dates date, channel_name string, region string, channel_type string,"
+        " spending int, num_dev int, num_rech_dev int, price int",
+    )
+    as_of = spark.createDataFrame([(1, day)], "account_id long, as_of date")
+    found = kpis.channel_region_actuals(facts, F.broadcast(as_of))
+    assert _exchanges(found) == 1
+    assert [(r.spending, r.num_dev, r.num_rech_dev, r.price) for r in found.collect()] == [(20, 40, 60, 80)]
+
+
 def test_shuffles_grow_with_the_tables(spark):
     session = spark.newSession()
     first = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
