@@ -71,3 +71,13 @@ def test_counts_beyond_64_bits_are_exact(spark):
 
 def test_no_documents(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_a_phrase_leaves_its_text_once(spark):
+    docs = spark.createDataFrame([("en", bytearray(b"very often " * 5_000))], "_lang string, _text binary")
+    every = phrases.np.full(phrases.BITMAP_BITS // 8, 255, phrases.np.uint8)
+    counts = phrases._phrase_counts(docs, every)
+    got = {(r.words, r.phrase): r.f for r in counts.collect()}
+    assert got[0, ""] == 10_000 and got[4, "often very often very"] == 4_998
+    # Nothing multiplies the rows on their way to the sums.
+    assert len(got) == 9 and "Expand" not in counts._jdf.queryExecution().toString()

@@ -1,11 +1,9 @@
 """Phrases whose words stand together more often than their parts explain.
 
-Each word leads a window of up to four words that ends with its piece of text. Only these longest
-windows are counted; Spark's ROLLUP adds them up to the counts of all shorter phrases, so no phrase
-length is listed on its own. As rare phrases are never reported, windows also end where two or three
-words in a row are rare together. To know that, such runs are first counted by a short hash, and a bitmap
-of fixed size tells the frequent ones. Where it errs, a window is longer than need be, which changes
-no count.
+Each task counts the phrases of a few megabytes of text at a time, and Spark adds these counts up. As rare
+phrases are never reported, those with two or three words in a row that are rare together are left out. To
+know that, such runs are first counted by a short hash, and a bitmap of fixed size tells the frequent ones.
+Where it errs, a rare phrase is counted too, which changes no other count.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +30,8 @@ NO_LANGUAGE = "und"
 BREAK = b"."  # stands for every character that ends a piece
 PIECES = bytes.maketrans(UPPER.encode() + b",;:!?\n\x0b\x0c\r", UPPER.lower().encode() + BREAK * 9)
 SALTS = 64
+ROWS_AT_ONCE = 100_000
+BYTE_WEIGHTS = np.random.default_rng(1).integers(1 << 62, size=256, dtype=np.uint64) * 2 + 1  # by place in a word
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, pa.Array]]:
@@ -51,15 +52,26 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
 def _numbered(by_language: dict[str, list[bytes]]) -> Iterator[tuple[str, np.ndarray, pa.Array]]:
     for language, texts in by_language.items():
         # The break at the front is always number 0.
-        words = (BREAK + BREAK.join(texts)).translate(PIECES).replace(BREAK, b" . ").split()
-        coded = pa.array(words, pa.binary()).dictionary_encode()
+        text = (BREAK + BREAK.join(texts)).translate(PIECES).replace(BREAK, b" . ").strip()
+        ends = pa.py_buffer(np.array([0, len(text)], np.int64))
+        whole = pa.Array.from_buffers(pa.large_string(), 1, [None, ends, pa.py_buffer(text)])
+        coded = pc.ascii_split_whitespace(whole).values.dictionary_encode()
         yield language, coded.indices.to_numpy().astype(np.int64) - 1, coded.dictionary[1:]
 
 
+def _word_hashes(names: pa.Array) -> np.ndarray:
+    """A sum of each word's bytes, weighted by their places."""
+    _, ends, text = names.buffers()
+    ends = np.frombuffer(ends, np.int64)[names.offset : names.offset + len(names) + 1]
+    starts, text = ends[:-1] - ends[0], np.frombuffer(text, np.uint8)[ends[0] : ends[-1]]
+    place = np.arange(text.size) - np.repeat(starts, np.diff(ends))
+    return np.add.reduceat(BYTE_WEIGHTS[place % BYTE_WEIGHTS.size] * text, starts) if text.size else np.zeros(0, np.uint64)
+
+
 def _hashes(language: str, words: np.ndarray, names: pa.Array) -> Iterator[np.ndarray]:
     """32-bit hashes of each word with the next one, then with the next two."""
-    seed = xxhash.xxh64_intdigest(language)
-    own = np.array([xxhash.xxh64_intdigest(x.as_py(), seed) for x in names] + [0], np.uint64)[words]
+    seed = np.uint64(xxhash.xxh64_intdigest(language))
+    own = np.append(_word_hashes(names) ^ seed, np.uint64(0))[words]
     run = own
     for k in range(1, LONGEST - 1):
         mixed = (run[:-1] ^ (run[:-1] >> np.uint64(31))) * np.uint64(0x9E3779B185EBCA87) + own[k:]
@@ -140,44 +152,47 @@ def _frequent_runs(rows: DataFrame, least: int) -> np.ndarray:
     return bitmap
 
 
-def _windows(rows: DataFrame, bitmap: np.ndarray) -> DataFrame:
-    """``lang``, ``w1`` to ``w4`` (null past a window's end) and ``n``, combined within chunks."""
+def _counted(language: str, words: np.ndarray, names: pa.Array, bitmap: np.ndarray) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
+    """For each length, from 0: the different phrases, and how often each occurs."""
+    pairs, triples = (_known(bitmap, x) for x in _hashes(language, words, names))
+    pairs = np.append(pairs & (words[:-1] >= 0) & (words[1:] >= 0), False)
+    triples = np.append(triples, [False, False])
+    start = np.flatnonzero(words >= 0)
+    yield 0, pa.array([""], pa.large_string()), np.array([start.size])
+    blank = pa.scalar(" ", pa.large_string())
+    phrases, number = names, words[start]  # of the phrase at each start
+    yield 1, phrases, np.bincount(number, minlength=len(phrases))
+    for k in range(1, LONGEST):
+        longer = pairs[start + k - 1]
+        if k > 1:
+            longer &= triples[start + k - 2]
+        start = start[longer]
+        coded = pa.array(number[longer] * len(names) + words[start + k]).dictionary_encode()
+        first, last = np.divmod(coded.dictionary.to_numpy(), max(1, len(names)))
+        phrases = pc.binary_join_element_wise(phrases.take(pa.array(first)), names.take(pa.array(last)), blank)
+        number = coded.indices.to_numpy().astype(np.int64)
+        yield k + 1, phrases, np.bincount(number, minlength=len(phrases))
+
+
+def _phrase_counts(rows: DataFrame, bitmap: np.ndarray) -> DataFrame:
+    """``lang``, ``words`` (0 to 4), ``phrase`` and ``f`` of every phrase that may be frequent.
+
+    The row without words counts all words of its language.
+    """
     sent = send(rows.sparkSession, bitmap)
-    columns = [f"w{k + 1}" for k in range(LONGEST)]
 
-    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = once_a_worker(sent, lambda data: data)
         for language, words, names in _chunks(batches):
-            pairs, triples = (_known(frequent, x) for x in _hashes(language, words, names))
-            pairs &= (words[:-1] >= 0) & (words[1:] >= 0)
-            shifted, inside = [words], np.ones(len(words), bool)
-            for k in range(1, LONGEST):
-                inside = inside[: len(words) - k] & pairs[k - 1 :]
-                if k > 1:
-                    inside &= triples[k - 2 :]
-                shifted.append(np.concatenate([np.where(inside, words[k:], -1), np.full(k, -1)]))
-            table = pa.table([x[words >= 0] for x in shifted], columns)
-            table = table.group_by(columns).aggregate([([], "count_all")]).combine_chunks()
-            for batch in table.to_batches(max_chunksize=100_000):
-                texts = [names.take(pa.array(ids, mask=ids < 0)) for ids in (batch[x].to_numpy() for x in columns)]
-                same = pa.array([language] * len(batch), pa.string())
-                yield pa.record_batch([same, *texts, batch["count_all"]], ["lang", *columns, "n"])
-
-    return rows.mapInArrow(lead, ", ".join(["lang string", *(f"{x} binary" for x in columns), "n bigint"]))
-
-
-def _phrase_counts(windows: DataFrame) -> DataFrame:
-    """``lang``, ``words`` (0 to 4), ``phrase`` and ``f`` of every prefix of a window.
+            for length, phrases, n in _counted(language, words, names, frequent):
+                for k in range(0, len(n), ROWS_AT_ONCE):
+                    some = phrases[k : k + ROWS_AT_ONCE].cast(pa.large_binary()).cast(pa.binary())
+                    same = pa.array([language] * len(some), pa.string()), pa.array(np.full(len(some), length, np.int32))
+                    yield pa.record_batch([*same, some, pa.array(n[k : k + ROWS_AT_ONCE])], ["lang", "words", "phrase", "n"])
 
-    The row without words counts all words of its language.
-    """
-    names = [f"w{k + 1}" for k in range(LONGEST)]
-    summed = windows.rollup("lang", *names).agg(F.sum("n").alias("f"), F.grouping_id().alias("_left_out"))
-    # One more bit of the grouping id is set for every word that was summed over.
-    words = LONGEST - F.bit_count("_left_out")
-    last = F.element_at(F.array(F.lit(b""), *names), (words + 1).cast("int"))
-    listed = summed.filter("_left_out < 16").withColumn("words", words.cast("int")).filter(last.isNotNull())
-    return listed.select("lang", "words", F.concat_ws(" ", *(F.col(x).cast("string") for x in names)).alias("phrase"), "f")
+    counted = rows.mapInArrow(count, "lang string, words int, phrase binary, n bigint")
+    summed = counted.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("f"))
+    return summed.withColumn("phrase", F.col("phrase").cast("string"))
 
 
 def _part(phrase: str | Column, start: Column | int, length: Column | int) -> Column:
@@ -232,7 +247,7 @@ def mine_phrases(
         F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("_lang"),
         F.col(text_col).cast("binary").alias("_text"),
     )
-    counts = _phrase_counts(_windows(rows, _frequent_runs(rows, least)))
+    counts = _phrase_counts(rows, _frequent_runs(rows, least))
     counts = materialize(counts.filter((F.col("f") >= least) | (F.col("words") == 0)), "phrase_counts")
     phrases, totals = counts.filter("words > 0"), counts.filter("words = 0").select("lang", F.col("f").alias("n"))
     kept = _scored(phrases).join(_inside_longer(phrases), ["lang", "phrase"], "left")
