@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import export_row
 from uapace.functions import seasonal
-from uapace.operators import export, insights, kpis
+from uapace.operators import curve, export, insights, kpis, split
 from uapace.session import INPUT_A_PARTITION, fit_shuffles
 from uapace.sources.schemas import EXPORT_SCHEMA
 
@@ -120,3 +120,14 @@ def test_shuffles_grow_with_the_tables(spark):
     fit_shuffles(session, 500 * INPUT_A_PARTITION)
     fit_shuffles(session, 300 * INPUT_A_PARTITION)
     assert session.conf.get(first) == "500"
+
+
+def test_series_are_shuffled_once_for_their_histories(spark):
+    rows = [(1, "spend", dt.date(2021, 3, day), value) for day, value in ((1, 5.0), (4, None), (5, 2.0), (9, 7.0))]
+    training = spark.createDataFrame(rows, "account_id long, series string, dates date, value double")
+    as_of = spark.createDataFrame([(1, dt.date(2021, 3, 7))], "account_id long, as_of date")
+    spine = split.series_date_spine(training, F.broadcast(as_of))
+    found = curve.histories(spine)
+    assert _exchanges(found) == 1
+    assert found.first()["values"] == [5, 0, 0, 0, 2, 0, 0]
+    assert [r.dates.day for r in spine.filter("filled").orderBy("dates").collect()] == [2, 3, 4, 6, 7]
