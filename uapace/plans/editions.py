@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from uapace.operators import calendar, curve, digest, kpis, plan, split, weekly
 from uapace.plans.inputs import SharedInputs, inputs_for
-from uapace.session import lasting_dir
+from uapace.session import lasting_dir, materialize
 from uapace.sinks import published
 
 
@@ -93,7 +93,7 @@ def publish_edition(spark: SparkSession, input_dir: str, kind: str, out_dir: str
     i = inputs_for(spark, input_dir)
     folder = f"{(out_dir or lasting_dir(spark, input_dir, 'editions')).rstrip('/')}/{kind}"
     periods, tables = EDITIONS[kind](i)
-    periods = i.current.select("account_id").distinct().join(periods, "account_id", "left")
+    periods = materialize(i.mode.select("account_id").join(periods, "account_id", "left"), "periods")
     published.publish(tables, periods, folder)
     stored = [
         published.read(spark, folder, name).groupBy("account_id", "period").count().withColumn("table_name", F.lit(name))
