@@ -24,12 +24,14 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a language get the predicted one."""
-    found = materialize(predict_languages(docs, train_languages(docs)).select("doc_id", "lang_pred"), "languages")
-    unnamed = docs.filter("lang IS NULL AND doc_id IS NOT NULL").select("doc_id")
-    named = found.join(unnamed, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("lang_pred").alias("_predicted"))
-    kept = _without(docs, found.filter(found.lang_pred == UNKNOWN)).join(named, "doc_id", "left")
-    return kept.withColumn("lang", F.coalesce("lang", "_predicted")).select(docs.columns)
+    """Documents whose language can be told; those without a language get the predicted one.
+
+    Documents without an id stay as they are.
+    """
+    found = predict_languages(docs, train_languages(docs), whole_rows=True)
+    known = found.filter(F.col("doc_id").isNull() | (F.col("lang_pred") != UNKNOWN))
+    predicted = F.when(F.col("doc_id").isNotNull(), F.col("lang_pred"))
+    return known.withColumn("lang", F.coalesce("lang", predicted)).select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

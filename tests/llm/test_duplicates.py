@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.documents import documents, lower, prose, texts
+from uapace.llm import exact_dedup
 from uapace.llm.cuckoo import CuckooFilter
 from uapace.llm.exact_dedup import exact_duplicates
 from uapace.llm.line_dedup import LineIndex, drop_shared_lines
@@ -39,6 +40,19 @@ def test_exact_duplicates(spark):
     assert exact_duplicates(documents(spark, {})).count() == 0
 
 
+def _shuffles(plan, column: str) -> int:
+    """How many exchanges of a physical plan move ``column``."""
+    below = [plan.children().apply(k) for k in range(plan.children().size())]
+    return (plan.nodeName() == "Exchange" and column in plan.output().mkString()) + sum(_shuffles(x, column) for x in below)
+
+
+def test_exact_duplicates_shuffle_texts_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(exact_dedup, "materialize", lambda df, name: written.append(df) or df)
+    exact_duplicates(documents(spark).repartition("doc_id").localCheckpoint())
+    assert _shuffles(written[0]._jdf.queryExecution().executedPlan().executedPlan(), "_text") == 1
+
+
 def test_near_duplicates(spark):
     own = texts() | {100 + k: prose(7, 200) + f" w{k % 5}" for k in range(40)}
     rows = {r.doc_id: r for r in near_duplicates(documents(spark, own), node_size=4).collect()}

@@ -26,3 +26,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
     assert set(packed.doc_id) == left and packed.groupby("sequence_id").length.sum().max() <= 4096
     assert (packed[packed.doc_id == 67].sort_values("piece").length[:-1] == 4096).all()
+
+
+def test_documents_get_their_language_without_a_join(spark, tmp_path):
+    rows = [(k, prose(k, 30), "aa" if k % 2 else None, "x", k) for k in range(20)] + [(None, "12", None, "x", 0), (20, "12", "aa", "x", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    found = corpus_pipeline.in_a_language(spark, docs, str(tmp_path))
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    kept = [(*row[:2], "aa" if row[0] is not None else None, *row[3:]) for row in rows[:-1]]
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, kept))

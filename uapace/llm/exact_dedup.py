@@ -1,9 +1,9 @@
 """Exact deduplication whose work does not depend on how many copies a text has.
 
-Equal texts are combined three times: within each task (map-side aggregation), between the
-tasks that share a salt, and between the salts. Each time rows are grouped by the digest *and*
-the whole text, so a digest shared by different texts never merges them. What goes from one
-step to the next is one row per text, with its smallest id and its number of rows.
+Equal texts are combined twice: within each task (map-side aggregation) and between the tasks.
+Both times rows are grouped by the digest *and* the whole text, so a digest shared by different
+texts never merges them. A task hands on one row per text, with its smallest id and its number of
+rows. That is the only time that texts are shuffled; from then on their digests stand for them.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ def exact_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    salts: int = 32,
     digest: Callable[[Column], Column] = sha256,
 ) -> DataFrame:
     """For every row of ``docs``: its group of equal texts and whether it is the one to keep.
@@ -44,16 +43,7 @@ def exact_duplicates(
     """
     rows = docs.select(F.col(id_col).alias("_id"), normalised(F.col(text_col)).alias("_text"))
     rows = rows.withColumn("_digest", digest(F.col("_text")))
-    salted = (
-        rows.withColumn("_salt", F.spark_partition_id() % salts)
-        .groupBy("_digest", "_text", "_salt")
-        .agg(F.min("_id").alias("_keep"), F.count("*").alias("_size"))
-    )
-    texts = (
-        salted.repartition("_digest")
-        .groupBy("_digest", "_text")
-        .agg(F.min("_keep").alias("_keep"), F.sum("_size").alias("_size"))
-    )
+    texts = rows.groupBy("_digest", "_text").agg(F.min("_id").alias("_keep"), F.count("*").alias("_size"))
     groups = materialize(
         texts.groupBy("_digest").agg(
             F.min("_keep").alias("keep_id"),

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from uapace.llm.byte_gru import WINDOW, ByteTagger, windows
 
@@ -74,16 +75,23 @@ def train_languages(
     return LanguageModel(languages, network)
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def predict_languages(
+    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", whole_rows: bool = False
+) -> DataFrame:
     """``id_col``, ``lang_pred`` and ``score``, the mean probability of that language.
 
+    With ``whole_rows`` all columns of ``docs`` come before these two, which saves joining them by id.
+
     A null text, and one without any letter, is ``und`` with score 0, as is every text where the
-    model knows no language. Rows that repeat an id are read each. Other columns are ignored.
+    model knows no language. Rows that repeat an id are read each. Other columns have no influence.
     """
+    rows = docs if whole_rows else docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text"))
+    place, kept = (docs.columns.index(text_col), rows.columns) if whole_rows else (1, ["_id"])
+
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             network, languages = model.network, np.array([*model.languages, UNKNOWN], object)
-            texts = batch.column(1)
+            texts = batch.column(place)
             data, at = _texts(texts)
             sizes = np.diff(at)
             counts = -(-sizes // WINDOW)
@@ -98,9 +106,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
             worded &= len(languages) > 1
             best = np.where(worded, sums.argmax(axis=1), len(languages) - 1)
             score = np.where(worded, np.clip(sums.max(axis=1) / np.maximum(sums.sum(axis=1), 1e-9), 0, 1), 0.0)
-            columns = [batch.column(0), pa.array(languages[best], pa.string()), pa.array(score)]
-            yield pa.record_batch(columns, ["_id", "lang_pred", "score"])
+            columns = [*batch.columns[: len(kept)], pa.array(languages[best], pa.string()), pa.array(score)]
+            yield pa.record_batch(columns, [*kept, "lang_pred", "score"])
 
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text"))
-    kind = rows.schema["_id"].dataType.simpleString()
-    return rows.mapInArrow(predict, f"_id {kind}, lang_pred string, score double").withColumnRenamed("_id", id_col)
+    schema = StructType(rows.schema.fields[: len(kept)]).add("lang_pred", "string").add("score", "double")
+    found = rows.mapInArrow(predict, schema)
+    return found if whole_rows else found.withColumnRenamed("_id", id_col)
