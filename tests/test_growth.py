@@ -131,3 +131,35 @@ def test_series_are_shuffled_once_for_their_histories(spark):
     assert _exchanges(found) == 1
     assert found.first()["values"] == [5, 0, 0, 0, 2, 0, 0]
     assert [r.dates.day for r in spine.filter("filled").orderBy("dates").collect()] == [2, 3, 4, 6, 7]
+
+
+def test_a_large_account_is_not_one_task(spark):
+    session = spark.newSession()
+    for key, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "shuffle.partitions": "8",
+        "adaptive.autoBroadcastJoinThreshold": "-1",
+        "adaptive.advisoryPartitionSizeInBytes": "4k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "adaptive.skewJoin.skewedPartitionFactor": "2",
+    }.items():
+        session.conf.set(f"spark.sql.{key}", value)
+    cut = dt.datetime(2021, 4, 1)
+    rows = [export_row(1 if k % 10 else k, "daily", "2021-03-01", "ad", f"c{k}", "x", k, 1, 1, 2, 0, cut) for k in range(4000)]
+    accounts = session.range(4000).withColumnRenamed("id", "account_id")
+    delivered = session.createDataFrame(rows, EXPORT_SCHEMA).repartition(8)
+    found = export.current(export.ingest(delivered, accounts))
+    assert len(found.collect()) == 4000
+    assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_days_are_summed_before_accounts_are_joined(spark):
+    day = dt.date(2021, 3, 5)
+    rows = [(1, "spending", "ad", day - dt.timedelta(k % 3), 2, 0) for k in range(30)] + [(1, "spending", "ad", day + dt.timedelta(1), 9, 0)]
+    current = spark.createDataFrame(rows, "account_id long, category string, channel_type string, day date, spending int, price int")
+    as_of = spark.createDataFrame([(1, day)], "account_id long, as_of date")
+    mode = spark.createDataFrame([(1, True)], "account_id long, forecast_mode boolean")
+    found = split.training_series(current, as_of, mode)
+    plan = _optimized(found)
+    assert plan.index("Join") < plan.index("Aggregate")
+    assert sorted((r.series, r.dates.day, r.value) for r in found.collect()) == [("spend", 3, 20.0), ("spend", 4, 20.0), ("spend", 5, 20.0)]
